@@ -228,3 +228,20 @@ def price_quantiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_sellers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.hot_sellers_approx(read_table(spark, data_dir, "order_items"))
+
+
+# Models
+
+def rfm_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from sellerlens.operators import models
+    return models.rfm_kmeans_segments(rfm.rfm_metrics(_m(spark, data_dir), AS_OF))
+
+
+def seller_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from sellerlens.operators import models
+    return models.seller_churn_model(_m(spark, data_dir), AS_OF)
+
+
+def gmv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from sellerlens.operators import models
+    return models.gmv_forecast(_m(spark, data_dir))
