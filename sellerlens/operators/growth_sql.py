@@ -110,7 +110,7 @@ r AS (SELECT months_since_start, count(DISTINCT seller_id) AS active, count(*) A
              sum(monthly_orders) AS orders, sum(rev_c) AS rev, count(rev_c) AS rev_n,
              sum(unique_products) AS products,
              sum(CASE WHEN prev_c > 0 THEN {_RATE8} END) AS rate_sum,
-             count(CASE WHEN prev_c > 0 THEN 1 END) AS rate_n
+             count(CASE WHEN prev_c > 0 AND rev_c IS NOT NULL THEN 1 END) AS rate_n
       FROM tenure WHERE months_since_start <= 18 GROUP BY 1),
 b AS (SELECT active AS base FROM r WHERE months_since_start = 0)
 SELECT months_since_start, CAST(active AS BIGINT) AS active_sellers,
@@ -149,7 +149,7 @@ HIGH_GROWTH_SELLERS = _MOMENTUM + f""",
 h AS (SELECT seller_id, seller_state, max(activity_month) AS last_m, count(*) AS months, sum(rev_c) AS tot,
              count(rev_c) AS tot_n, max(monthly_revenue) AS peak,
              sum(CASE WHEN prev_c > 0 THEN {_RATE8} END) AS rate_sum,
-             count(CASE WHEN prev_c > 0 THEN 1 END) AS rate_n,
+             count(CASE WHEN prev_c > 0 AND rev_c IS NOT NULL THEN 1 END) AS rate_n,
              stddev_samp(CAST(monthly_revenue AS DOUBLE)) / avg(CAST(monthly_revenue AS DOUBLE)) AS vol
       FROM mo WHERE monthly_revenue > 0 GROUP BY 1, 2 HAVING count(*) >= 2),
 k AS (SELECT *, {round_div('rate_sum', 'rate_n * 100000000')} AS g2,

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from oracle import assert_same
@@ -21,5 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql, ordered):
-    assert_same(getattr(reports, name)(spark, sf001), sf001, sql, ordered=ordered)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, folder, name, sql, ordered):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(getattr(reports, name)(spark, data_dir), data_dir, sql, ordered=ordered)

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from oracle import assert_same
@@ -17,8 +19,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
-    assert_same(getattr(reports, name)(spark, sf001), sf001, sql)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, folder, name, sql):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(getattr(reports, name)(spark, data_dir), data_dir, sql)
 
 
 def test_top_sellers_sorted(spark, sf001):
