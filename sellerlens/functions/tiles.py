@@ -69,11 +69,12 @@ def add_tile(df: DataFrame, order: list[Column], name: str, tiles: int = 5,
         F.sum("_tile_n").over(Window.partitionBy(*group_by)).alias("_tile_total"))
     # One row per (range, group) pair: at most partitions + groups rows, so the
     # broadcast is bounded by the partition count, never by the data.
-    cond = [numbered["_tile_part"] == offsets["_tile_part"]]
-    cond += [numbered[g].eqNullSafe(offsets[g]) for g in group_by]
-    joined = numbered.join(F.broadcast(offsets), cond).drop(offsets["_tile_part"])
-    for g in group_by:
-        joined = joined.drop(offsets[g])
+    renamed = {g: f"_tile_g{i}" for i, g in enumerate(group_by)}
+    offsets = offsets.select(*[F.col(c).alias(renamed.get(c, c)) for c in offsets.columns])
+    cond = [F.col("_tile_part") == F.col("_tile_p2")]
+    cond += [F.col(g).eqNullSafe(F.col(alias)) for g, alias in renamed.items()]
+    joined = (numbered.join(F.broadcast(offsets.withColumnRenamed("_tile_part", "_tile_p2")), cond)
+              .drop("_tile_p2", *renamed.values()))
     position = F.col("_tile_off") + F.col("_tile_local") - F.col("_tile_first")
     return (joined.withColumn(name, tile_expr(position, F.col("_tile_total"), tiles))
             .drop("_tile_part", "_tile_local", "_tile_off", "_tile_first", "_tile_total"))

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from sellerlens.sources.tables import ITEMS_SCHEMA, ORDERS_SCHEMA, SELLERS_SCHEMA
 
-# One field: a quoted run (doubled quotes allowed) that ends the field, or any
-# run without commas. Each match starts at the line start or at a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One field after its comma: a quoted run (doubled quotes allowed) that ends
+# the field, or any run without commas. The line gets a leading comma, so every
+# match is at least one character long and empty fields are never skipped.
+FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 INT_PATTERN = r"^[0-9]+$"
 PRICE_PATTERN = r"^-?[0-9]{1,8}(\.[0-9]{1,2})?$"
@@ -62,7 +63,7 @@ def target_of_file() -> Column:
 
 def split_fields(line: Column) -> Column:
     """Array of field values: quotes removed, ``""`` unescaped, empty unquoted -> NULL."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"'), F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
     ).when(f == "", F.lit(None).cast("string")).otherwise(f))
@@ -108,7 +109,7 @@ def check_lines(lines: DataFrame, target: str) -> DataFrame:
     """Lines of one target table with ``reason`` / ``column_name`` (NULL when good),
     the typed columns and the key text used to find keys repeated in a file."""
     _, fields = TARGETS[target]
-    values = [F.col("fields")[i] for i in range(len(fields))]
+    values = [F.get(F.col("fields"), i) for i in range(len(fields))]
     problems = [F.when(_problem(v, f).isNotNull(), F.struct(_problem(v, f).alias("reason"),
                                                             F.lit(f.name).alias("column_name")))
                 for v, f in zip(values, fields)]
