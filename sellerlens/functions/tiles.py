@@ -1,18 +1,19 @@
 """Exact equal-count tiles (SQL ``NTILE``) without a single-partition window.
 
 ``ntile(n).over(Window.orderBy(...))`` moves every row to one task. Here the
-rows are range-partitioned on the full sort key, sorted inside each range and
-numbered; the per-range row counts (one small row per range, or per range and
-group) give each range's starting offset. Position ``i`` among ``N`` rows then
-maps to the tile arithmetically:
+sort key is cut into buckets of similar size at boundary keys taken from a
+seeded sample (at most ``buckets - 1`` keys reach the driver). A row's bucket
+is a fixed function of its key, so the plan is deterministic and can be
+re-run after a lost task. Rows are numbered inside their bucket, the small
+per-bucket counts give each bucket's starting offset, and position ``i`` of
+``N`` rows maps to the tile arithmetically:
 
     q, r = divmod(N, tiles)
     tile = i // (q + 1) + 1                  if i < r * (q + 1)
          = r + (i - r * (q + 1)) // q + 1    otherwise
 
-The numbered ranges are checkpointed to the shared folder before their counts
-are taken: range boundaries come from sampling, and both uses must see the
-same boundaries even when a task is retried elsewhere.
+With ``group_by`` the same is done within each group; a group holding most
+rows is still spread over many buckets.
 """
 
 from __future__ import annotations
@@ -20,10 +21,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellerlens.session import checkpoint_root
-
-_LOW_BITS = (1 << 33) - 1
-
 
 def tile_expr(position: Column, total: Column, tiles: int) -> Column:
     """1-based tile of 0-based ``position`` among ``total`` rows, larger tiles first."""
@@ -36,45 +33,83 @@ def tile_expr(position: Column, total: Column, tiles: int) -> Column:
     return F.when(position < head, first).otherwise(rest).cast("int")
 
 
-def add_tile(df: DataFrame, order: list[Column], name: str, tiles: int = 5,
-             group_by: list[str] | None = None, partitions: int | None = None) -> DataFrame:
-    """Add column ``name``: the exact tile of each row under ``order`` (a total order).
+def _after(cols: list[str], descending: list[bool], cut) -> Column:
+    """True when a row's key sorts at or after the literal key ``cut`` (NULL first)."""
+    cond = F.lit(True)
+    for c, d in reversed(list(zip(cols, descending))):
+        r, v = F.col(c), cut[c]
+        if v is None:
+            ahead, same = r.isNotNull(), r.isNull()
+        else:
+            lit = F.lit(v)
+            ahead = r.isNotNull() & ((r < lit) if d else (r > lit))
+            same = r.isNotNull() & (r == lit)
+        cond = ahead | (same & cond)
+    return cond
+
+
+def _cut_points(df: DataFrame, cols: list[str], desc: list[bool], n_buckets: int, total: int,
+                sample_per_bucket: int, seed: int) -> list:
+    """Keys that split a seeded sample into ``n_buckets`` runs (fewer than n_buckets rows)."""
+    order = [F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_first() for c, d in zip(cols, desc)]
+    fraction = min(1.0, n_buckets * sample_per_bucket / max(total, 1))
+    sample = df.select(*cols) if fraction >= 1.0 else df.select(*cols).sample(fraction=fraction, seed=seed)
+    picked = (sample.withColumn("_i", F.row_number().over(Window.orderBy(*order)) - 1)
+              .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy()))
+              .filter((F.col("_i") > 0) & ((F.col("_i") * n_buckets) % F.col("_n") < n_buckets))
+              .withColumn("_b", F.floor(F.col("_i") * n_buckets / F.col("_n")).cast("int"))
+              .dropDuplicates(["_b"]).orderBy("_b"))
+    return picked.select(*cols).collect()
 
-    With ``group_by`` the tiles are formed within each group (NULL is a group of
-    its own), like ``ntile`` over ``Window.partitionBy(group_by)``. A group that
-    holds most rows is still split over many tasks.
+
+def add_tiles(df: DataFrame, specs: dict[str, list[tuple[str, bool]]], tiles: int = 5,
+              group_by: list[str] | None = None, buckets: int | None = None,
+              sample_per_bucket: int = 200, seed: int = 11) -> DataFrame:
+    """Add one exact tile column per entry of ``specs`` (name -> key).
+
+    Each key lists (column, descending) pairs forming a total order (end with
+    a unique column). ``group_by`` forms tiles within each group (NULL is a
+    group of its own), like ``ntile`` over ``Window.partitionBy(group_by)``.
+    ``df`` is read several times, so it should be materialized (checkpointed
+    or stored); every column is then computed from it directly.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     group_by = list(group_by or [])
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = [F.col(g).asc_nulls_first() for g in group_by] + list(order)
-    numbered = (df.repartitionByRange(parts, *key)
-                .sortWithinPartitions(*key)
-                .withColumn("_tile_rid", F.monotonically_increasing_id())
-                .withColumn("_tile_part", F.shiftright("_tile_rid", 33))
-                .withColumn("_tile_local", F.col("_tile_rid").bitwiseAND(F.lit(_LOW_BITS)))
-                .drop("_tile_rid")
-                .checkpoint(eager=True))
-    # Rows of one group inside one range are contiguous: the group's first
-    # local number there is subtracted to number the group from 0.
-    sizes = numbered.groupBy("_tile_part", *group_by).agg(
-        F.count(F.lit(1)).alias("_tile_n"), F.min("_tile_local").alias("_tile_first"))
-    within = Window.partitionBy(*group_by).orderBy("_tile_part")
-    offsets = sizes.select(
-        "_tile_part", *group_by,
-        F.coalesce(F.sum("_tile_n").over(within.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_tile_off"),
-        "_tile_first",
-        F.sum("_tile_n").over(Window.partitionBy(*group_by)).alias("_tile_total"))
-    # One row per (range, group) pair: at most partitions + groups rows, so the
-    # broadcast is bounded by the partition count, never by the data.
+    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = df.count()
     renamed = {g: f"_tile_g{i}" for i, g in enumerate(group_by)}
-    offsets = offsets.select(*[F.col(c).alias(renamed.get(c, c)) for c in offsets.columns])
-    cond = [F.col("_tile_part") == F.col("_tile_p2")]
-    cond += [F.col(g).eqNullSafe(F.col(alias)) for g, alias in renamed.items()]
-    joined = (numbered.join(F.broadcast(offsets.withColumnRenamed("_tile_part", "_tile_p2")), cond)
-              .drop("_tile_p2", *renamed.values()))
-    position = F.col("_tile_off") + F.col("_tile_local") - F.col("_tile_first")
-    return (joined.withColumn(name, tile_expr(position, F.col("_tile_total"), tiles))
-            .drop("_tile_part", "_tile_local", "_tile_off", "_tile_first", "_tile_total"))
+    out = df
+    for name, key in specs.items():
+        cols = group_by + [c for c, _ in key]
+        desc = [False] * len(group_by) + [d for _, d in key]
+        order = [F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_first() for c, d in zip(cols, desc)]
+        bucket = F.lit(0)
+        for k, cut in enumerate(_cut_points(df, cols, desc, n_buckets, total, sample_per_bucket, seed), start=1):
+            bucket = F.when(_after(cols, desc, cut), F.lit(k)).otherwise(bucket)
+        sizes = (df.withColumn("_tile_b", bucket).groupBy("_tile_b", *group_by)
+                 .agg(F.count(F.lit(1)).alias("_tile_n")))
+        within = Window.partitionBy(*group_by).orderBy("_tile_b")
+        # One row per (bucket, group) pair: bounded by buckets + groups, so broadcast.
+        offsets = sizes.select(
+            F.col("_tile_b").alias("_tile_b2"), *[F.col(g).alias(a) for g, a in renamed.items()],
+            F.coalesce(F.sum("_tile_n").over(within.rowsBetween(Window.unboundedPreceding, -1)),
+                       F.lit(0)).alias("_tile_off"),
+            F.sum("_tile_n").over(Window.partitionBy(*group_by)).alias("_tile_total"))
+        local = Window.partitionBy("_tile_b", *group_by).orderBy(*order)
+        numbered = (out.withColumn("_tile_b", bucket)
+                    .withColumn("_tile_local", F.row_number().over(local) - 1))
+        cond = [F.col("_tile_b") == F.col("_tile_b2")]
+        cond += [F.col(g).eqNullSafe(F.col(a)) for g, a in renamed.items()]
+        position = F.col("_tile_off") + F.col("_tile_local")
+        kept = out.columns
+        out = (numbered.join(F.broadcast(offsets), cond)
+               .withColumn(name, tile_expr(position, F.col("_tile_total"), tiles))
+               .select(*kept, name))
+    return out
+
+
+def add_tile(df: DataFrame, key: list[tuple[str, bool]], name: str, tiles: int = 5,
+             group_by: list[str] | None = None, buckets: int | None = None,
+             sample_per_bucket: int = 200, seed: int = 11) -> DataFrame:
+    """Add column ``name``: the exact tile of each row under ``key`` (see :func:`add_tiles`)."""
+    return add_tiles(df, {name: key}, tiles, group_by, buckets, sample_per_bucket, seed)

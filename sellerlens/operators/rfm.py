@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from sellerlens.functions.exprs import (col, mean, percent, round2, round_to, timestamp, whole_days,
                                         ordinal)
 from sellerlens.functions.rules import TIER_ORDER, FrequencyBands, TierRules
-from sellerlens.functions.tiles import add_tile
+from sellerlens.functions.tiles import add_tiles
+from sellerlens.session import checkpoint_root
 from sellerlens.sources.tables import Marketplace
 
 TS = "order_purchase_timestamp"
@@ -103,10 +104,15 @@ def rfm_scores(metrics: DataFrame, tiles: int = 5, group_by: list[str] | None =
     sellers without revenue to 1 for money. With ``group_by`` the tiles are
     formed within each group instead of over all sellers.
     """
-    sid = F.col("seller_id").asc()
-    scored = add_tile(metrics, [F.col("recency_days").desc(), sid], "_r", tiles, group_by)
-    scored = add_tile(scored, [F.col("frequency").asc(), sid], "_f", tiles, group_by)
-    scored = add_tile(scored, [F.col("monetary").asc(), sid], "_m", tiles, group_by)
+    # The per-seller table is written once to the shared folder: the three
+    # scores read it instead of re-running the item join and aggregation.
+    checkpoint_root(metrics.sparkSession)
+    base = metrics.checkpoint(eager=True)
+    scored = add_tiles(base, {
+        "_r": [("recency_days", True), ("seller_id", False)],
+        "_f": [("frequency", False), ("seller_id", False)],
+        "_m": [("monetary", False), ("seller_id", False)],
+    }, tiles, group_by)
     idle = F.col("frequency") == 0
     return scored.select(
         *metrics.columns,

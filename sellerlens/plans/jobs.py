@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,25 +34,29 @@ def _target(spark: SparkSession, job: str, data_dir: str, target: str | None) ->
 
 
 def run_reports(spark: SparkSession, data_dir: str, target: str, reports_to_run: dict[str, Query],
-                export: bool = False) -> DataFrame:
+                export: bool = False, parallel: int = 4) -> DataFrame:
     """Write each report as a Parquet table (and a CSV export), resuming a stopped run.
 
-    Returns report_name, row_count (rows written, read back) and, with
-    ``export``, csv_rows (data lines read back from the CSV).
+    Reports are independent, so up to ``parallel`` of them run as concurrent
+    Spark jobs sharing the cluster. Returns report_name, row_count (rows
+    written, read back) and, with ``export``, csv_rows (data lines read back
+    from the CSV).
     """
     progress = ProgressLog(spark, target).begin()
-    for name, query in reports_to_run.items():
-        if progress.is_done(name):
-            continue
-        write_table(query(spark, data_dir), f"{target}/tables/{name}")
-        if export:
-            export_csv(spark.read.parquet(f"{target}/tables/{name}"), f"{target}/csv/{name}")
-        progress.mark(name)
+
+    def build(name: str) -> tuple:
+        table = f"{target}/tables/{name}"
+        if not progress.is_done(name):
+            write_table(reports_to_run[name](spark, data_dir), table)
+            if export:
+                export_csv(spark.read.parquet(table), f"{target}/csv/{name}")
+            progress.mark(name)
+        count = spark.read.parquet(table).count()
+        return (name, count, csv_data_rows(spark, f"{target}/csv/{name}")) if export else (name, count)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(build, reports_to_run))
     progress.end()
-    rows = []
-    for name in reports_to_run:
-        count = spark.read.parquet(f"{target}/tables/{name}").count()
-        rows.append((name, count, csv_data_rows(spark, f"{target}/csv/{name}")) if export else (name, count))
     schema = "report_name string, row_count long" + (", csv_rows long" if export else "")
     return spark.createDataFrame(rows, schema)
 
@@ -199,11 +204,16 @@ def load_upload_files(spark: SparkSession, data_dir: str, target: str | None = N
     """
     root = _target(spark, "upload_load", data_dir, target)
     lines = read_table(spark, data_dir, "upload_lines")
-    write_table(upload.file_report(lines), f"{root}/file_report")
+    # Parse every line once; the verdicts, the quarantine and the typed tables read the result.
+    checked = {}
+    for table, parsed in upload.all_checked(lines).items():
+        write_table(parsed, f"{root}/_checked/{table}")
+        checked[table] = spark.read.parquet(f"{root}/_checked/{table}")
+    write_table(upload.file_report(lines, checked), f"{root}/file_report")
     report = spark.read.parquet(f"{root}/file_report")
-    write_table(upload.bad_lines(lines), f"{root}/bad_lines")
+    write_table(upload.bad_lines(lines, checked), f"{root}/bad_lines")
     for table in upload.TARGETS:
-        write_table(upload.loaded_rows(lines, table, report), f"{root}/{table}")
+        write_table(upload.loaded_rows(lines, table, report, checked=checked), f"{root}/{table}")
         rows = spark.read.parquet(f"{root}/{table}").count()
         log.info("loaded %s: %d rows", table, rows)
         if rows == 0:

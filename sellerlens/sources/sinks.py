@@ -58,10 +58,11 @@ def csv_data_rows(spark: SparkSession, path: str) -> int:
 
 
 class ProgressLog:
-    """Which steps of a job run have finished, kept as a small Parquet table.
+    """Which steps of a job run have finished, one small marker folder per step.
 
     A run that stopped part-way is resumed (its finished steps are skipped);
     a run that finished is followed by a fresh run that redoes every step.
+    Steps may finish concurrently: each writes only its own marker.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -71,23 +72,23 @@ class ProgressLog:
         self.finished: set[str] = set()
 
     def begin(self) -> "ProgressLog":
-        if path_exists(self.spark, self.path):
-            rows = self.spark.read.parquet(self.path).collect()  # a few rows per run
-            if rows:
-                last = max(r["run_id"] for r in rows)
-                steps = {r["step"] for r in rows if r["run_id"] == last}
-                if "_done" in steps:
-                    self.run_id = last + 1
-                else:
-                    self.run_id, self.finished = last, steps
+        runs = sorted(int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self.path) if d.startswith("run="))
+        if runs:
+            last = runs[-1]
+            steps = {d.split("=", 1)[1] for d in list_dirs(self.spark, f"{self.path}/run={last}")
+                     if d.startswith("step=") and path_exists(self.spark, f"{self.path}/run={last}/{d}/_SUCCESS")}
+            if "_done" in steps:
+                self.run_id = last + 1
+            else:
+                self.run_id, self.finished = last, steps
         return self
 
     def is_done(self, step: str) -> bool:
         return step in self.finished
 
     def mark(self, step: str) -> None:
-        row = self.spark.createDataFrame([(self.run_id, step)], "run_id long, step string")
-        row.write.mode("append").parquet(self.path)
+        marker = self.spark.createDataFrame([(step,)], "step_name string")
+        marker.write.mode("overwrite").parquet(f"{self.path}/run={self.run_id}/step={step}")
         self.finished.add(step)
 
     def end(self) -> None:

@@ -131,18 +131,19 @@ def all_checked(upload_lines: DataFrame) -> dict[str, DataFrame]:
     return {t: check_lines(lines, t) for t in TARGETS}
 
 
-def bad_lines(upload_lines: DataFrame) -> DataFrame:
+def bad_lines(upload_lines: DataFrame, checked: dict[str, DataFrame] | None = None) -> DataFrame:
     """Every bad data line with its reason and first failing column."""
+    checked = checked or all_checked(upload_lines)
     parts = [c.filter(F.col("reason").isNotNull())
              .select("file_name", "line_no", "reason", "column_name")
-             for c in all_checked(upload_lines).values()]
+             for c in checked.values()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def file_report(upload_lines: DataFrame) -> DataFrame:
+def file_report(upload_lines: DataFrame, checked: dict[str, DataFrame] | None = None) -> DataFrame:
     """One row per upload file: target table, whether it loads, and its data rows."""
     files = (upload_lines.withColumn("target_table", target_of_file())
              .filter(F.col("target_table") != "")
@@ -150,9 +151,9 @@ def file_report(upload_lines: DataFrame) -> DataFrame:
              .agg(F.count_if((F.col("line_no") > 1)
                              & (F.regexp_replace(F.col("line"), "\r$", "") != "")).alias("data_rows")))
     rejected = None
-    for checked in all_checked(upload_lines).values():
-        bad = checked.filter(F.col("reason").isNotNull()).select("file_name")
-        repeated = (checked.filter(F.col("reason").isNull())
+    for lines in (checked or all_checked(upload_lines)).values():
+        bad = lines.filter(F.col("reason").isNotNull()).select("file_name")
+        repeated = (lines.filter(F.col("reason").isNull())
                     .groupBy("file_name", "_key").count().filter(F.col("count") > 1).select("file_name"))
         part = bad.unionByName(repeated)
         rejected = part if rejected is None else rejected.unionByName(part)
@@ -163,12 +164,13 @@ def file_report(upload_lines: DataFrame) -> DataFrame:
 
 
 def loaded_rows(upload_lines: DataFrame, target: str, report: DataFrame | None = None,
-                with_source: bool = False) -> DataFrame:
+                with_source: bool = False, checked: dict[str, DataFrame] | None = None) -> DataFrame:
     """Typed rows of the accepted files of one target table, one per data line."""
     schema, fields = TARGETS[target]
-    report = report if report is not None else file_report(upload_lines)
+    report = report if report is not None else file_report(upload_lines, checked)
     accepted = report.filter("loaded").select("file_name")
-    rows = check_lines(data_lines(upload_lines), target).join(accepted, "file_name", "left_semi")
+    lines = checked[target] if checked else check_lines(data_lines(upload_lines), target)
+    rows = lines.join(accepted, "file_name", "left_semi")
     cols = [F.col(f.name).cast(schema[f.name].dataType) for f in fields]
     extra = ["file_name", "line_no"] if with_source else []
     return rows.select(*extra, *cols)

@@ -18,7 +18,7 @@ def _rows(n, groups, seed):
 def test_global_tiles_equal_ntile(spark, n, parts):
     df = spark.createDataFrame(_rows(n, ["a"], n), "id string, g string, v int")
     order = [F.col("v").desc(), F.col("id").asc()]
-    got = add_tile(df, order, "t", 5, partitions=parts)
+    got = add_tile(df, [("v", True), ("id", False)], "t", 5, buckets=parts, sample_per_bucket=3)
     want = df.withColumn("t", F.ntile(5).over(Window.orderBy(*order)))
     assert sorted(got.collect()) == sorted(want.collect())
 
@@ -26,13 +26,13 @@ def test_global_tiles_equal_ntile(spark, n, parts):
 def test_grouped_tiles_equal_ntile_with_null_group(spark):
     df = spark.createDataFrame(_rows(400, ["a", "b", None, "c", "a", "a"], 7), "id string, g string, v int")
     order = [F.col("v").asc(), F.col("id").asc()]
-    got = add_tile(df, order, "t", 5, group_by=["g"], partitions=5)
+    got = add_tile(df, [("v", False), ("id", False)], "t", 5, group_by=["g"], buckets=5, sample_per_bucket=4)
     want = df.withColumn("t", F.ntile(5).over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
 
 
 def test_tile_sizes_differ_by_at_most_one(spark):
     df = spark.createDataFrame(_rows(103, ["a"], 3), "id string, g string, v int")
-    sizes = [r["count"] for r in add_tile(df, [F.col("id").asc()], "t", 5, partitions=4)
+    sizes = [r["count"] for r in add_tile(df, [("id", False)], "t", 5, buckets=4)
              .groupBy("t").count().collect()]
     assert max(sizes) - min(sizes) <= 1 and sum(sizes) == 103
