@@ -2,7 +2,7 @@
 
 Every analysis is a lazy DataFrame-to-DataFrame function over three tables
 (sellers, order headers and order items), plus a status change feed and raw
-upload files. Catalyst plans the work; nothing runs on the driver but the plan.
+upload files. Catalyst plans the work; the Spark driver only plans and schedules it.
 
 Layout:
     sources/    table schemas, loading, CSV upload parsing, report sinks

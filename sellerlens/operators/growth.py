@@ -102,7 +102,7 @@ def seller_tenure(months: DataFrame, wrap_year: bool = True) -> DataFrame:
     """Months since the seller's first active month, and the previous active month's figures.
 
     ``wrap_year=True`` counts only the month part of the elapsed time (month
-    12 becomes 0, 13 becomes 1), as the original report did; ``False`` gives
+    12 becomes 0, 13 becomes 1), the long-standing definition of this report; ``False`` gives
     elapsed months.
     """
     seller = Window.partitionBy("seller_id")
