@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sellerlens.functions.exprs import month_start
 from sellerlens.functions.tiles import tile_expr
+from sellerlens.session import checkpoint_root
 from sellerlens.operators.bases import TS, delivered_lines, known_seller_lines
 from sellerlens.sources.tables import Marketplace
 
@@ -101,7 +102,14 @@ def approx_tile(df: DataFrame, key: list[str], descending: list[bool], name: str
 
 def rfm_scores_approx(metrics: DataFrame, tiles: int = 5, sample_size: int = 200_000) -> DataFrame:
     """RFM quintile scores from sampled cut points (bounded rank error), with the
-    same sort orders, seller_id tie-break and overrides as the exact scores."""
+    same sort orders, seller_id tie-break and overrides as the exact scores.
+
+    The per-seller table is written once to the shared folder, so the count,
+    the three samples and the scoring pass read it instead of re-running the
+    item join and aggregation.
+    """
+    checkpoint_root(metrics.sparkSession)
+    metrics = metrics.checkpoint(eager=True)
     n = metrics.count()
     scored = approx_tile(metrics, ["recency_days", "seller_id"], [True, False], "_r", n, tiles, sample_size)
     scored = approx_tile(scored, ["frequency", "seller_id"], [False, False], "_f", n, tiles, sample_size)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sellerlens.functions.exprs import month_start, months_apart, timestamp, whole_days
 from sellerlens.operators.bases import TS, delivered_lines
+from sellerlens.session import checkpoint_root
 from sellerlens.sources.tables import Marketplace
 
 RFM_FEATURES = ["recency_days", "log_frequency", "log_monetary"]
@@ -34,6 +35,9 @@ def rfm_kmeans_segments(metrics: DataFrame, k: int = 5, seed: int = 7, max_iter:
         F.col("recency_days").cast("double").alias("recency_days_f"),
         F.log1p(F.col("frequency").cast("double")).alias("log_frequency"),
         F.log1p(F.col("monetary").cast("double")).alias("log_monetary"))
+    # Every stage fit and each k-means iteration reads the features: write them once.
+    checkpoint_root(features.sparkSession)
+    features = features.checkpoint(eager=True)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["recency_days_f", "log_frequency", "log_monetary"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
@@ -85,7 +89,8 @@ def seller_churn_model(m: Marketplace, as_of: str = "2018-10-01 00:00:00", horiz
     """
     cutoff_date = F.date_sub(timestamp(as_of).cast("date"), horizon_days)
     cutoff = m.orders.sparkSession.range(1).select(cutoff_date.cast("string")).first()[0] + " 00:00:00"
-    train = churn_training_set(m, cutoff, horizon_days)
+    checkpoint_root(m.orders.sparkSession)
+    train = churn_training_set(m, cutoff, horizon_days).checkpoint(eager=True)
     assembler = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="_raw")
     pipeline = Pipeline(stages=[
         assembler, StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
