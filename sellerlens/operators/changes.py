@@ -19,7 +19,7 @@ EVENT_ORDER = ["changed_at", "received_at", "change_id"]
 
 
 def unique_events(changes: DataFrame) -> DataFrame:
-    return distinct_rows(changes, ("change_id",), None, partition_by="order_id")
+    return distinct_rows(changes, ("change_id",), None)
 
 
 def latest_events(events: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from sellerlens.session import work_path
 from sellerlens.sources import upload
 from sellerlens.sources.sinks import (ProgressLog, csv_data_rows, data_tag, export_csv, list_dirs,
                                       path_exists, write_table)
-from sellerlens.sources.tables import TABLES, load_marketplace, read_table
+from sellerlens.sources.tables import load_marketplace, read_table
 
 log = logging.getLogger(__name__)
 
@@ -131,17 +131,17 @@ def write_order_layout(spark: SparkSession, data_dir: str, target: str | None =
                        files_per_range: int | None = None) -> DataFrame:
     """Write order headers partitioned by purchase month, sorted by purchase time.
 
-    Range partitioning on (month, time) gives every task a contiguous, equally
-    sized slice of time, so a busy month is split over several tasks and each
-    month folder gets a few sorted files; readers prune by month and skip
-    row groups by time.
+    Range partitioning on (month, time, order id) gives every task a
+    contiguous, equally sized slice of time, so a busy month (or one busy
+    second) is split over several tasks and each month folder gets a few
+    sorted files; readers prune by month and skip row groups by time.
     """
     path = f"{_target(spark, 'order_layout', data_dir, target)}/order_headers"
     orders = read_table(spark, data_dir, "order_headers").withColumn(
         "purchase_month", month_start("order_purchase_timestamp"))
     parts = files_per_range or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (orders.repartitionByRange(parts, "purchase_month", "order_purchase_timestamp")
-                .sortWithinPartitions("purchase_month", "order_purchase_timestamp"))
+    laid_out = (orders.repartitionByRange(parts, "purchase_month", "order_purchase_timestamp", "order_id")
+                .sortWithinPartitions("purchase_month", "order_purchase_timestamp", "order_id"))
     write_table(laid_out, path, partition_by=["purchase_month"])
     return (spark.read.parquet(path)
             .groupBy(F.col("purchase_month").cast("date").alias("purchase_month"))
@@ -152,9 +152,7 @@ def _dedup(spark: SparkSession, data_dir: str, table: str, target: str | None) -
     """Write the distinct rows and a quarantine of repeated rows with their extra copies."""
     root = _target(spark, f"dedup_{table}", data_dir, target)
     stored = read_table(spark, data_dir, table)
-    _, key = TABLES[table]
-    counted = (stored.repartition(key[0]).groupBy(*stored.columns)
-               .agg(F.count(F.lit(1)).cast("long").alias("copies")))
+    counted = stored.groupBy(*stored.columns).agg(F.count(F.lit(1)).cast("long").alias("copies"))
     write_table(counted, f"{root}/_counted")  # one pass; both outputs read it back
     counted = spark.read.parquet(f"{root}/_counted")
     write_table(counted.drop("copies"), f"{root}/{table}")

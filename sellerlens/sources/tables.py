@@ -79,17 +79,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def distinct_rows(df: DataFrame, key: tuple[str, ...] | list[str], columns=None,
-                  partition_by: str | None = None) -> DataFrame:
+def distinct_rows(df: DataFrame, key: tuple[str, ...] | list[str], columns=None) -> DataFrame:
     """Drop exactly repeated rows, keeping only ``columns`` (the key is always kept).
 
     Rows equal on the key are copies, so the distinct runs over the key and
-    the needed columns only; unused columns are pruned at the scan. The shuffle
-    goes by ``partition_by`` (default: the first key column), which any later
-    join or grouping on that column reuses instead of shuffling again.
+    the needed columns only; unused columns are pruned at the scan. Repeats
+    are first dropped inside each task and the shuffle hashes whole rows, so
+    a key holding a large share of the rows is still spread over many tasks;
+    a later join on the key shuffles again, where adaptive execution can split
+    a hot key.
     """
     cols = list(dict.fromkeys([*key, *(columns or df.columns)]))
-    return df.select(*cols).repartition(partition_by or key[0]).distinct()
+    return df.select(*cols).distinct()
 
 
 @dataclass(frozen=True)
