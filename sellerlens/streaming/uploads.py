@@ -35,11 +35,17 @@ class UploadIngest:
         touched = batch.select("file_name").distinct()
         lines = (self.lines.read(self.spark).drop("batch_id")
                  .join(touched, "file_name", "left_semi").distinct())
-        self.reports.write(upload.file_report(lines), batch_id)
+        # Parse the touched files' lines once; verdicts, quarantine and rows read the result.
+        checked = {}
+        for t, parsed in upload.all_checked(lines).items():
+            path = f"{self.root}/_checked/batch_id={batch_id}/{t}"
+            parsed.write.mode("overwrite").parquet(path)
+            checked[t] = self.spark.read.parquet(path)
+        self.reports.write(upload.file_report(lines, checked), batch_id)
         report = self.reports.read(self.spark).filter(F.col("batch_id") == batch_id).drop("batch_id")
-        self.bad.write(upload.bad_lines(lines), batch_id)
+        self.bad.write(upload.bad_lines(lines, checked), batch_id)
         for t, store in self.typed.items():
-            store.write(upload.loaded_rows(lines, t, report, with_source=True), batch_id)
+            store.write(upload.loaded_rows(lines, t, report, with_source=True, checked=checked), batch_id)
 
     def latest_report(self) -> DataFrame:
         stored = self.reports.read(self.spark)
