@@ -62,6 +62,34 @@ def _cut_points(df: DataFrame, cols: list[str], desc: list[bool], n_buckets: int
     return picked.select(*cols).collect()
 
 
+def _bucket_of(cols: list[str], descending: list[bool], cuts: list) -> Column:
+    """Bucket of a row: the number of sorted ``cuts`` at or before its key.
+
+    A balanced search over the cut keys, so each row makes about log2 of the
+    bucket count comparisons and the expression nests only that deep.
+    """
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(_after(cols, descending, cuts[mid - 1]), search(mid, hi)).otherwise(search(lo, mid - 1))
+    return search(0, len(cuts))
+
+
+def key_buckets(df: DataFrame, cols: list[str], descending: list[bool] | None = None,
+                buckets: int | None = None, sample_per_bucket: int = 200, seed: int = 11) -> Column:
+    """A bucket number (0..buckets-1) that rises with the sort key ``cols``.
+
+    Boundaries are keys of a seeded sample, so buckets hold similar row counts
+    even when one value of the leading column holds most rows.
+    """
+    spark = df.sparkSession
+    descending = descending or [False] * len(cols)
+    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = df.count()
+    return _bucket_of(cols, descending, _cut_points(df, cols, descending, n_buckets, total, sample_per_bucket, seed))
+
+
 def add_tiles(df: DataFrame, specs: dict[str, list[tuple[str, bool]]], tiles: int = 5,
               group_by: list[str] | None = None, buckets: int | None = None,
               sample_per_bucket: int = 200, seed: int = 11) -> DataFrame:
@@ -83,9 +111,7 @@ def add_tiles(df: DataFrame, specs: dict[str, list[tuple[str, bool]]], tiles: in
         cols = group_by + [c for c, _ in key]
         desc = [False] * len(group_by) + [d for _, d in key]
         order = [F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_first() for c, d in zip(cols, desc)]
-        bucket = F.lit(0)
-        for k, cut in enumerate(_cut_points(df, cols, desc, n_buckets, total, sample_per_bucket, seed), start=1):
-            bucket = F.when(_after(cols, desc, cut), F.lit(k)).otherwise(bucket)
+        bucket = _bucket_of(cols, desc, _cut_points(df, cols, desc, n_buckets, total, sample_per_bucket, seed))
         sizes = (df.withColumn("_tile_b", bucket).groupBy("_tile_b", *group_by)
                  .agg(F.count(F.lit(1)).alias("_tile_n")))
         within = Window.partitionBy(*group_by).orderBy("_tile_b")

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerlens.functions.exprs import month_start, timestamp
+from sellerlens.functions.tiles import key_buckets
+from sellerlens.session import checkpoint_root
 from sellerlens.operators.bases import TS
 from sellerlens.sources.tables import DELIVERED, Marketplace, distinct_rows
 
@@ -52,14 +54,34 @@ def unknown_order_events(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return unique_events(changes).join(orders.select("order_id"), "order_id", "left_anti")
 
 
-def order_status_history(changes: DataFrame) -> DataFrame:
-    """Validity interval of every status event; the latest one is current."""
-    ordered = Window.partitionBy("order_id").orderBy(*EVENT_ORDER)
-    nxt = F.lead("changed_at").over(ordered)
-    last = F.lead("change_id").over(ordered).isNull()
-    return unique_events(changes).select(
-        "order_id", "change_id", "order_status",
-        F.col("changed_at").alias("valid_from"), nxt.alias("valid_to"), last.alias("is_current"))
+def order_status_history(changes: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Validity interval of every status event; the latest one is current.
+
+    Events are cut into key-ordered buckets (order, then event order), so an
+    order with a huge number of events is spread over many tasks. Inside a
+    bucket the next event comes from ``lead``; the last event of an order in
+    a bucket takes the first event of that order in its next bucket, found on
+    the small table of (bucket, order) pieces.
+    """
+    events = unique_events(changes)
+    checkpoint_root(events.sparkSession)
+    events = events.checkpoint(eager=True)  # sampled, counted and scanned twice below
+    bucket = key_buckets(events, ["order_id", *EVENT_ORDER], buckets=buckets)
+    pieces = events.withColumn("_bucket", bucket)
+    ordered = Window.partitionBy("_bucket", "order_id").orderBy(*EVENT_ORDER)
+    local = pieces.select("*", F.lead("changed_at").over(ordered).alias("_next"),
+                          F.lead("change_id").over(ordered).isNull().alias("_last_here"))
+    firsts = (pieces.groupBy("_bucket", "order_id")
+              .agg(F.min(F.struct(*EVENT_ORDER)).alias("_first"))
+              .select("_bucket", "order_id", F.lead("_first.changed_at").over(
+                  Window.partitionBy("order_id").orderBy("_bucket")).alias("_next_piece"),
+                      F.lead("_bucket").over(Window.partitionBy("order_id").orderBy("_bucket")).isNull()
+                      .alias("_last_piece")))
+    joined = local.join(firsts, ["_bucket", "order_id"])
+    return joined.select(
+        "order_id", "change_id", "order_status", F.col("changed_at").alias("valid_from"),
+        F.when(F.col("_last_here"), F.col("_next_piece")).otherwise(F.col("_next")).alias("valid_to"),
+        (F.col("_last_here") & F.col("_last_piece")).alias("is_current"))
 
 
 def status_reconciliation(orders: DataFrame, changes: DataFrame) -> DataFrame:

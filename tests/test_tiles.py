@@ -36,3 +36,39 @@ def test_tile_sizes_differ_by_at_most_one(spark):
     sizes = [r["count"] for r in add_tile(df, [("id", False)], "t", 5, buckets=4)
              .groupBy("t").count().collect()]
     assert max(sizes) - min(sizes) <= 1 and sum(sizes) == 103
+
+
+def test_status_history_splits_a_hot_order(spark):
+    # Invented feed: one order holds most events, several share a change time.
+    import datetime as dt
+
+    from sellerlens.operators.changes import order_status_history
+    base = dt.datetime(2018, 1, 1)
+    rows = [(i, "hot", "shipped", base + dt.timedelta(minutes=i // 3), base + dt.timedelta(minutes=i))
+            for i in range(300)]
+    rows += [(1000 + i, f"o{i % 7}", "created", base + dt.timedelta(hours=i), base + dt.timedelta(hours=i))
+             for i in range(40)]
+    rows += rows[:5]  # redelivered copies
+    changes = spark.createDataFrame(
+        rows, "change_id long, order_id string, order_status string, changed_at timestamp_ntz, "
+              "received_at timestamp_ntz")
+    got = sorted(order_status_history(changes, buckets=6).collect())
+    w = Window.partitionBy("order_id").orderBy("changed_at", "received_at", "change_id")
+    want = sorted(changes.distinct().select(
+        "order_id", "change_id", "order_status", F.col("changed_at").alias("valid_from"),
+        F.lead("changed_at").over(w).alias("valid_to"),
+        F.lead("change_id").over(w).isNull().alias("is_current")).collect())
+    assert got == want
+
+
+def test_bucket_search_matches_bisect(spark):
+    import bisect
+
+    from sellerlens.functions.tiles import _bucket_of
+    cuts = [{"v": v} for v in range(5, 200, 7)]
+    rows = [(v,) for v in range(-3, 210)] + [(None,)]
+    df = spark.createDataFrame(rows, "v int")
+    got = {r["v"]: r["b"] for r in df.select("v", _bucket_of(["v"], [False], cuts).alias("b")).collect()}
+    keys = [c["v"] for c in cuts]
+    assert got.pop(None) == 0
+    assert got == {v: bisect.bisect_right(keys, v) for (v,) in rows if v is not None}
