@@ -48,18 +48,35 @@ def _after(cols: list[str], descending: list[bool], cut) -> Column:
     return cond
 
 
-def _cut_points(df: DataFrame, cols: list[str], desc: list[bool], n_buckets: int, total: int,
-                sample_per_bucket: int, seed: int) -> list:
-    """Keys that split a seeded sample into ``n_buckets`` runs (fewer than n_buckets rows)."""
-    order = [F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_first() for c, d in zip(cols, desc)]
+def _cut_points(df: DataFrame, keys: dict[str, tuple[list[str], list[bool]]], n_buckets: int,
+                total: int, sample_per_bucket: int, seed: int) -> dict[str, list]:
+    """For each named key (columns, descending flags): the keys that split a
+    seeded sample into ``n_buckets`` runs (fewer than n_buckets rows per key).
+
+    One sample serves every key and all cut keys come back in a single job.
+    """
     fraction = min(1.0, n_buckets * sample_per_bucket / max(total, 1))
-    sample = df.select(*cols) if fraction >= 1.0 else df.select(*cols).sample(fraction=fraction, seed=seed)
-    picked = (sample.withColumn("_i", F.row_number().over(Window.orderBy(*order)) - 1)
-              .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy()))
-              .filter((F.col("_i") > 0) & ((F.col("_i") * n_buckets) % F.col("_n") < n_buckets))
-              .withColumn("_b", F.floor(F.col("_i") * n_buckets / F.col("_n")).cast("int"))
-              .dropDuplicates(["_b"]).orderBy("_b"))
-    return picked.select(*cols).collect()
+    needed = list(dict.fromkeys(c for cols, _ in keys.values() for c in cols))
+    sample = df.select(*needed)
+    if fraction < 1.0:
+        sample = sample.sample(fraction=fraction, seed=seed)
+    picks = []
+    for i, (cols, desc) in enumerate(keys.values()):
+        order = [F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_first() for c, d in zip(cols, desc)]
+        picks.append(
+            sample.withColumn("_i", F.row_number().over(Window.orderBy(*order)) - 1)
+            .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy()))
+            .filter((F.col("_i") > 0) & ((F.col("_i") * n_buckets) % F.col("_n") < n_buckets))
+            .withColumn("_b", F.floor(F.col("_i") * n_buckets / F.col("_n")).cast("int"))
+            .dropDuplicates(["_b"])
+            .select(F.lit(i).alias("_k"), "_b", F.struct(*needed).alias("_cut")))
+    stacked = picks[0]
+    for more in picks[1:]:
+        stacked = stacked.unionByName(more)
+    found: dict[int, list] = {i: [] for i in range(len(keys))}
+    for row in stacked.orderBy("_k", "_b").collect():
+        found[row["_k"]].append(row["_cut"])
+    return {name: found[i] for i, name in enumerate(keys)}
 
 
 def _bucket_of(cols: list[str], descending: list[bool], cuts: list) -> Column:
@@ -87,7 +104,8 @@ def key_buckets(df: DataFrame, cols: list[str], descending: list[bool] | None =
     descending = descending or [False] * len(cols)
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = df.count()
-    return _bucket_of(cols, descending, _cut_points(df, cols, descending, n_buckets, total, sample_per_bucket, seed))
+    cuts = _cut_points(df, {"key": (cols, descending)}, n_buckets, total, sample_per_bucket, seed)
+    return _bucket_of(cols, descending, cuts["key"])
 
 
 def add_tiles(df: DataFrame, specs: dict[str, list[tuple[str, bool]]], tiles: int = 5,
@@ -106,12 +124,13 @@ def add_tiles(df: DataFrame, specs: dict[str, list[tuple[str, bool]]], tiles: in
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = df.count()
     renamed = {g: f"_tile_g{i}" for i, g in enumerate(group_by)}
+    keys = {name: (group_by + [c for c, _ in key], [False] * len(group_by) + [d for _, d in key])
+            for name, key in specs.items()}
+    all_cuts = _cut_points(df, keys, n_buckets, total, sample_per_bucket, seed)
     out = df
-    for name, key in specs.items():
-        cols = group_by + [c for c, _ in key]
-        desc = [False] * len(group_by) + [d for _, d in key]
+    for name, (cols, desc) in keys.items():
         order = [F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_first() for c, d in zip(cols, desc)]
-        bucket = _bucket_of(cols, desc, _cut_points(df, cols, desc, n_buckets, total, sample_per_bucket, seed))
+        bucket = _bucket_of(cols, desc, all_cuts[name])
         sizes = (df.withColumn("_tile_b", bucket).groupBy("_tile_b", *group_by)
                  .agg(F.count(F.lit(1)).alias("_tile_n")))
         within = Window.partitionBy(*group_by).orderBy("_tile_b")

@@ -34,15 +34,20 @@ def _target(spark: SparkSession, job: str, data_dir: str, target: str | None) ->
 
 
 def run_reports(spark: SparkSession, data_dir: str, target: str, reports_to_run: dict[str, Query],
-                export: bool = False, parallel: int = 4) -> DataFrame:
+                export: bool = False, parallel: int = 4, shared: dict[str, Query] | None = None) -> DataFrame:
     """Write each report as a Parquet table (and a CSV export), resuming a stopped run.
 
-    Reports are independent, so up to ``parallel`` of them run as concurrent
-    Spark jobs sharing the cluster. Returns report_name, row_count (rows
-    written, read back) and, with ``export``, csv_rows (data lines read back
-    from the CSV).
+    ``shared`` tables (several reports read them) are written first, under
+    ``<target>/shared/<name>``. Reports are then independent, so up to
+    ``parallel`` of them run as concurrent Spark jobs sharing the cluster.
+    Returns report_name, row_count (rows written, read back) and, with
+    ``export``, csv_rows (data lines read back from the CSV).
     """
     progress = ProgressLog(spark, target).begin()
+    for name, query in (shared or {}).items():
+        if not progress.is_done(f"shared_{name}"):
+            write_table(query(spark, data_dir), f"{target}/shared/{name}")
+            progress.mark(f"shared_{name}")
 
     def build(name: str) -> tuple:
         table = f"{target}/tables/{name}"
@@ -61,12 +66,24 @@ def run_reports(spark: SparkSession, data_dir: str, target: str, reports_to_run:
     return spark.createDataFrame(rows, schema)
 
 
+# Every seller's RFM tier as of the default date, written once per run: the
+# top-seller report and the tier summary both read it instead of each
+# re-running the item aggregation and the three quintile passes.
+SHARED_TIERS: dict[str, Query] = {"rfm_tiers": reports.rfm_tiers}
+
+
+def _tiering_reports(target: str) -> dict[str, Query]:
+    tiers = f"{target}/shared/rfm_tiers"
+    return {
+        "rfm_top_sellers": lambda spark, _: rfm.rfm_top_sellers(spark.read.parquet(tiers)),
+        "rfm_tier_summary": lambda spark, _: rfm.rfm_tier_summary(spark.read.parquet(tiers)),
+    }
+
+
 def seller_tiering_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """RFM tiering as of 2018-10-01: the top-seller report and the tier summary."""
-    return run_reports(spark, data_dir, _target(spark, "seller_tiering", data_dir, target), {
-        "rfm_top_sellers": reports.rfm_top_sellers,
-        "rfm_tier_summary": reports.rfm_tier_summary,
-    })
+    target = _target(spark, "seller_tiering", data_dir, target)
+    return run_reports(spark, data_dir, target, _tiering_reports(target), shared=SHARED_TIERS)
 
 
 def growth_analysis_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -87,9 +104,7 @@ def business_insights_job(spark: SparkSession, data_dir: str, target: str | None
     })
 
 
-ALL_REPORTS: dict[str, Query] = {
-    "rfm_top_sellers": reports.rfm_top_sellers,
-    "rfm_tier_summary": reports.rfm_tier_summary,
+OTHER_REPORTS: dict[str, Query] = {
     "monthly_trend": reports.monthly_trend,
     "lifecycle_retention": reports.lifecycle_retention,
     "high_growth_sellers": reports.high_growth_sellers,
@@ -108,8 +123,9 @@ def all_reports_job(spark: SparkSession, data_dir: str, target: str | None = Non
     if not check["passed"]:
         log.warning("load check failed: sellers=%s orders=%s items=%s", check["sellers_count"],
                     check["orders_count"], check["items_count"])
-    return run_reports(spark, data_dir, _target(spark, "all_reports", data_dir, target), ALL_REPORTS,
-                       export=True)
+    target = _target(spark, "all_reports", data_dir, target)
+    return run_reports(spark, data_dir, target, {**_tiering_reports(target), **OTHER_REPORTS},
+                       export=True, shared=SHARED_TIERS)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,17 @@ def test_report_jobs_rerun_and_export(spark, sf001):
     assert first == second and len(first) == 8
     for name, rows, csv_rows in first:
         assert rows == csv_rows == getattr(reports, name)(spark, sf001).count()
+    # The two tiering reports are built from one written tiers table.
+    for name in ("rfm_top_sellers", "rfm_tier_summary"):
+        written = spark.read.parquet(f"{target}/tables/{name}")
+        assert sorted(written.collect()) == sorted(getattr(reports, name)(spark, sf001).collect())
+
+
+def test_tiering_job_writes_both_reports(spark, sf001):
+    target = tempfile.mkdtemp(prefix="tiering-")
+    counts = dict(jobs.seller_tiering_job(spark, sf001, target=target).collect())
+    assert counts == {"rfm_top_sellers": reports.rfm_top_sellers(spark, sf001).count(),
+                      "rfm_tier_summary": reports.rfm_tier_summary(spark, sf001).count()}
 
 
 def test_progress_log_resumes_unfinished_run(spark):
