@@ -50,11 +50,11 @@ def hot_sellers_approx(items: DataFrame, min_share: float = 0.01) -> DataFrame:
     the result is small enough to drive salting or broadcast decisions.
     """
     per_seller = items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("line_count"))
-    total = items.agg(F.count(F.lit(1)).alias("_n"))
-    return (per_seller.crossJoin(total)  # one-row total
-            .filter(F.col("line_count") >= F.lit(min_share) * F.col("_n"))
+    total = items.select(F.count(F.lit(1))).scalar()  # scalar subquery: one number, no join
+    return (per_seller
+            .filter(F.col("line_count") >= F.lit(min_share) * total)
             .select("seller_id", F.col("line_count").cast("long").alias("line_count"),
-                    (F.col("line_count") / F.col("_n")).alias("share")))
+                    (F.col("line_count") / total).alias("share")))
 
 
 def _sample_fraction(n: int, sample_size: int) -> float:
@@ -76,10 +76,10 @@ def approx_tile(df: DataFrame, key: list[str], descending: list[bool], name: str
     order = [F.col(k).desc() if d else F.col(k).asc() for k, d in zip(key, descending)]
     sample = df.select(*key) if fraction >= 1.0 else df.select(*key).sample(fraction=fraction, seed=seed)
     numbered = sample.withColumn("_i", F.row_number().over(Window.orderBy(*order)) - 1)
-    s = numbered.agg(F.count(F.lit(1)).alias("_s"))
+    s = numbered.select(F.count(F.lit(1))).scalar()  # sample size, as a scalar subquery
     # First sample position of tiles 2..n under the exact tile of sample positions.
-    starts = (numbered.crossJoin(s)
-              .withColumn("_t", tile_expr(F.col("_i"), F.col("_s"), tiles))
+    starts = (numbered
+              .withColumn("_t", tile_expr(F.col("_i"), s, tiles))
               .withColumn("_prev", F.lag("_t").over(Window.orderBy("_i")))
               .filter(F.col("_prev").isNotNull() & (F.col("_t") != F.col("_prev"))))
     # At most tiles - 1 cut points reach the driver, whatever the input size.

@@ -42,10 +42,10 @@ def table_row_counts(m: Marketplace) -> DataFrame:
 def load_check(m: Marketplace) -> DataFrame:
     """One row: the three counts and whether all are above zero. Never raises."""
     t = _tables(m)
-    one = [df.agg(F.count(F.lit(1)).cast("long").alias(f"{alias}_count"))
-           for alias, df in (("sellers", t["sellers"]), ("orders", t["order_headers"]),
-                             ("items", t["order_items"]))]
-    row = one[0].crossJoin(one[1]).crossJoin(one[2])  # three single-row aggregates
+    counts = [df.select(F.count(F.lit(1)).cast("long")).scalar().alias(f"{alias}_count")
+              for alias, df in (("sellers", t["sellers"]), ("orders", t["order_headers"]),
+                                ("items", t["order_items"]))]
+    row = m.sellers.sparkSession.range(1).select(*counts)  # one row of three scalar subqueries
     return row.withColumn("passed", (F.col("sellers_count") > 0) & (F.col("orders_count") > 0)
                           & (F.col("items_count") > 0))
 
