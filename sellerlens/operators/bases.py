@@ -38,7 +38,7 @@ def delivered_lines(m: Marketplace, item_cols=("seller_id", "product_id", "price
 
 def known_seller_lines(m: Marketplace, lines: DataFrame) -> DataFrame:
     """Keep lines whose seller is in the sellers table."""
-    return lines.join(m.unique_sellers().select("seller_id"), "seller_id", "left_semi")
+    return lines.join(m.seller_ids(), "seller_id", "left_semi")
 
 
 def with_seller_state(m: Marketplace, per_seller: DataFrame) -> DataFrame:

@@ -121,7 +121,7 @@ def monthly_metrics_restated(m: Marketplace, changes: DataFrame, start: str = "2
                             ("order_id",), ["order_status", TS])
               .join(restated, "order_id"))
     lines = (m.unique_items("seller_id", "price").join(orders, "order_id")
-             .join(m.unique_sellers().select("seller_id"), "seller_id", "left_semi"))
+             .join(m.seller_ids(), "seller_id", "left_semi"))
     snap = F.col("order_status") == DELIVERED
     rest = F.col("_restated") == DELIVERED
     flipped = F.coalesce(snap, F.lit(False)) != F.coalesce(rest, F.lit(False))

@@ -105,7 +105,7 @@ def seller_churn_model(m: Marketplace, as_of: str = "2018-10-01 00:00:00", horiz
 def monthly_delivered_gmv(m: Marketplace) -> DataFrame:
     """Delivered GMV of known sellers per purchase month, all history."""
     lines = delivered_lines(m, item_cols=("seller_id", "price"), order_cols=(TS,)).join(
-        m.unique_sellers().select("seller_id"), "seller_id", "left_semi")
+        m.seller_ids(), "seller_id", "left_semi")
     return lines.groupBy(month_start(TS).alias("month")).agg(
         F.sum("price").cast("decimal(20,2)").alias("gmv"), F.max(TS).alias("_last_sale"))
 

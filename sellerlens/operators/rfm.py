@@ -38,7 +38,7 @@ def seller_activity(m: Marketplace, before: str | None = None) -> DataFrame:
     items = m.unique_items("seller_id", "product_id", "price")
     delivered = m.delivered_orders("customer_id", TS)
     if before is not None:
-        placed = m.unique_orders(TS).filter(F.col(TS) < timestamp(before)).select("order_id")
+        placed = m.orders.filter(F.col(TS) < timestamp(before)).select("order_id")  # semi join: repeats harmless
         items = items.join(placed, "order_id", "left_semi")
         delivered = delivered.filter(F.col(TS) < timestamp(before))
     joined = items.join(delivered, "order_id", "left")

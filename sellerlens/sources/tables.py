@@ -104,6 +104,11 @@ class Marketplace:
     def unique_sellers(self, *columns: str) -> DataFrame:
         return distinct_rows(self.sellers, ("seller_id",), list(columns) or None)
 
+    def seller_ids(self) -> DataFrame:
+        """Known seller ids, repeats included: enough for semi joins, which ignore
+        repeats, so no de-duplication shuffle is needed."""
+        return self.sellers.select("seller_id")
+
     def unique_orders(self, *columns: str) -> DataFrame:
         return distinct_rows(self.orders, ("order_id",), list(columns) or None)
 
