@@ -17,7 +17,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,24 +28,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 ALPHA = 0.5
-#: Words with the spaces before them; no piece crosses their edges or a line break.
-WORD = re.compile(r"\n| *[^ \n]+| +")
+#: Ways to cut a text, finest first: into words, punctuation (with the two characters that
+#: some pieces join to it) and line breaks, or at spaces only. A vocabulary gets the first
+#: whose edges no piece crosses; spaces belong to what follows them.
+CUTS = (r" *[^\W_²]+|\n| *(?:[^\w \n]|[_²])+| +", r" *[^ ]+| +")
 #: A task starts its store of lattices anew beyond this many edges.
 MAX_EDGES = 8_000_000
 #: Regions of the search whose log probability is lower by this than the likeliest's are out of reach.
 REACH = 100.0
 #: Characters of text that are worked on together.
-TOGETHER = 1_500_000
+TOGETHER = 3_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Vocabulary:
     """The pieces by id, with spaces for the word mark; ``single`` has the ids of the 256 bytes."""
 
     pieces: list[str]
     single: list[int]
     hidden: frozenset[int]
+    cut: str
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
@@ -55,7 +59,12 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     if sp.unk_id() in single:
         raise ValueError(f"{model_file} has no byte pieces")
     hidden = {i for i in ids if sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i)}
-    return Vocabulary([sp.id_to_piece(i).replace("▁", " ") for i in ids], single, frozenset(hidden | {*single}))
+    hidden.update(single)
+    pieces = [sp.id_to_piece(i).replace("▁", " ") for i in ids]
+    for cut in CUTS:
+        if all(i in hidden or len(re.findall(cut, p)) == 1 for i, p in enumerate(pieces)):
+            return Vocabulary(pieces, single, frozenset(hidden), cut)
+    raise ValueError(f"{model_file} has pieces that go on after a space")
 
 
 def _step(h: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -76,15 +85,16 @@ class Lattices:
         self.longest = max(len(p) for _, p in whole)
         self.tables = {}
         for n in range(1, self.longest + 1):
-            ids = np.array([i for i, p in whole if len(p) == n], np.int64)
-            hashes = np.zeros(len(ids), np.uint64)
+            # all starts of n characters, with the id of the piece that ends there or -1
+            starts = {p[:n]: -1 for _, p in whole if len(p) >= n} | {p: i for i, p in whole if len(p) == n}
+            hashes = np.zeros(len(starts), np.uint64)
             for at in range(n):
-                hashes = _step(hashes, np.array([ord(vocabulary.pieces[i][at]) for i in ids], np.uint64))
+                hashes = _step(hashes, np.array([ord(p[at]) for p in starts], np.uint64))
             order = np.argsort(hashes)
-            # the last entry, of no piece, is what a search beyond all others finds
-            self.tables[n] = np.append(hashes[order], np.uint64(0)), np.append(ids[order], 0)
+            # the last entry is what a search beyond all others finds
+            self.tables[n] = np.append(hashes[order], np.uint64(0)), np.append([*starts.values()], -1)[np.append(order, -1)]
         self.weight = (np.arange(len(vocabulary.pieces)) + 10.0) ** -alpha
-        self.single = np.array(vocabulary.single)
+        self.single, self.cut = np.array(vocabulary.single), vocabulary.cut
         self.clear()
 
     def clear(self) -> None:
@@ -96,12 +106,12 @@ class Lattices:
 
     def nodes(self, words: list[str]) -> np.ndarray:
         """The first node of each word; lattices that are missing are built."""
-        new = {w for w in words if w not in self.start}
-        if new and len(self.piece) > MAX_EDGES:
+        if len(self.piece) > MAX_EDGES:
             self.clear()
-            new = {*words}
+        found = np.fromiter(map(self.start.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(found < 0).tolist()
         by_length: dict[int, list[str]] = {}
-        for w in sorted(new):
+        for w in dict.fromkeys([words[i] for i in missing]):
             by_length.setdefault(len(w), []).append(w)
         parts = [self._build(n, some) for n, some in by_length.items()]
         if parts:
@@ -109,7 +119,8 @@ class Lattices:
             self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(counts)])
             for name, x in zip(("running", "piece", "next", "cond"), edges):
                 setattr(self, name, np.concatenate([getattr(self, name), x]))
-        return np.fromiter(map(self.start.__getitem__, words), np.int64, len(words))
+            found[missing] = [self.start[words[i]] for i in missing]
+        return found
 
     def _build(self, n: int, words: list[str]) -> tuple[np.ndarray, ...]:
         base = self.count
@@ -120,25 +131,28 @@ class Lattices:
         mass[n] = 1
         found = []
         for i in range(n - 1, -1, -1):
-            h = np.zeros(len(words), np.uint64)
+            on, h = np.arange(len(words)), np.zeros(len(words), np.uint64)
             for size in range(1, min(self.longest, n - i) + 1):
-                h = _step(h, codes[i + size - 1])
+                h = _step(h, codes[i + size - 1, on])
                 hashes, ids = self.tables[size]
                 at = np.searchsorted(hashes[:-1], h)
-                on = np.flatnonzero(hashes[at] == h)
-                piece = ids[at[on]]
-                if size == 1 and len(on) < len(h):  # a character that is no piece is written as its bytes
-                    rest = np.flatnonzero(hashes[at] != h)
-                    c = codes[i, rest].astype(np.int64)
-                    bytes_ = np.where(c < 128, self.single[np.minimum(c, 127)], -c)
-                    weight = np.concatenate([self.weight[piece], self.weight[-1] ** (1 + (c > 0x7F) + (c > 0x7FF) + (c > 0xFFFF))])
-                    on, piece = np.concatenate([on, rest]), np.concatenate([piece, bytes_])
-                else:
-                    weight = self.weight[piece]
-                if len(on):
-                    weight = weight * mass[i + size, on]
-                    mass[i, on] += weight
-                    found.append((on * n + i, size, piece, weight))
+                known = hashes[at] == h
+                piece = ids[at]
+                if size == 1 and not (known & (piece >= 0)).all():  # characters that are no piece are written as bytes
+                    odd = np.flatnonzero(~known | (piece < 0))
+                    c = codes[i, odd].astype(np.int64)
+                    weight = self.weight[-1] ** (1 + (c > 0x7F) + (c > 0x7FF) + (c > 0xFFFF)) * mass[i + 1, odd]
+                    mass[i, odd] += weight
+                    found.append((odd * n + i, 1, np.where(c < 128, self.single[np.minimum(c, 127)], -c), weight))
+                whole = np.flatnonzero(known & (piece >= 0))
+                if len(whole):
+                    ends, piece = on[whole], piece[whole]
+                    weight = self.weight[piece] * mass[i + size, ends]
+                    mass[i, ends] += weight
+                    found.append((ends * n + i, size, piece, weight))
+                on, h = on[known], h[known]
+                if not len(on):
+                    break
             share = mass[i].copy()
             for k in range(len(found) - 1, -1, -1):
                 node, size, piece, weight = found[k]
@@ -151,9 +165,10 @@ class Lattices:
         order = np.argsort(node * 32 + size)
         node, size, piece, share = node[order], size[order], piece[order], share[order]
         counts = np.bincount(node, minlength=n * len(words))
-        total = np.cumsum(share)
-        begin = np.cumsum(counts) - counts
-        running = total - (total - share)[begin][node]
+        begin, running = np.cumsum(counts) - counts, share.copy()
+        for place in range(1, int(counts.max())):
+            at = begin[counts > place] + place
+            running[at] += running[at - 1]
         running[begin + counts - 1] = 2.0  # the last edge takes what rounding leaves
         after = node + size
         return (counts, running.astype(np.float32), piece.astype(np.int32),
@@ -194,7 +209,11 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class _Search:
-    """The search for one text: its words' first nodes, the regions left and the paths taken."""
+    """The search for one text: its words' first nodes, the regions left and the paths taken.
+
+    A region is (noisy bound, path, at, banned): the paths that share the first ``at``
+    pieces of ``path`` and go on with an edge that isn't banned.
+    """
 
     nodes: np.ndarray
     random: np.random.Generator
@@ -202,57 +221,64 @@ class _Search:
     taken: list[tuple]
 
 
+_NOTHING = np.zeros(0, np.int64)
+
+
+def _options(lattices: Lattices, node: int, banned: tuple[int, ...]) -> tuple[list[int], np.ndarray]:
+    """The edges of a node that aren't banned, and their probabilities."""
+    edges = [e for e in range(lattices.first[node], lattices.first[node + 1]) if e not in banned]
+    return edges, np.exp(lattices.cond[edges], dtype=np.float64)
+
+
 def _fork(lattices: Lattices, s: _Search, region: tuple) -> tuple[tuple, np.ndarray]:
     """The path up to the piece where a region differs, with another piece there, and the nodes still to be sampled."""
     _, path, at, banned = region
     if path is None:
-        return (np.zeros(0, np.int64),) * 3, s.nodes
+        return (_NOTHING, _NOTHING, _NOTHING), s.nodes
     place, node, edge = path
-    options = np.setdiff1d(np.arange(lattices.first[node[at]], lattices.first[node[at] + 1]), banned)
-    p = np.exp(lattices.cond[options] - lattices.cond[options].max(), dtype=np.float64)
-    chosen = s.random.choice(options, p=p / p.sum())
+    edges, share = _options(lattices, node[at], banned)
+    total = np.cumsum(share)
+    chosen = edges[min(int(np.searchsorted(total, s.random.random() * total[-1], "right")), len(edges) - 1)]
     start = tuple(np.append(x[:at], y) for x, y in ((place, place[at]), (node, node[at]), (edge, chosen)))
-    rest = s.nodes[place[at] + 1:]
-    on = lattices.next[chosen]
+    rest, on = s.nodes[place[at] + 1:], lattices.next[chosen]
     return start, np.append(on, rest) if on >= 0 else rest
 
 
 def _split(lattices: Lattices, s: _Search, region: tuple, path: tuple, k: int) -> None:
     """Take ``path`` out of its region and add the best ``k`` of the regions that this leaves."""
-    bound, before, at, banned = region
-    _, node, edge = path
-    cond = lattices.cond[edge].astype(np.float64)
+    bound, before, first, banned = region
+    cond = lattices.cond[path[2]].astype(np.float64)
+    s.taken.append((bound, float(cond.sum()), path))
+    if not len(cond):
+        return
     reach = np.cumsum(cond)
-    first = 0 if before is None else at
     # noise from 53 random bits stays between -4 and 37, so later regions can't win
-    last = max(first + 1, int(np.searchsorted(-reach, REACH - (reach[first] if len(reach) else 0))) + 1)
-    node, edge, cond, reach = node[first:last], edge[first:last], cond[first:last], (reach - cond)[first:last]
-    if len(edge):
-        with np.errstate(divide="ignore"):
-            left = np.log(-np.expm1(cond))
-            left[lattices.first[node + 1] - lattices.first[node] == 1] = -np.inf
-            if before is not None:
-                banned = np.append(banned, edge[0])
-                others = np.setdiff1d(np.arange(lattices.first[node[0]], lattices.first[node[0] + 1]), banned)
-                left[0] = np.log(np.exp(lattices.cond[others], dtype=np.float64).sum()) if len(others) else -np.inf
-            mass = reach + left
-            noisy = mass - np.log(np.exp(np.minimum(mass - bound, 700)) - np.log(s.random.random(len(mass))))
-        for i in np.argsort(-noisy, kind="stable")[:k].tolist():
-            if noisy[i] > -np.inf:
-                out = banned if before is not None and i == 0 else edge[i:i + 1]
-                s.regions.append((float(noisy[i]), path, first + i, out))
-    s.taken.append((bound, float(lattices.cond[path[2]].sum(dtype=np.float64)), path))
+    last = max(first + 1, int(np.searchsorted(-reach, REACH - reach[first])) + 1)
+    node, edge, cond, reach = path[1][first:last], path[2][first:last], cond[first:last], reach[first:last] - cond[first:last]
+    with np.errstate(divide="ignore"):
+        left = np.log(-np.expm1(cond))
+        left[lattices.first[node + 1] - lattices.first[node] == 1] = -np.inf
+        if before is not None:
+            banned = (*banned, int(edge[0]))
+            left[0] = np.log(_options(lattices, node[0], banned)[1].sum())
+        mass = reach + left
+        noisy = mass - np.log(np.exp(np.minimum(mass - bound, 700)) - np.log(s.random.random(len(mass))))
+    for i in np.argsort(-noisy, kind="stable")[:k].tolist():
+        if noisy[i] > -np.inf:
+            out = banned if before is not None and i == 0 else (int(edge[i]),)
+            s.regions.append((float(noisy[i]), path, first + i, out))
 
 
 def sample_texts(lattices: Lattices, keys: list, texts: list[str | None], k: int) -> list[list[tuple]]:
     """For each text up to ``k`` distinct (edges' pieces, log probability, noisy score, log inclusion probability)."""
-    words = [WORD.findall(f" {t}") if t else [] for t in texts]
+    cut = re.compile(lattices.cut)
+    words = [cut.findall(f" {t}") if t else [] for t in texts]
     nodes = lattices.nodes([w for ws in words for w in ws])
     ends = np.cumsum([len(w) for w in words])
     searches = []
     for key, begin, end in zip(keys, [0, *ends[:-1].tolist()], ends.tolist()):
         random = np.random.Generator(np.random.PCG64(key & 0xFFFFFFFFFFFFFFFF))
-        searches.append(_Search(nodes[begin:end], random, [(float(random.gumbel()), None, 0, np.zeros(0, np.int64))], []))
+        searches.append(_Search(nodes[begin:end], random, [(float(random.gumbel()), None, 0, ())], []))
     for _ in range(k):
         chosen = []
         for s in searches:
@@ -291,8 +317,14 @@ def _ids(pieces: np.ndarray, single: list[int]) -> np.ndarray:
     return np.concatenate([[single[b] for b in chr(-p).encode()] if p < 0 else [p] for p in pieces.tolist()])
 
 
+@lru_cache(maxsize=1)
+def _lattices(vocabulary: Vocabulary, alpha: float) -> Lattices:
+    """Kept from task to task; what is in it doesn't change any sample."""
+    return Lattices(vocabulary, alpha)
+
+
 def _encode(sent, k: int, alpha: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lattices = Lattices(sent.value, alpha)
+    lattices = _lattices(sent.value, alpha)
     for batch in batches:
         texts, seeds = batch.column(1).to_pylist(), batch.column(2).to_pylist()
         start = 0
