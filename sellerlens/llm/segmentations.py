@@ -192,11 +192,14 @@ class Lattices:
             on = self.next[edge]
             go = on >= 0
             places, at, seeds = places[go], on[go], seeds[go]
-        if not steps:
-            return nodes, nodes, nodes
-        place, node, edge = (np.concatenate(x) for x in zip(*steps))
-        order = np.argsort(place, kind="stable")
-        return place[order], node[order], edge[order]
+        lengths = np.zeros(len(nodes), np.int64)
+        for places, _, _ in steps:
+            lengths[places] += 1
+        begin = np.cumsum(lengths) - lengths
+        node, edge = np.empty(lengths.sum(), np.int64), np.empty(lengths.sum(), np.int64)
+        for step, (places, at, taken) in enumerate(steps):
+            node[begin[places] + step], edge[begin[places] + step] = at, taken
+        return np.repeat(np.arange(len(nodes)), lengths), node, edge
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
