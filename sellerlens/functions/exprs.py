@@ -1,8 +1,8 @@
 """Exact decimal arithmetic and date helpers, all JVM-side expressions.
 
 Money is ``decimal(10,2)`` and sums are ``decimal(20,2)``. Means and ratios
-are computed as decimal quotients (about 16-20 places) and rounded once,
-half away from zero, at the end; doubles never enter money figures, so a
+are computed as decimal quotients and rounded once, half away from zero, at the
+end (ratios of two sums by :func:`exact_ratio`, from the remainder); doubles never enter money figures, so a
 mean of 1.005 rounds to 1.01 as it should.
 """
 
@@ -38,6 +38,23 @@ def mean(total, n) -> Column:
     return F.try_divide(col(total), count_dec(n))
 
 
+def exact_ratio(num, den, places: int = 2) -> Column:
+    """``num / den`` rounded once, half away from zero, to ``places``; NULL when ``den`` is 0 or NULL.
+
+    Decimal division keeps as few as 6 places of a wide quotient, so the rounding
+    decides on the exact remainder of whole numbers instead. ``num`` and ``den``
+    have at most 4 decimal places.
+    """
+    whole = lambda c, up: (F.abs(col(c)) * F.lit(10 ** up).cast("decimal(10,0)")).cast("decimal(38,0)")
+    n, d = whole(num, 4 + places), whole(den, 4)
+    guess = F.floor(F.try_divide(n, d)).cast("decimal(38,0)")
+    rest = n - guess * d
+    twice = rest + rest
+    units = guess + F.when(twice >= d, 1).when(twice < -d, -1).otherwise(0)
+    sign = F.when((col(num) < 0) != (col(den) < 0), -1).otherwise(1)
+    return (units * sign).cast("decimal(30,0)") * F.lit(Decimal(1).scaleb(-places))
+
+
 def percent(num, den) -> Column:
     """``num * 100 / den`` exactly; NULL when ``den`` is 0 or NULL."""
     return ratio(num, den) * F.lit(Decimal("100"))

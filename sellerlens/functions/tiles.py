@@ -22,6 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Buckets that a sort key is cut into, whatever the cluster's size: the plan stays the same.
+BUCKETS = 64
+
+
 def tile_expr(position: Column, total: Column, tiles: int) -> Column:
     """1-based tile of 0-based ``position`` among ``total`` rows, larger tiles first."""
     n = F.lit(tiles).cast("long")
@@ -100,9 +104,8 @@ def key_buckets(df: DataFrame, cols: list[str], descending: list[bool] | None =
     Boundaries are keys of a seeded sample, so buckets hold similar row counts
     even when one value of the leading column holds most rows.
     """
-    spark = df.sparkSession
     descending = descending or [False] * len(cols)
-    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = buckets or BUCKETS
     total = df.count()
     cuts = _cut_points(df, {"key": (cols, descending)}, n_buckets, total, sample_per_bucket, seed)
     return _bucket_of(cols, descending, cuts["key"])
@@ -119,9 +122,8 @@ def add_tiles(df: DataFrame, specs: dict[str, list[tuple[str, bool]]], tiles: in
     ``df`` is read several times, so it should be materialized (checkpointed
     or stored); every column is then computed from it directly.
     """
-    spark = df.sparkSession
     group_by = list(group_by or [])
-    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = buckets or BUCKETS
     total = df.count()
     renamed = {g: f"_tile_g{i}" for i, g in enumerate(group_by)}
     keys = {name: (group_by + [c for c, _ in key], [False] * len(group_by) + [d for _, d in key])
@@ -134,7 +136,7 @@ def add_tiles(df: DataFrame, specs: dict[str, list[tuple[str, bool]]], tiles: in
         sizes = (df.withColumn("_tile_b", bucket).groupBy("_tile_b", *group_by)
                  .agg(F.count(F.lit(1)).alias("_tile_n")))
         within = Window.partitionBy(*group_by).orderBy("_tile_b")
-        # One row per (bucket, group) pair: bounded by buckets + groups, so broadcast.
+        # One row per (bucket, group) pair; adaptive execution broadcasts them if they are few.
         offsets = sizes.select(
             F.col("_tile_b").alias("_tile_b2"), *[F.col(g).alias(a) for g, a in renamed.items()],
             F.coalesce(F.sum("_tile_n").over(within.rowsBetween(Window.unboundedPreceding, -1)),
@@ -147,7 +149,7 @@ def add_tiles(df: DataFrame, specs: dict[str, list[tuple[str, bool]]], tiles: in
         cond += [F.col(g).eqNullSafe(F.col(a)) for g, a in renamed.items()]
         position = F.col("_tile_off") + F.col("_tile_local")
         kept = out.columns
-        out = (numbered.join(F.broadcast(offsets), cond)
+        out = (numbered.join(offsets, cond)
                .withColumn(name, tile_expr(position, F.col("_tile_total"), tiles))
                .select(*kept, name))
     return out

@@ -7,13 +7,12 @@ small sketch per group and task whatever the group's size.
 
 from __future__ import annotations
 
-import math
+from os.path import commonprefix
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerlens.functions.exprs import month_start
-from sellerlens.functions.tiles import tile_expr
 from sellerlens.session import checkpoint_root
 from sellerlens.operators.bases import TS, delivered_lines, known_seller_lines
 from sellerlens.sources.tables import Marketplace
@@ -57,71 +56,48 @@ def hot_sellers_approx(items: DataFrame, min_share: float = 0.01) -> DataFrame:
                     (F.col("line_count") / total).alias("share")))
 
 
-def _sample_fraction(n: int, sample_size: int) -> float:
-    return 1.0 if n <= sample_size else sample_size / n
+def approx_tile(df: DataFrame, value: Column, name: str, total: int, tiles: int = 5, accuracy: int = 10_000) -> DataFrame:
+    """Tile rows by ``value`` between cut points from one quantile sketch over all rows.
 
+    Sketches merge, so nothing is sorted or shuffled; a cut point lies within
+    ``total / accuracy`` rows of its exact place, at every size.
+    """
+    if not total:
+        return df.withColumn(name, F.lit(1))
+    ends = [sum(total // tiles + (i < total % tiles) for i in range(t)) for t in range(1, tiles)]
+    cuts = df.agg(F.percentile_approx(value, [(end - 0.5) / total for end in ends], accuracy)).first()[0]
+    return df.withColumn(name, sum((F.when(value > cut, 1).otherwise(0) for cut in cuts), F.lit(1)))
 
-def approx_tile(df: DataFrame, key: list[str], descending: list[bool], name: str, total: int,
-                tiles: int = 5, sample_size: int = 200_000, seed: int = 17) -> DataFrame:
-    """Tile each row from cut points estimated on a uniform sample of the sort keys.
 
-    The sample (at most about ``sample_size`` rows, a bounded set) is numbered
-    in one task; the key at each tile's first position becomes a cut point and
-    the few cut points are broadcast. Rows are then tiled by comparing their
-    key with the cut points: no shuffle of the full input. With the default
-    sample the position error stays far below 0.5% of the rows; inputs no
-    larger than the sample are tiled exactly.
-    """
-    fraction = _sample_fraction(total, sample_size)
-    order = [F.col(k).desc() if d else F.col(k).asc() for k, d in zip(key, descending)]
-    sample = df.select(*key) if fraction >= 1.0 else df.select(*key).sample(fraction=fraction, seed=seed)
-    numbered = sample.withColumn("_i", F.row_number().over(Window.orderBy(*order)) - 1)
-    s = numbered.select(F.count(F.lit(1))).scalar()  # sample size, as a scalar subquery
-    # First sample position of tiles 2..n under the exact tile of sample positions.
-    starts = (numbered
-              .withColumn("_t", tile_expr(F.col("_i"), s, tiles))
-              .withColumn("_prev", F.lag("_t").over(Window.orderBy("_i")))
-              .filter(F.col("_prev").isNotNull() & (F.col("_t") != F.col("_prev"))))
-    # At most tiles - 1 cut points reach the driver, whatever the input size.
-    cuts = starts.select("_t", *key).orderBy("_t").collect()
-
-    def at_or_after(cut) -> Column:
-        # Lexicographic comparison with the cut key, honouring each key's direction.
-        cond = F.lit(True)
-        for k, d in reversed(list(zip(key, descending))):
-            r, c = F.col(k), F.lit(cut[k])
-            ahead = (r < c) if d else (r > c)
-            cond = ahead | ((r == c) & cond)
-        return cond
-
-    tile = F.lit(1)
-    for cut in cuts:
-        tile = F.when(at_or_after(cut), F.lit(int(cut["_t"]))).otherwise(tile)
-    return df.withColumn(name, tile.cast("int"))
-
-
-def rfm_scores_approx(metrics: DataFrame, tiles: int = 5, sample_size: int = 200_000) -> DataFrame:
-    """RFM quintile scores from sampled cut points (bounded rank error), with the
-    same sort orders, seller_id tie-break and overrides as the exact scores.
-
-    The per-seller table is written once to the shared folder, so the count,
-    the three samples and the scoring pass read it instead of re-running the
-    item join and aggregation.
+def rfm_scores_approx(metrics: DataFrame, tiles: int = 5) -> DataFrame:
+    """RFM quintile scores from approximate cut points, with the sort orders, seller_id
+    tie-break and overrides of the exact scores.
+
+    A sort key is one number: the figure, then a few characters of the seller id,
+    which split even a figure that most sellers share. The per-seller table
+    is written once to the shared folder and read by each pass.
     """
     checkpoint_root(metrics.sparkSession)
     metrics = metrics.checkpoint(eager=True)
     n = metrics.count()
-    scored = approx_tile(metrics, ["recency_days", "seller_id"], [True, False], "_r", n, tiles, sample_size)
-    scored = approx_tile(scored, ["frequency", "seller_id"], [False, False], "_f", n, tiles, sample_size)
-    scored = approx_tile(scored, ["monetary", "seller_id"], [False, False], "_m", n, tiles, sample_size)
+
+    low, high = metrics.agg(F.min("seller_id"), F.max("seller_id")).first()
+    start = len(commonprefix([low or "", high or ""])) + 1
+    # four characters from where ids begin to differ; letters and digits keep their order
+    tie = F.lit(0)
+    for i in range(start, start + 4):
+        tie = tie * 77 + F.least(F.greatest(F.ascii(F.substring("seller_id", i, 1)) - 47, F.lit(0)), F.lit(76))
+
+    def key(figure: Column) -> Column:
+        return figure.cast("double") * 77.0 ** 4 + tie
+
+    # without a purchase there is no recency; such sellers come last
+    scored = approx_tile(metrics, key(F.coalesce(-F.col("recency_days"), F.lit(1_000_000))), "_r", n, tiles)
+    scored = approx_tile(scored, key(F.col("frequency")), "_f", n, tiles)
+    scored = approx_tile(scored, key(F.col("monetary") * 100), "_m", n, tiles)
     idle = F.col("frequency") == 0
     return scored.select(
         "seller_id", "recency_days", "frequency", "monetary",
         F.when(idle, 1).otherwise(F.col("_r")).cast("int").alias("recency_score"),
         F.when(idle, 1).otherwise(F.col("_f")).cast("int").alias("frequency_score"),
         F.when(F.col("monetary") == 0, 1).otherwise(F.col("_m")).cast("int").alias("monetary_score"))
-
-
-def default_sample_size(max_error: float = 0.005, z: float = 6.0) -> int:
-    """Sample size whose quantile position error stays below ``max_error`` at ``z`` sigmas."""
-    return int(math.ceil((z / (2 * max_error)) ** 2))

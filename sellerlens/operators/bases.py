@@ -1,10 +1,10 @@
 """The delivered base: items of delivered orders sold by known sellers.
 
-Items and delivered orders are de-duplicated with a shuffle on order_id and
-joined without another one. Callers that group by seller aggregate first and
-meet the sellers table afterwards (one row per seller on each side); callers
-that group by anything else keep only items of known sellers with a semi join,
-which adaptive execution broadcasts when the sellers table is small and
+Items meet their orders first, one shuffle of each on order_id, and repeated rows
+are dropped afterwards, where they lie together. Callers that group by seller
+aggregate first and meet the sellers table afterwards (one row per seller on each
+side); callers that group by anything else keep only items of known sellers with a
+semi join, which adaptive execution broadcasts when the sellers table is small and
 splits by skew otherwise.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellerlens.functions.exprs import timestamp
-from sellerlens.sources.tables import Marketplace, distinct_rows
+from sellerlens.sources.tables import Marketplace
 
 TS = "order_purchase_timestamp"
 
@@ -32,8 +32,9 @@ def delivered_lines(m: Marketplace, item_cols=("seller_id", "product_id", "price
         orders = orders & (F.col(TS) >= timestamp(since))
     if until is not None:
         orders = orders & (F.col(TS) < timestamp(until))
-    delivered = distinct_rows(m.orders.filter(orders), ("order_id",), list(order_cols))
-    return m.unique_items(*item_cols).join(delivered, "order_id")
+    items = m.items.select(*dict.fromkeys(["order_id", "order_item_id", *item_cols]))
+    delivered = m.orders.filter(orders).select(*dict.fromkeys(["order_id", *order_cols]))
+    return items.join(delivered, "order_id").distinct()
 
 
 def known_seller_lines(m: Marketplace, lines: DataFrame) -> DataFrame:

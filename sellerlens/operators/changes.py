@@ -90,7 +90,8 @@ def status_reconciliation(orders: DataFrame, changes: DataFrame) -> DataFrame:
     latest = latest_events(unique_events(changes))
     joined = snapshot.alias("s").join(latest.alias("l"), "order_id")
     differs = ~F.col("s.order_status").eqNullSafe(F.col("l.order_status"))
-    same_word = F.lower(F.trim(F.col("s.order_status"))) == F.lower(F.trim(F.col("l.order_status")))
+    word = lambda c: F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    same_word = word("s.order_status") == word("l.order_status")
     return joined.filter(differs).select(
         "order_id", F.col("s.order_status").alias("snapshot_status"),
         F.col("l.order_status").alias("change_status"),
@@ -125,11 +126,13 @@ def monthly_metrics_restated(m: Marketplace, changes: DataFrame, start: str = "2
     snap = F.col("order_status") == DELIVERED
     rest = F.col("_restated") == DELIVERED
     flipped = F.coalesce(snap, F.lit(False)) != F.coalesce(rest, F.lit(False))
+    changed = (orders.filter(flipped).groupBy(month_start(TS).alias("year_month"))  # orders without items too
+               .agg(F.count_distinct("order_id").alias("orders_changed")))
     return (lines.filter(snap | rest)
             .groupBy(month_start(TS).alias("year_month"))
             .agg(F.coalesce(F.sum(F.when(snap, F.col("price"))), F.lit(0)).cast("decimal(20,2)").alias("gmv_snapshot"),
-                 F.coalesce(F.sum(F.when(rest, F.col("price"))), F.lit(0)).cast("decimal(20,2)").alias("gmv_restated"),
-                 F.count_distinct(F.when(flipped, F.col("order_id"))).cast("long").alias("orders_changed"))
+                 F.coalesce(F.sum(F.when(rest, F.col("price"))), F.lit(0)).cast("decimal(20,2)").alias("gmv_restated"))
+            .join(changed, "year_month", "left")
             .select("year_month", "gmv_snapshot", "gmv_restated",
                     (F.col("gmv_restated") - F.col("gmv_snapshot")).cast("decimal(20,2)").alias("difference"),
-                    "orders_changed"))
+                    F.coalesce("orders_changed", F.lit(0)).cast("long").alias("orders_changed")))

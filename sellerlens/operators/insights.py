@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellerlens.functions.exprs import (count_dec, mean, percent, ratio, round2, timestamp,
+from sellerlens.functions.exprs import (count_dec, exact_ratio, mean, percent, round2, timestamp,
                                         whole_days, ordinal)
 from sellerlens.functions.rules import (VALUE_ORDER, LifetimeSegments, MarketRules, OpportunityRules,
                                         paired)
@@ -58,7 +58,7 @@ def regional_markets(m: Marketplace, orders_above: int = 5,
         F.col("customer_count").cast("long").alias("customer_count"),
         round2(percent(count_dec("seller_count"), count_dec(F.sum("seller_count").over(kept))))
         .alias("seller_market_share"),
-        round2(percent(revenue, F.sum(revenue).over(kept))).alias("revenue_market_share"),
+        round2(exact_ratio(revenue * 100, F.sum(revenue).over(kept))).alias("revenue_market_share"),
         round2(mean(count_dec("customer_count"), "seller_count")).alias("customers_per_seller"),
     )
     kind, strategy = paired(*rules.branches("seller_count", "total_revenue", "revenue_market_share",
@@ -115,7 +115,8 @@ def ltv_segment_summary(segments: DataFrame, seg: LifetimeSegments = LifetimeSeg
         round2(mean_revenue).alias("avg_lifetime_value"),
         round2(mean(count_dec("_orders"), "seller_count")).alias("avg_lifetime_orders"),
         round2(mean_days).alias("avg_active_days"),
-        round2(ratio(mean_revenue, mean_days)).alias("daily_value_density"),
+        # the quotient of the two means, from their sums
+        round2(exact_ratio(F.col("_revenue") * F.col("seller_count"), F.col("_days") * F.col("_revenue_n"))).alias("daily_value_density"),
         seg.retention_strategy("ltv_segment", "loyalty_segment", "health_status").alias("retention_strategy"),
     ).orderBy(ordinal("ltv_segment", VALUE_ORDER), F.col("seller_count").desc(),
               "loyalty_segment", "health_status")
@@ -139,7 +140,7 @@ def opportunity_signals(m: Marketplace, as_of: str = AS_OF, recent_days: int = 9
         F.sum(F.when(recent, F.col("price"))).cast("decimal(20,2)").alias("recent_revenue"))
     sellers = with_seller_state(m, per_seller)
     peers = sellers.groupBy("seller_state").agg(
-        mean(F.sum("current_revenue"), F.count("current_revenue")).alias("_peer_mean"))
+        F.sum("current_revenue").cast("decimal(24,2)").alias("_peer_sum"), F.count("current_revenue").alias("_peers"))
     with_peers = _join_on_state(sellers, peers)
     return with_peers.select(
         "seller_id", "seller_state",
@@ -148,9 +149,8 @@ def opportunity_signals(m: Marketplace, as_of: str = AS_OF, recent_days: int = 9
         F.col("current_customers").cast("long").alias("current_customers"),
         F.col("recent_orders").cast("long").alias("recent_orders"),
         "recent_revenue",
-        round2(ratio("current_revenue", "_peer_mean")).alias("regional_performance_ratio"),
-        round2(ratio(F.col("recent_revenue") * F.lit(annualize).cast("decimal(10,0)"),
-                     "current_revenue")).alias("growth_acceleration"),
+        round2(exact_ratio(F.col("current_revenue") * F.col("_peers"), "_peer_sum")).alias("regional_performance_ratio"),
+        round2(exact_ratio(F.col("recent_revenue") * annualize, "current_revenue")).alias("growth_acceleration"),
     )
 
 

@@ -110,19 +110,20 @@ def monthly_delivered_gmv(m: Marketplace) -> DataFrame:
         F.sum("price").cast("decimal(20,2)").alias("gmv"), F.max(TS).alias("_last_sale"))
 
 
-def gmv_forecast(m: Marketplace, horizon: int = 3, window: int = 12) -> DataFrame:
+def gmv_forecast(m: Marketplace, horizon: int = 3, window: int | None = None) -> DataFrame:
     """Linear-trend forecast of delivered GMV for the ``horizon`` months after the last complete month.
 
     The month of the latest purchase is treated as incomplete and left out;
-    the trend is fitted on the ``window`` complete months before it.
+    the trend is fitted on all complete months, or on the last ``window`` of them.
     """
-    monthly = monthly_delivered_gmv(m)
     spark = m.orders.sparkSession
+    checkpoint_root(spark)
+    monthly = monthly_delivered_gmv(m).checkpoint()  # a row per month, read several times
     last = monthly.agg(F.max("month").alias("_open")).first()["_open"]  # one value
     complete = monthly.filter(F.col("month") < F.lit(last))
     anchor = F.lit(last)
     series = (complete.withColumn("t", months_apart(anchor, "month").cast("double"))
-              .filter(F.col("t") >= -window)
+              .filter(F.lit(True) if window is None else F.col("t") >= -window)
               .select("t", F.col("gmv").cast("double").alias("gmv")))
     assembler = VectorAssembler(inputCols=["t"], outputCol="features")
     model = LinearRegression(featuresCol="features", labelCol="gmv").fit(assembler.transform(series))

@@ -18,12 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellerlens.functions.exprs import (col, mean, percent, round2, round_to, timestamp, whole_days,
+from sellerlens.functions.exprs import (col, exact_ratio, mean, percent, round2, round_to, timestamp, whole_days,
                                         ordinal)
 from sellerlens.functions.rules import TIER_ORDER, FrequencyBands, TierRules
 from sellerlens.functions.tiles import add_tiles
 from sellerlens.session import checkpoint_root
-from sellerlens.sources.tables import Marketplace
+from sellerlens.sources.tables import DELIVERED, Marketplace
 
 TS = "order_purchase_timestamp"
 AS_OF = "2018-10-01 00:00:00"
@@ -35,13 +35,13 @@ def seller_activity(m: Marketplace, before: str | None = None) -> DataFrame:
     With ``before`` (a timestamp text) only items whose order exists and was
     placed before that moment are counted: the point-in-time view of history.
     """
-    items = m.unique_items("seller_id", "product_id", "price")
-    delivered = m.delivered_orders("customer_id", TS)
+    items = m.items.select("order_id", "order_item_id", "seller_id", "product_id", "price")
+    delivered = m.orders.filter(F.col("order_status") == DELIVERED).select("order_id", "customer_id", TS)
     if before is not None:
         placed = m.orders.filter(F.col(TS) < timestamp(before)).select("order_id")  # semi join: repeats harmless
         items = items.join(placed, "order_id", "left_semi")
         delivered = delivered.filter(F.col(TS) < timestamp(before))
-    joined = items.join(delivered, "order_id", "left")
+    joined = items.join(delivered, "order_id", "left").distinct()  # partitioned by order_id already
     return joined.groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("orders"),
         F.sum("price").alias("revenue"),
@@ -169,7 +169,7 @@ def rfm_tier_summary(tiers: DataFrame) -> DataFrame:
         round2(mean("_revenue", "seller_count")).alias("avg_revenue"),
         round2(percent(col("seller_count").cast("decimal(20,0)"),
                        F.sum("seller_count").over(everyone).cast("decimal(20,0)"))).alias("seller_percentage"),
-        round2(percent("_revenue", F.sum("_revenue").over(everyone))).alias("revenue_percentage"),
+        round2(exact_ratio(col("_revenue") * 100, F.sum("_revenue").over(everyone))).alias("revenue_percentage"),
     ).orderBy(ordinal("seller_tier", TIER_ORDER))
 
 

@@ -22,7 +22,7 @@ from sellerlens.session import work_path
 from sellerlens.sources import upload
 from sellerlens.sources.sinks import (ProgressLog, csv_data_rows, data_tag, export_csv, list_dirs,
                                       path_exists, write_table)
-from sellerlens.sources.tables import load_marketplace, read_table
+from sellerlens.sources.tables import distinct_rows, load_marketplace, read_table
 
 log = logging.getLogger(__name__)
 
@@ -195,7 +195,10 @@ def referential_orphans(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def apply_order_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the change feed into the order snapshot and quarantine unknown-order events.
+    """Merge the change feed into the order table and quarantine unknown-order events.
+
+    Writes the whole order table with its current statuses, and returns the status
+    of every order with its origin.
 
     The merged table is recomputed from the snapshot and the whole feed, so a
     rerun (or the feed applied in any batches) gives the same table.
@@ -204,6 +207,9 @@ def apply_order_changes(spark: SparkSession, data_dir: str, target: str | None =
     orders = read_table(spark, data_dir, "order_headers")
     feed = read_table(spark, data_dir, "order_changes")
     write_table(changes.apply_order_changes(orders, feed), f"{root}/order_status")
+    status = spark.read.parquet(f"{root}/order_status").select("order_id", "order_status")
+    write_table(distinct_rows(orders, ("order_id",)).drop("order_status").join(status, "order_id").select(*orders.columns),
+                f"{root}/order_headers")
     write_table(changes.unknown_order_events(orders, feed), f"{root}/quarantine")
     return spark.read.parquet(f"{root}/order_status")
 
@@ -237,8 +243,7 @@ def load_upload_files(spark: SparkSession, data_dir: str, target: str | None = N
 
 def _loaded(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     root = work_path(spark, "upload_load", data_tag(data_dir))
-    if not path_exists(spark, f"{root}/{table}/_SUCCESS"):
-        load_upload_files(spark, data_dir)
+    load_upload_files(spark, data_dir)  # a full refresh: the upload lines may have changed
     return spark.read.parquet(f"{root}/{table}")
 
 

@@ -89,7 +89,7 @@ def distinct_rows(df: DataFrame, key: tuple[str, ...] | list[str], columns=None)
     a later join on the key shuffles again, where adaptive execution can split
     a hot key.
     """
-    cols = list(dict.fromkeys([*key, *(columns or df.columns)]))
+    cols = list(dict.fromkeys([*key, *(df.columns if columns is None else columns)]))
     return df.select(*cols).distinct()
 
 

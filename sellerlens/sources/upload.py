@@ -10,7 +10,7 @@ through one task or the driver. Per-file verdicts are plain aggregates.
 Field rules: an empty unquoted field is NULL, a quoted one the empty string;
 doubled quotes inside quotes stand for one quote. A data line is bad when its
 field count is wrong, a key is NULL, text is wider than declared, or a value
-does not parse. A file with a bad line, or with a key repeated inside it,
+does not parse or has an unclosed quote. A file with a bad line, or with a key repeated inside it,
 loads nothing; every line of the other files loads.
 """
 
@@ -26,7 +26,9 @@ from sellerlens.sources.tables import ITEMS_SCHEMA, ORDERS_SCHEMA, SELLERS_SCHEM
 # One field after its comma: a quoted run (doubled quotes allowed) that ends
 # the field, or any run without commas. The line gets a leading comma, so every
 # match is at least one character long and empty fields are never skipped.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# The possessive runs keep the match from nesting, so a field may be very long.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
+QUOTED_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"$'
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 INT_PATTERN = r"^[0-9]+$"
 PRICE_PATTERN = r"^-?[0-9]{1,8}(\.[0-9]{1,2})?$"
@@ -61,9 +63,13 @@ def target_of_file() -> Column:
     return F.regexp_extract(F.col("file_name"), r"^(sellers|orders|order_items)_", 1)
 
 
-def split_fields(line: Column) -> Column:
+def raw_fields(line: Column) -> Column:
+    """Array of field texts as they stand in the line."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+
+
+def split_fields(raw: Column) -> Column:
     """Array of field values: quotes removed, ``""`` unescaped, empty unquoted -> NULL."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"'), F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
     ).when(f == "", F.lit(None).cast("string")).otherwise(f))
@@ -102,22 +108,26 @@ def data_lines(upload_lines: DataFrame) -> DataFrame:
             .filter((F.col("target_table") != "") & (F.col("line_no") > 1))
             .withColumn("line", line)
             .filter(F.col("line") != "")
-            .withColumn("fields", split_fields(F.col("line"))))
+            .withColumn("raw", raw_fields(F.col("line")))
+            .withColumn("fields", split_fields(F.col("raw"))))
 
 
 def check_lines(lines: DataFrame, target: str) -> DataFrame:
     """Lines of one target table with ``reason`` / ``column_name`` (NULL when good),
-    the typed columns and the key text used to find keys repeated in a file."""
+    the typed columns and the key, from parsed values, used to find keys repeated in a file."""
     _, fields = TARGETS[target]
     values = [F.get(F.col("fields"), i) for i in range(len(fields))]
-    problems = [F.when(_problem(v, f).isNotNull(), F.struct(_problem(v, f).alias("reason"),
-                                                            F.lit(f.name).alias("column_name")))
-                for v, f in zip(values, fields)]
+    problems = []
+    for i, (value, field) in enumerate(zip(values, fields)):
+        raw = F.get(F.col("raw"), i)
+        unclosed = raw.startswith('"') & ~raw.rlike(QUOTED_PATTERN)
+        reason = F.when(unclosed, "bad_value").otherwise(_problem(value, field))
+        problems.append(F.when(reason.isNotNull(), F.struct(reason.alias("reason"), F.lit(field.name).alias("column_name"))))
     arity_ok = F.size("fields") == len(fields)
     first = F.coalesce(*problems)
     verdict = F.when(~arity_ok, F.struct(F.lit("field_count").alias("reason"),
                                          F.lit(None).cast("string").alias("column_name"))).otherwise(first)
-    key = F.concat_ws("|", *[v for v, f in zip(values, fields) if f.key])
+    key = F.concat_ws("|", *[_parsed(v, f).cast("string") for v, f in zip(values, fields) if f.key])
     typed = [_parsed(v, f).alias(f.name) for v, f in zip(values, fields)]
     return (lines.filter(F.col("target_table") == target)
             .select("file_name", "line_no", "target_table", verdict.alias("_bad"), key.alias("_key"), *typed)

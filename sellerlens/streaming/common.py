@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from sellerlens.sources.sinks import path_exists
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def file_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,8 +33,17 @@ def file_stream(spark: SparkSession, path: str, schema: StructType,
 
 
 def run_to_end(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop; a rerun resumes from the checkpoint."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    """Process everything available now, then stop; a rerun resumes from the checkpoint.
+
+    State is kept in RocksDB, on the executors' disks, as it may outgrow their memory.
+    """
+    spark, provider = SparkSession.active(), "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    spark.conf.set(provider, ROCKSDB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(provider, before) if before else spark.conf.unset(provider)
     query.awaitTermination()
 
 

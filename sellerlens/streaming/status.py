@@ -1,11 +1,8 @@
 """Streaming jobs over the order status change feed.
 
-Redelivered events are exact copies, arrival time included. They are dropped
-by a streaming de-duplication on (change_id, arrival time) under a watermark
-on arrival time: the feed arrives in arrival order, so the watermark only
-bounds how long a change_id is remembered, never drops a new event. Events
-that take effect long before they arrive (changed_at months back) are still
-counted in full; the aggregations are not bounded by the watermark.
+Redelivered events are exact copies; a streaming de-duplication on change_id
+drops them. Events may arrive in any order and months late, so no watermark
+bounds the state: every change_id seen is remembered, on the executors' disks.
 """
 
 from __future__ import annotations
@@ -22,11 +19,8 @@ CURRENT_SCHEMA = "order_id string, order_status string, status_changed_at timest
 DAILY_SCHEMA = "change_day date, order_status string, changes long"
 
 
-def unique_event_stream(events: DataFrame, arrival_slack: str = "1 hour") -> DataFrame:
-    arrival = F.col("received_at").cast("timestamp")  # watermarks need a zoned timestamp
-    return (events.withColumn("_arrival", arrival)
-            .withWatermark("_arrival", arrival_slack)
-            .dropDuplicates(["change_id", "_arrival"]))
+def unique_event_stream(events: DataFrame) -> DataFrame:
+    return events.dropDuplicates(["change_id"])
 
 
 def current_order_status_stream(spark: SparkSession, data_dir: str, source: str | None = None,

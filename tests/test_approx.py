@@ -66,7 +66,7 @@ def test_sampled_cut_points_keep_positions_close(spark):
     # Invented metrics: many ties in frequency, so cut points fall inside tie groups.
     rows = [(f"s{i:06d}", i % 97, i % 13, i % 1000) for i in range(20000)]
     metrics = spark.createDataFrame(rows, "seller_id string, recency_days long, frequency long, monetary long")
-    got = {r["seller_id"]: r for r in approx.rfm_scores_approx(metrics, sample_size=8000).collect()}
+    got = {r["seller_id"]: r for r in approx.rfm_scores_approx(metrics).collect()}
     n = len(got)
     n = len(got)
     orders = {"recency_score": [F.col("recency_days").desc(), F.col("seller_id")],
