@@ -129,6 +129,7 @@ class Lattices:
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(-1, n).T.astype(np.uint64)
         mass = np.zeros((n + 1, len(words)))  # of all paths from each place to the end, up to a factor
         mass[n] = 1
+        rank = np.zeros((n, len(words)), np.int64)  # how many edges a node has so far
         found = []
         for i in range(n - 1, -1, -1):
             on, h = np.arange(len(words)), np.zeros(len(words), np.uint64)
@@ -143,29 +144,33 @@ class Lattices:
                     c = codes[i, odd].astype(np.int64)
                     weight = self.weight[-1] ** (1 + (c > 0x7F) + (c > 0x7FF) + (c > 0xFFFF)) * mass[i + 1, odd]
                     mass[i, odd] += weight
-                    found.append((odd * n + i, 1, np.where(c < 128, self.single[np.minimum(c, 127)], -c), weight))
+                    found.append((odd * n + i, 1, np.where(c < 128, self.single[np.minimum(c, 127)], -c), weight, rank[i, odd]))
+                    rank[i, odd] += 1
                 whole = np.flatnonzero(known & (piece >= 0))
                 if len(whole):
                     ends, piece = on[whole], piece[whole]
                     weight = self.weight[piece] * mass[i + size, ends]
                     mass[i, ends] += weight
-                    found.append((ends * n + i, size, piece, weight))
+                    found.append((ends * n + i, size, piece, weight, rank[i, ends]))
+                    rank[i, ends] += 1
                 on, h = on[known], h[known]
                 if not len(on):
                     break
             share = mass[i].copy()
             for k in range(len(found) - 1, -1, -1):
-                node, size, piece, weight = found[k]
+                node, size, piece, weight, place = found[k]
                 if len(node) and node[0] % n != i:
                     break
-                found[k] = node, np.full(len(node), size), piece, weight / share[node // n]
+                found[k] = node, np.full(len(node), size), piece, weight / share[node // n], place
             if i % 8 == 0:  # only ratios count, so long words needn't underflow
                 mass[i:i + self.longest] /= share
-        node, size, piece, share = (np.concatenate(x) for x in zip(*found))
-        order = np.argsort(node * 32 + size)
+        counts = rank.T.ravel()
+        begin = np.cumsum(counts) - counts
+        node, size, piece, share, place = (np.concatenate(x) for x in zip(*found))
+        order = np.empty(len(node), np.int64)
+        order[begin[node] + place] = np.arange(len(node))
         node, size, piece, share = node[order], size[order], piece[order], share[order]
-        counts = np.bincount(node, minlength=n * len(words))
-        begin, running = np.cumsum(counts) - counts, share.copy()
+        running = share.copy()
         for place in range(1, int(counts.max())):
             at = begin[counts > place] + place
             running[at] += running[at - 1]
@@ -322,7 +327,7 @@ def _ids(pieces: np.ndarray, single: list[int]) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _lattices(vocabulary: Vocabulary, alpha: float) -> Lattices:
-    """Kept from task to task; what is in it doesn't change any sample."""
+    """Kept from task to task for its tables; each task begins without words."""
     return Lattices(vocabulary, alpha)
 
 
@@ -347,6 +352,7 @@ def _encode(sent, k: int, alpha: float, batches: Iterator[pa.RecordBatch]) -> It
                 *(pa.array([r[i] for rows in found for r in rows], pa.float64()) for i in (1, 2, 3)),
             ], names=["key", "sample", "ids", "log_probability", "noisy_score", "log_inclusion"])
             start = end
+    lattices.clear()
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, samples: int = 2, alpha: float = ALPHA,
