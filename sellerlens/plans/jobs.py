@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlens.functions.exprs import month_start
-from sellerlens.operators import changes, quality, rfm
+from sellerlens.operators import changes, quality, rfm, sellers
 from sellerlens.plans import reports
 from sellerlens.session import work_path
 from sellerlens.sources import upload
@@ -185,6 +185,16 @@ def dedup_order_items(spark: SparkSession, data_dir: str, target: str | None = N
     return _dedup(spark, data_dir, "order_items", target)
 
 
+def clean_seller_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the sellers with standard places, and a quarantine of the values that had none."""
+    root = _target(spark, "clean_sellers", data_dir, target)
+    stored = read_table(spark, data_dir, "sellers")
+    write_table(sellers.clean_sellers(stored), f"{root}/sellers")
+    cleaned = spark.read.parquet(f"{root}/sellers")
+    write_table(sellers.uncleaned_values(stored, cleaned), f"{root}/quarantine")
+    return cleaned
+
+
 def referential_orphans(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write and return the orphan report."""
     path = f"{_target(spark, 'orphans', data_dir, target)}/referential_orphans"
@@ -283,21 +293,20 @@ class KeyedMerge:
         versions = self._versions()
         return self.spark.read.parquet(f"{self.root}/v={versions[-1]}") if versions else None
 
-    def applied(self) -> set[str]:
-        path = f"{self.root}/_applied"
-        if not path_exists(self.spark, path):
-            return set()
-        return {r["file_name"] for r in self.spark.read.parquet(path).select("file_name").collect()}
+    def _pending(self, rows: DataFrame) -> DataFrame:
+        """Rows of files not applied yet, written once so that the uploads are parsed once."""
+        if self._versions() and path_exists(self.spark, f"{self.root}/_applied"):
+            applied = self.spark.read.schema("file_name string").parquet(f"{self.root}/_applied")
+            rows = rows.join(applied, "file_name", "left_anti")
+        write_table(rows, f"{self.root}/_pending")
+        return self.spark.read.parquet(f"{self.root}/_pending")
 
     def merge(self, initial: DataFrame, rows: DataFrame) -> DataFrame:
         """Apply the not-yet-applied files in ``rows`` (with file_name, line_no)."""
-        base = self.current()
-        base = initial if base is None else base
-        applied = self.applied()
-        pending = rows.filter(~F.col("file_name").isin(list(applied))) if applied else rows
-        files = sorted(r["file_name"] for r in pending.select("file_name").distinct().collect())
-        if not files and self._versions():
+        base, pending = self.current(), self._pending(rows)
+        if base is not None and pending.isEmpty():
             return base
+        base = initial if base is None else base
         cols = base.columns
         ranked = (base.select(*cols, F.lit("").alias("file_name"), F.lit(0).alias("line_no"))
                   .unionByName(pending.select(*cols, "file_name", "line_no")))
@@ -307,9 +316,8 @@ class KeyedMerge:
         merged = latest.select(*self.key, "_row.*").select(*cols)
         version = (self._versions() or [0])[-1] + 1
         write_table(merged, f"{self.root}/v={version}")
-        if files:
-            (self.spark.createDataFrame([(f, version) for f in files], "file_name string, version int")
-             .write.mode("append").parquet(f"{self.root}/_applied"))
+        (pending.select("file_name").distinct().withColumn("version", F.lit(version))
+         .write.mode("append").parquet(f"{self.root}/_applied"))
         return self.current()
 
 

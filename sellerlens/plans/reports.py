@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerlens.operators import approx, changes, growth, insights, quality, rfm
+from sellerlens.operators import approx, changes, growth, insights, quality, rfm, sellers
 from sellerlens.sources.tables import load_marketplace, read_table
 
 AS_OF = "2018-10-01 00:00:00"
@@ -147,7 +147,7 @@ def opportunity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
     m = _m(spark, data_dir)
-    sellers = m.unique_sellers("seller_state")
+    every_seller = m.unique_sellers("seller_state")
     band = rfm.seller_performance(m).select("seller_id", "frequency_category")
     tiers = rfm.rfm_tiers(rfm.rfm_scores(rfm.rfm_metrics(m, AS_OF))).select(
         "seller_id", "seller_tier", "operation_suggestion")
@@ -155,13 +155,31 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         "seller_id", "ltv_segment", "loyalty_segment", "health_status")
     opp = insights.opportunity_ranking(insights.opportunity_signals(m, AS_OF), limit=None).select(
         "seller_id", "opportunity_score", "priority_level")
-    card = (sellers.join(band, "seller_id", "left").join(tiers, "seller_id", "left")
+    card = (every_seller.join(band, "seller_id", "left").join(tiers, "seller_id", "left")
             .join(seg, "seller_id", "left").join(opp, "seller_id", "left"))
     return card.select("seller_id", "seller_state", "frequency_category", "seller_tier",
                        "operation_suggestion", "ltv_segment", "loyalty_segment", "health_status",
                        F.col("opportunity_score").cast("int"), "priority_level")
 
 
+# Sellers: sales by place, deliveries, returning customers, first orders
+
+def monthly_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sellers.monthly_sales_rollup(_m(spark, data_dir))
+
+
+def seller_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sellers.delivery_performance(_m(spark, data_dir))
+
+
+def seller_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sellers.repeat_customers(_m(spark, data_dir))
+
+
+def seller_onboarding_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sellers.onboarding_funnel(_m(spark, data_dir))
+
+
 # Data quality
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
