@@ -33,11 +33,11 @@ ALPHA = 0.5
 #: whose edges no piece crosses; spaces belong to what follows them.
 CUTS = (r" *[^\W_²]+|\n| *(?:[^\w \n]|[_²])+| +", r" *[^ ]+| +")
 #: A task starts its store of lattices anew beyond this many edges.
-MAX_EDGES = 8_000_000
+MAX_EDGES = 5_000_000
 #: Regions of the search whose log probability is lower by this than the likeliest's are out of reach.
 REACH = 100.0
 #: Characters of text that are worked on together.
-TOGETHER = 3_000_000
+TOGETHER = 1_500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -73,6 +73,16 @@ def _step(h: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return h ^ h >> np.uint64(29)
 
 
+def _extended(array: np.ndarray, size: int, more: np.ndarray) -> np.ndarray:
+    """``array`` with ``more`` after its first ``size`` entries; moved to one of twice the size only when full."""
+    end = size + len(more)
+    if end > len(array):
+        array, old = np.empty(max(end, 2 * len(array)), array.dtype), array
+        array[:size] = old[:size]
+    array[size:end] = more
+    return array
+
+
 class Lattices:
     """The lattices of the words seen so far, as arrays of edges.
 
@@ -99,15 +109,16 @@ class Lattices:
 
     def clear(self) -> None:
         self.start: dict[str, int] = {}
-        self.count = 0
+        self.count = self.edges = 0
         self.first = np.zeros(1, np.int64)
         self.running, self.cond = np.zeros(0, np.float32), np.zeros(0, np.float32)
         self.piece, self.next = np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def nodes(self, words: list[str]) -> np.ndarray:
         """The first node of each word; lattices that are missing are built."""
-        if len(self.piece) > MAX_EDGES:
+        if self.edges > MAX_EDGES:
             self.clear()
+        known = self.count
         found = np.fromiter(map(self.start.get, words, repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(found < 0).tolist()
         by_length: dict[int, list[str]] = {}
@@ -116,9 +127,10 @@ class Lattices:
         parts = [self._build(n, some) for n, some in by_length.items()]
         if parts:
             counts, *edges = (np.concatenate(x) for x in zip(*parts))
-            self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(counts)])
+            self.first = _extended(self.first, known + 1, self.edges + np.cumsum(counts))
             for name, x in zip(("running", "piece", "next", "cond"), edges):
-                setattr(self, name, np.concatenate([getattr(self, name), x]))
+                setattr(self, name, _extended(getattr(self, name), self.edges, x))
+            self.edges += len(edges[0])
             found[missing] = [self.start[words[i]] for i in missing]
         return found
 
