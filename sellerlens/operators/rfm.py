@@ -6,11 +6,11 @@ mean price and products therefore count every item of the seller (cancelled
 ones and items whose order is missing too); customers and purchase times come
 from delivered orders only.
 
-Plan shape: items and delivered orders are both hash-partitioned by order_id
-during de-duplication, so their join needs no further exchange. Items are then
-aggregated per seller before meeting the sellers table: partial aggregation
-absorbs a seller that holds a large share of all lines, and the join back to
-sellers is one row per seller on each side.
+Plan shape: items meet the delivered orders first, with one shuffle of each on
+order_id, and repeated rows are dropped afterwards. Items are then aggregated per
+seller before meeting the sellers table: partial aggregation absorbs a seller that
+holds a large share of all lines, and the join back to sellers is one row per
+seller on each side.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def seller_activity(m: Marketplace, before: str | None = None) -> DataFrame:
         placed = m.orders.filter(F.col(TS) < timestamp(before)).select("order_id")  # semi join: repeats harmless
         items = items.join(placed, "order_id", "left_semi")
         delivered = delivered.filter(F.col(TS) < timestamp(before))
-    joined = items.join(delivered, "order_id", "left").distinct()  # partitioned by order_id already
+    joined = items.join(delivered, "order_id", "left").distinct()
     return joined.groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("orders"),
         F.sum("price").alias("revenue"),
