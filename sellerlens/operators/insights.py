@@ -8,6 +8,9 @@ all of them in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,7 +126,7 @@ def ltv_segment_summary(segments: DataFrame, seg: LifetimeSegments = LifetimeSeg
 
 
 def opportunity_signals(m: Marketplace, as_of: str = AS_OF, recent_days: int = 90,
-                        annualize: int = 4) -> DataFrame:
+                        annualize: int = 4, before: str | None = None) -> DataFrame:
     """Lifetime and trailing delivered activity, revenue against state peers and
     growth acceleration per known seller.
 
@@ -132,7 +135,7 @@ def opportunity_signals(m: Marketplace, as_of: str = AS_OF, recent_days: int = 9
     """
     cut = F.date_sub(timestamp(as_of).cast("date"), recent_days).cast("timestamp_ntz")
     recent = F.col(TS) >= cut
-    per_seller = delivered_lines(m).groupBy("seller_id").agg(
+    per_seller = delivered_lines(m, until=before).groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("current_orders"),
         F.sum("price").cast("decimal(20,2)").alias("current_revenue"),
         F.count_distinct("customer_id").alias("current_customers"),
@@ -173,3 +176,25 @@ def opportunity_ranking(signals: DataFrame, limit: int | None = 25,
     ).withColumn("priority_level", rules.priority("opportunity_score")).orderBy(
         F.col("opportunity_score").desc(), F.col("current_revenue").desc(), F.col("seller_id").asc())
     return ranked.limit(limit) if limit is not None else ranked
+
+
+def opportunity_backtest(m: Marketplace, dates: tuple[str, ...] = ("2017-10-01", "2018-01-01", "2018-04-01", "2018-07-01"),
+                         days: int = 90) -> DataFrame:
+    """Per past date and priority level: what the sellers sold in the ``days`` before and after.
+
+    Sellers are scored on what was sold before midnight of the date; later sales never change a score.
+    """
+    def at(date: str) -> DataFrame:
+        start = dt.date.fromisoformat(date)
+        midnight, end = f"{start} 00:00:00", f"{start + dt.timedelta(days)} 00:00:00"
+        scored = opportunity_ranking(opportunity_signals(m, midnight, days, before=midnight), limit=None)
+        later = (delivered_lines(m, since=midnight, until=end).groupBy("seller_id")
+                 .agg(F.sum("price").alias("next"), F.lit(True).alias("sold")))
+        recent, following = (F.coalesce(F.col(c), F.lit(0)).cast("decimal(20,2)") for c in ("recent_revenue", "next"))
+        return (scored.join(later, "seller_id", "left").groupBy("priority_level").agg(
+            F.count("*").alias("seller_count"), F.sum(recent).cast("decimal(20,2)").alias("recent_revenue"),
+            F.sum(following).cast("decimal(20,2)").alias("next_revenue"), F.count("sold").alias("still_selling"),
+            F.count_if(following > recent).alias("grown")).select(F.lit(start).alias("as_of"), "*"))
+
+    change = (F.col("next_revenue") - F.col("recent_revenue")) * 100
+    return reduce(DataFrame.union, map(at, dates)).withColumn("growth_rate", round2(exact_ratio(change, "recent_revenue")))

@@ -87,13 +87,15 @@ ORDER BY CASE ltv_segment WHEN 'high' THEN 0 WHEN 'upper_mid' THEN 1 WHEN 'mid'
          seller_count DESC, loyalty_segment, health_status
 """
 
-_SIGNALS = f"""
+def _signals(recent_from: str, before: str = "9999-01-01") -> str:
+    return f"""
 WITH {BASE},
 p AS (SELECT db.seller_id, ss.seller_state, count(DISTINCT order_id) AS orders, sum(c) AS rev,
              count(DISTINCT customer_id) AS customers,
-             count(DISTINCT CASE WHEN ts >= TIMESTAMP '2018-07-03 00:00:00' THEN order_id END) AS recent_orders,
-             sum(CASE WHEN ts >= TIMESTAMP '2018-07-03 00:00:00' THEN c END) AS recent_rev
-      FROM db JOIN (SELECT DISTINCT seller_id, seller_state FROM s) ss USING (seller_id) GROUP BY 1, 2),
+             count(DISTINCT CASE WHEN ts >= TIMESTAMP '{recent_from} 00:00:00' THEN order_id END) AS recent_orders,
+             sum(CASE WHEN ts >= TIMESTAMP '{recent_from} 00:00:00' THEN c END) AS recent_rev
+      FROM db JOIN (SELECT DISTINCT seller_id, seller_state FROM s) ss USING (seller_id)
+      WHERE ts < TIMESTAMP '{before} 00:00:00' GROUP BY 1, 2),
 peer AS (SELECT seller_state, sum(rev) AS peer_rev, count(rev) AS peer_n FROM p GROUP BY 1),
 sig AS (SELECT p.seller_id, p.seller_state, CAST(orders AS BIGINT) AS current_orders,
                {as_decimal('rev', 2)} AS current_revenue, CAST(customers AS BIGINT) AS current_customers,
@@ -103,14 +105,20 @@ sig AS (SELECT p.seller_id, p.seller_state, CAST(orders AS BIGINT) AS current_or
         FROM p JOIN peer ON p.seller_state IS NOT DISTINCT FROM peer.seller_state)
 """
 
+
+_SIGNALS = _signals("2018-07-03")
+
 OPPORTUNITY_SIGNALS = _SIGNALS + "SELECT * FROM sig"
 
-OPPORTUNITY_RANKING = _SIGNALS + """,
+_SCORED = """,
 sc AS (SELECT *, CAST((CASE WHEN current_revenue > 1000 THEN 3 ELSE 1 END)
                  + (CASE WHEN recent_orders > 0.3 * current_orders THEN 2 ELSE 0 END)
                  + (CASE WHEN regional_performance_ratio > 1.5 THEN 2 ELSE 0 END)
                  + (CASE WHEN growth_acceleration > 1.2 THEN 3 ELSE 0 END) AS INTEGER) AS opportunity_score
        FROM sig WHERE current_orders > 0)
+"""
+
+OPPORTUNITY_RANKING = _SIGNALS + _SCORED + """
 SELECT seller_id, seller_state, current_orders, current_revenue, current_customers, recent_orders, recent_revenue,
        regional_performance_ratio, growth_acceleration, opportunity_score,
        CASE WHEN growth_acceleration > 1.5 AND current_revenue > 500 THEN 'high_growth'
@@ -129,3 +137,22 @@ SELECT seller_id, seller_state, current_orders, current_revenue, current_custome
             WHEN opportunity_score >= 4 THEN 'P2' ELSE 'P3' END AS priority_level
 FROM sc ORDER BY opportunity_score DESC, current_revenue DESC, seller_id ASC LIMIT 25
 """
+
+
+def _backtest(date: str, recent_from: str, end: str) -> str:
+    return _signals(recent_from, date) + _SCORED + f""",
+later AS (SELECT seller_id, sum(c) AS next FROM db WHERE ts >= TIMESTAMP '{date} 00:00:00' AND ts < TIMESTAMP '{end} 00:00:00' GROUP BY 1),
+both_sums AS (SELECT CASE WHEN opportunity_score >= 8 THEN 'P0' WHEN opportunity_score >= 6 THEN 'P1'
+                     WHEN opportunity_score >= 4 THEN 'P2' ELSE 'P3' END AS priority_level, later.seller_id AS sold,
+                     CAST(coalesce(recent_revenue, 0) * 100 AS HUGEINT) AS recent, coalesce(next, 0) AS next
+              FROM sc LEFT JOIN later USING (seller_id))
+SELECT DATE '{date}' AS as_of, priority_level, count(*) AS seller_count, {as_decimal('sum(recent)', 2)} AS recent_revenue,
+       {as_decimal('sum(next)', 2)} AS next_revenue, count(sold) AS still_selling, count(*) FILTER (next > recent) AS grown,
+       {round_div('(sum(next) - sum(recent)) * 100', 'sum(recent)')} AS growth_rate
+FROM both_sums GROUP BY priority_level
+"""
+
+
+OPPORTUNITY_BACKTEST = " UNION ALL ".join(f"(SELECT * FROM ({_backtest(*dates)}))" for dates in (
+    ("2017-10-01", "2017-07-03", "2017-12-30"), ("2018-01-01", "2017-10-03", "2018-04-01"),
+    ("2018-04-01", "2018-01-01", "2018-06-30"), ("2018-07-01", "2018-04-02", "2018-09-29")))

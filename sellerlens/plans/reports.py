@@ -144,6 +144,10 @@ def opportunity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.opportunity_ranking(opportunity_signals(spark, data_dir))
 
 
+def opportunity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.opportunity_backtest(_m(spark, data_dir))
+
+
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
     m = _m(spark, data_dir)

@@ -13,6 +13,7 @@ CASES = [
     ("ltv_segment_summary", insights_sql.LTV_SEGMENT_SUMMARY, True),
     ("opportunity_signals", insights_sql.OPPORTUNITY_SIGNALS, False),
     ("opportunity_ranking", insights_sql.OPPORTUNITY_RANKING, True),
+    ("opportunity_backtest", insights_sql.OPPORTUNITY_BACKTEST, False),
 ]
 
 
