@@ -4,7 +4,7 @@ Counts of words and word pairs are discounted by Good-Turing, and what the pairs
 after a word leave goes to the words not seen there, in proportion to their own
 probability, with a weight that makes each distribution sum to one:
 
-    P(w | h) = r*(h, w) / (c(h) + 1)    if the model holds the pair (h, w)
+    P(w | h) = r*(h, w) / (c(h) + 1)    if the pair (h, w) was seen
              = weight(h) * P(w)         if not
     P(w)     = scale * r*(w) / N        if w was seen
              = n1 / N                   for all unseen words together
@@ -12,11 +12,18 @@ probability, with a weight that makes each distribution sum to one:
 r* is the discounted count. The end of a text is a token, and also what comes
 before the next text's first word.
 
-The model holds every word, and every pair that makes up at least SHARE of all
-tokens. A pair is never more frequent than its words, so only pairs of such words
-need counting, and there are at most 1 / SHARE of either: few enough to be sent to
-every executor, at any size of the corpus. All other words are looked up in the
-stored table, partitioned by word, with a join.
+The vocabulary holds the words that make up at least SHARE of all tokens. Every
+pair of two such words counts, however rare the pair is; words outside the
+vocabulary are scored by their own count alone, with weight one after them.
+
+Counts of all words and pairs are stored tables that grow with the corpus. At most
+1 / SHARE words, and as many pairs, can make up SHARE of the tokens each: these few
+go to every executor, at any size of the corpus. The rest is looked up with one
+join. For that, the log probability of a text is written as a sum over its words,
+as if no pair were seen, and over its seen pairs:
+
+    log P(text) = sum of log P(w) + log weight(h) + gain(h, w)
+    gain(h, w)  = log P(w | h) - log weight(h) - log P(w), or 0 for unseen pairs
 """
 
 from __future__ import annotations
@@ -33,12 +40,12 @@ from pyspark.sql import functions as F
 
 from sellerlens.llm.common import stored
 
-#: Least share of the tokens for a frequent word, and for a pair in the model.
+#: Least share of the tokens for a word of the vocabulary, and for a pair that every executor holds.
 SHARE = 2e-7
 #: Counts up to this are discounted.
 MAX_DISCOUNTED = 5
 #: The token that ends a text. No word has this hash on purpose; it is the hash of a space.
-END = np.int64(np.uint64(xxhash.xxh64_intdigest(b" ")).view(np.int64))
+END = np.int64(xxhash.xxh64_intdigest(b" ") >> 1)
 #: Tokens that a task gathers before it adds them up.
 CHUNK = 4_000_000
 #: Smoothing of the plain word model that scores are compared with.
@@ -48,10 +55,10 @@ _FOLD = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
 def token_hashes(text: str | None) -> np.ndarray:
-    """64-bit hashes of a text's lower-case words and of END."""
+    """Hashes (63 bits) of a text's lower-case words, and END."""
     words = (text or "").encode("utf-8", "surrogatepass").translate(_FOLD).split()
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
-    return np.append(hashes, END)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    return np.append((hashes >> np.uint64(1)).view(np.int64), END)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -82,11 +89,17 @@ def places(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == keys, at, -1)
 
 
-def _count_pairs(frequent):
+def pair_numbers(at: np.ndarray, n_words: int) -> np.ndarray:
+    """For the places of a row of tokens, the number of each pair of neighbours; -1 if either has no place."""
+    before, at = at[:-1], at[1:]
+    return np.where((before >= 0) & (at >= 0), before * n_words + at, -1)
+
+
+def _count_pairs(vocabulary):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in _chunks(batches):
-            at = places(frequent.value, np.concatenate([[END], *texts]))
-            pairs, n = np.unique((at[:-1] << 32 | at[1:])[(at[:-1] >= 0) & (at[1:] >= 0)], return_counts=True)
+            pairs = pair_numbers(places(vocabulary.value, np.concatenate([[END], *texts])), len(vocabulary.value))
+            pairs, n = np.unique(pairs[pairs >= 0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
     return count
 
@@ -112,31 +125,41 @@ def discounted(counts: np.ndarray, ratios: list[float]) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Frequent:
-    """The part of the model that every executor holds, at most 1 / SHARE words and pairs.
-
-    Words are sorted hashes; a pair is (place of h) << 32 | (place of w).
-    """
+class Vocabulary:
+    """Words as sorted hashes, with their counts and logs of P(w), of the plain model and of the backoff weight."""
 
     words: np.ndarray
+    c: np.ndarray
     word_log: np.ndarray
     plain_log: np.ndarray
     weight_log: np.ndarray
-    pairs: np.ndarray
-    pair_log: np.ndarray
+    pair_ratios: list[float]
+
+    def gains(self, pairs: np.ndarray, c: np.ndarray) -> np.ndarray:
+        """What each pair, seen c times, adds to the log probability of a text."""
+        before, word = np.divmod(pairs, max(len(self.words), 1))
+        return (np.log10(discounted(c, self.pair_ratios) / (self.c[before] + 1))
+                - self.weight_log[before] - self.word_log[word])
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``words`` is the stored table (word, c) of all training tokens."""
+    """The stored tables ``words`` (word, c) and ``pairs`` (pair, c), and what every executor holds.
+
+    A pair's number is (place of h) * (words in the vocabulary) + (place of w).
+    ``common`` has the numbers and gains of the pairs seen ``common_from`` times or more.
+    """
 
     words: DataFrame
+    pairs: DataFrame
     n_tokens: int
     n_types: int
     ratios: list[float]
     scale: float
     unseen: float
-    frequent: Frequent
+    vocabulary: Vocabulary
+    common: tuple[np.ndarray, np.ndarray]
+    common_from: float
 
     def plain_log(self, c):
         return F.log10((c + PLAIN) / (self.n_tokens + PLAIN * (self.n_types + 1)))
@@ -156,12 +179,27 @@ def _counts_of_counts(table: DataFrame) -> dict[int, int]:
     return {r["c"]: r["count"] for r in table.filter(F.col("c") <= MAX_DISCOUNTED + 1).groupBy("c").count().collect()}
 
 
+def _held_by_pairs(sent):
+    """Per first word of the pairs: the sums of r* and of P(w) over the words seen after it."""
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        p_word, ratios = sent.value
+        sums = np.zeros((2, len(p_word)))
+        for batch in batches:
+            pairs, c = (x.to_numpy() for x in batch.columns)
+            before, word = np.divmod(pairs, len(p_word))
+            np.add.at(sums[0], before, discounted(c, ratios))
+            np.add.at(sums[1], before, p_word[word])
+        found = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(x[found]) for x in sums)], names=["before", "r", "p"])
+    return held
+
+
 def fit(texts: DataFrame, share: float = SHARE) -> KatzModel:
     """Count the words and pairs of all texts of the one column, and discount them.
 
     Null texts are empty: they have their end only. Without any text, every word is unseen.
     """
-    spark = texts.sparkSession
+    send = texts.sparkSession.sparkContext.broadcast
     words = stored(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("c")), "words")
     n_tokens, n_types = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     once = _counts_of_counts(words)
@@ -170,47 +208,56 @@ def fit(texts: DataFrame, share: float = SHARE) -> KatzModel:
     left = n_tokens - sum(r * once.get(r, 0) * (1 - ratios[r]) for r in range(1, MAX_DISCOUNTED + 1))
     scale = (1 - unseen) * n_tokens / left if n_tokens else 1.0
     known, c = _arrays(words.filter(F.col("c") >= share * n_tokens).orderBy("word"))
-    found = stored(texts.mapInArrow(_count_pairs(spark.sparkContext.broadcast(known)), "pair long, n long")
+    pairs = stored(texts.mapInArrow(_count_pairs(send(known)), "pair long, n long")
                    .groupBy("pair").agg(F.sum("n").alias("c")), "pairs")
-    pair_ratios = discounts(_counts_of_counts(found))
-    pairs, pair_c = _arrays(found.filter(F.col("c") >= share * n_tokens).orderBy("pair"))
-    before, after = pairs >> 32, pairs & 0xFFFFFFFF
-    p_pair = discounted(pair_c, pair_ratios) / (c[before] + 1)
+    pair_ratios = discounts(_counts_of_counts(pairs))
     p_word = discounted(c, ratios) * scale / max(n_tokens, 1)
-    held = np.bincount(before, p_pair, len(c)), np.bincount(before, p_word[after], len(c))
-    return KatzModel(words, n_tokens, n_types, ratios, scale, unseen, Frequent(
-        known, np.log10(p_word), np.log10((c + PLAIN) / (n_tokens + PLAIN * (n_types + 1))),
-        np.log10((1 - held[0]) / (1 - held[1])), pairs, np.log10(p_pair)))
+    before, r, p = _arrays(pairs.mapInArrow(_held_by_pairs(send((p_word, pair_ratios))), "before long, r double, p double")
+                           .groupBy("before").agg(F.sum("r"), F.sum("p")))
+    weight_log = np.zeros(len(known))
+    weight_log[before] = np.log10((1 - r / (c[before] + 1)) / (1 - p))
+    vocabulary = Vocabulary(known, c, np.log10(p_word), np.log10((c + PLAIN) / (n_tokens + PLAIN * (n_types + 1))),
+                            weight_log, pair_ratios)
+    common, common_c = _arrays(pairs.filter(F.col("c") >= share * n_tokens).orderBy("pair"))
+    return KatzModel(words, pairs, n_tokens, n_types, ratios, scale, unseen, vocabulary,
+                     (common, vocabulary.gains(common, common_c)), share * n_tokens)
+
+
+def _rarer_pairs(sent):
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs, c = (x.to_numpy() for x in batch.columns)
+            yield pa.RecordBatch.from_arrays([pa.array(~pairs), pa.array(sent.value[0].gains(pairs, c))], names=["id", "gain"])
+    return gains
 
 
 def _score(sent):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per text with the sums of what is known here, and one per rarer word."""
-        m: Frequent = sent.value
+        """A row per text with the sums of what is known here, and one per rarer word or pair to look up."""
+        v, (common, gains) = sent.value
         for batch in batches:
             keys, texts = batch.column(0), batch.column(1)
             for start in range(0, len(texts), 500):
                 rows = [token_hashes(t) for t in texts[start:start + 500].to_pylist()]
                 lengths = np.array([len(r) for r in rows])
                 doc, tokens = np.repeat(np.arange(len(rows)), lengths), np.concatenate(rows)
-                at = places(m.words, np.concatenate([[END], tokens]))
-                before, at = at[:-1], at[1:]  # every text ends with END, and so the next begins after it
-                pair = places(m.pairs, np.where((before >= 0) & (at >= 0), before << 32 | at, -1))
-                rare = at < 0
-                word = np.where(rare | (pair >= 0), 0.0, _take(m.word_log, at))
-                back = np.where((pair >= 0) | (before < 0), 0.0, _take(m.weight_log, before))
-                whole = word + back + np.where(pair >= 0, _take(m.pair_log, pair), 0.0)
-                plain = np.where(rare, 0.0, _take(m.plain_log, at))
+                at = places(v.words, np.concatenate([[END], tokens]))
+                pairs = pair_numbers(at, len(v.words))  # every text ends with END, and so the next begins after it
+                before, at = at[:-1], at[1:]
+                pair, rare = places(common, pairs), at < 0
+                whole = (np.where(rare, 0.0, _take(v.word_log, at)) + np.where(before < 0, 0.0, _take(v.weight_log, before))
+                         + np.where(pair < 0, 0.0, _take(gains, pair)))
+                plain = np.where(rare, 0.0, _take(v.plain_log, at))
                 sums = [np.bincount(doc, x, len(rows)) for x in (whole, plain, ~rare)]
-                own = keys[start:start + 500]
-                rare_doc, rare_word = doc[rare], tokens[rare]
+                own, asked = keys[start:start + 500], (pairs >= 0) & (pair < 0)
+                ids = np.concatenate([tokens[rare], ~pairs[asked]])
                 yield pa.RecordBatch.from_arrays([
-                    pa.concat_arrays([own, own.take(pa.array(rare_doc))]),
-                    # a text's own row looks nothing up; any spread value will do as its word
-                    pa.array(np.concatenate([tokens[np.cumsum(lengths) - lengths] ^ np.arange(len(rows)), rare_word])),
-                    pa.array(np.concatenate([lengths, np.zeros(len(rare_doc), np.int64)])),
-                    *(pa.array(np.concatenate([x, np.zeros(len(rare_doc))])) for x in sums),
-                ], names=["key", "word", "n_tokens", "whole", "plain", "known"])
+                    pa.concat_arrays([own, own.take(pa.array(np.concatenate([doc[rare], doc[asked]])))]),
+                    # a text's own row looks nothing up; any spread value will do as its id
+                    pa.array(np.concatenate([tokens[np.cumsum(lengths) - lengths] ^ np.arange(len(rows)), ids])),
+                    pa.array(np.concatenate([lengths, np.zeros(len(ids), np.int64)])),
+                    *(pa.array(np.concatenate([x, np.zeros(len(ids))])) for x in sums),
+                ], names=["key", "id", "n_tokens", "whole", "plain", "known"])
     return score
 
 
@@ -225,15 +272,20 @@ def score(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: str = "t
     is empty: it has its end only. Rows that repeat a key are added up in one row.
     """
     kind = docs.schema[key].dataType.simpleString()
+    sent = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.common))
     parts = docs.select(key, text).mapInArrow(
-        _score(docs.sparkSession.sparkContext.broadcast(model.frequent)),
-        f"key {kind}, word long, n_tokens long, whole double, plain double, known double")
-    rare, c = F.col("n_tokens") == 0, F.coalesce("c", F.lit(0))
-    return (parts.join(model.words, "word", "left")
+        _score(sent), f"key {kind}, id long, n_tokens long, whole double, plain double, known double")
+    # words have ids from 0 up, pairs below
+    rarer = (model.words.filter(F.col("c") < model.common_from).select(F.col("word").alias("id"), "c", F.lit(0.0).alias("gain"))
+             .union(model.pairs.filter(F.col("c") < model.common_from).mapInArrow(_rarer_pairs(sent), "id long, gain double")
+                    .select("id", F.lit(0).cast("long"), "gain")))
+    own, pair, c = F.col("n_tokens") > 0, F.col("id") < 0, F.coalesce("c", F.lit(0))
+    return (parts.join(rarer, "id", "left")
             .groupBy("key").agg(
                 F.sum("n_tokens").alias("n_tokens"),
-                F.sum(F.when(rare, (c > 0).cast("double")).otherwise(F.col("known"))).cast("long").alias("n_known"),
-                F.sum(F.when(rare, model.plain_log(c)).otherwise(F.col("plain"))).alias("base_score"),
-                F.sum(F.when(rare, model.word_log(c)).otherwise(F.col("whole"))).alias("score"))
+                F.sum(F.when(own, F.col("known")).otherwise((c > 0).cast("double"))).cast("long").alias("n_known"),
+                F.sum(F.when(own, F.col("plain")).when(pair, 0.0).otherwise(model.plain_log(c))).alias("base_score"),
+                F.sum(F.when(own, F.col("whole")).when(pair, F.coalesce("gain", F.lit(0.0)))
+                      .otherwise(model.word_log(c))).alias("score"))
             .select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
                     "base_score", "score"))

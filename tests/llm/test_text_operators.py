@@ -207,43 +207,50 @@ def test_language_model_sums_to_one(spark):
     texts = [" ".join(draw.choice("a b c d e f g".split()) * (1 + draw.randrange(2)) for _ in range(draw.randrange(12))) for _ in range(200)]
     texts += [None, "", "once", "Only ONCE here"]
     frame = spark.createDataFrame([(t,) for t in texts], "text string")
-    model = katz.fit(frame)
-    f = model.frequent
-    p_word = 10.0 ** f.word_log
-    assert math.isclose(p_word.sum() + model.unseen, 1, rel_tol=1e-9)
-    for h in range(len(f.words)):
-        own = f.pairs >> 32 == h
-        after = f.pairs[own] & 0xFFFFFFFF
-        rest = 1 - p_word[after].sum()
-        assert math.isclose((10.0 ** f.pair_log[own]).sum() + 10.0 ** f.weight_log[h] * rest, 1, rel_tol=1e-9)
+    for share in (0.0, 0.02):  # with 0.02 most pairs are in the stored table only
+        model = katz.fit(frame, share=share)
+        v = model.vocabulary
+        p_word = 10.0 ** v.word_log
+        if not share:
+            assert math.isclose(p_word.sum() + model.unseen, 1, rel_tol=1e-9)
+        pairs, c = (np.array(x) for x in zip(*model.pairs.collect()))
+        before, after = np.divmod(pairs, len(v.words))
+        p_pair = 10.0 ** (v.gains(pairs, c) + v.weight_log[before] + v.word_log[after])
+        for h in range(len(v.words)):
+            own = before == h
+            rest = 1 - p_word[after[own]].sum()
+            assert math.isclose(p_pair[own].sum() + 10.0 ** v.weight_log[h] * rest, 1, rel_tol=1e-9)
 
 
 def test_language_model_scores_match_a_plain_version(spark):
     texts = ["the cat sat", "The cat ran", "a cat sat", "the dog sat", "dog", None]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for share in (0.0, 0.12):  # with 0.12 only the commonest words and pairs are in the model itself
+    lists = [[*(t or "").lower().split(), "<end>"] for t in texts]
+    counts = Counter(w for words in lists for w in words)
+    n, v = sum(counts.values()), len(counts)
+    for share in (0.0, 0.12, 0.15, 1.0):  # the higher, the fewer words are in the vocabulary and pairs in memory
         model = katz.fit(frame.select("text"), share=share)
-        counts = Counter(w for t in texts for w in [*(t or "").lower().split(), "<end>"])
-        n, v = sum(counts.values()), len(counts)
-        place = {int(h): i for i, h in enumerate(model.frequent.words)}
-        pair = {int(p): x for p, x in zip(model.frequent.pairs, model.frequent.pair_log)}
-        ratios = [*model.ratios, 1.0]
-
-        def log_word(c):
-            return math.log10(c * ratios[min(c, 6)] * model.scale / n) if c else math.log10(model.unseen)
-        tests = ["the cat sat", "a new dog", "", "cat cat"]
+        known = {w for w in counts if counts[w] >= share * n}
+        pairs = Counter((h, w) for words in lists for h, w in zip(["<end>", *words], words) if {h, w} <= known)
+        of_words, of_pairs = (katz.discounts(Counter(x.values())) + [1.0] for x in (counts, pairs))
+
+        def p_word(w):
+            return counts[w] * of_words[min(counts[w], 6)] * model.scale / n if w in counts else model.unseen
+
+        def p_pair(h, w):
+            return pairs[h, w] * of_pairs[min(pairs[h, w], 6)] / (counts[h] + 1)
+
+        def p(h, w):
+            if (h, w) in pairs:
+                return p_pair(h, w)
+            seen = [x for g, x in pairs if g == h]
+            return p_word(w) * (1 - sum(p_pair(h, x) for x in seen)) / (1 - sum(map(p_word, seen)))
+        tests = ["the cat sat", "a new dog", "", "cat cat", "dog sat the cat ran"]
         rows = katz.score(spark.createDataFrame(list(enumerate(tests)), "doc_id long, text string"), model).collect()
+        assert len(rows) == len(tests)
         for r in rows:
             words = [*tests[r["doc_id"]].split(), "<end>"]
-            hashes = [int(h) for h in katz.token_hashes(tests[r["doc_id"]])]
-            expected, before = 0.0, int(katz.END)
-            for w, h in zip(words, hashes):
-                both = place.get(before, -1) << 32 | place.get(h, -1) if before in place and h in place else None
-                if both in pair:
-                    expected += pair[both]
-                else:
-                    expected += log_word(counts[w]) + (model.frequent.weight_log[place[before]] if before in place else 0)
-                before = h
+            expected = sum(math.log10(p(h, w)) for h, w in zip(["<end>", *words], words))
             assert math.isclose(r["score"], expected, rel_tol=1e-9)
             assert math.isclose(r["base_score"], sum(math.log10((counts[w] + 0.1) / (n + 0.1 * (v + 1))) for w in words), rel_tol=1e-9)
             assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(w in counts for w in words), n)
