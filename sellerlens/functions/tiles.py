@@ -160,3 +160,21 @@ def add_tile(df: DataFrame, key: list[tuple[str, bool]], name: str, tiles: int =
              sample_per_bucket: int = 200, seed: int = 11) -> DataFrame:
     """Add column ``name``: the exact tile of each row under ``key`` (see :func:`add_tiles`)."""
     return add_tiles(df, {name: key}, tiles, group_by, buckets, sample_per_bucket, seed)
+
+
+def add_positions(df: DataFrame, group: str, key: list[tuple[str, bool]], name: str) -> DataFrame:
+    """Add column ``name``: each row's place (from 1) in its group (NULL is one too) under ``key``.
+
+    Equal to ``row_number`` over the group, but a large group is numbered in many
+    tasks. ``key`` is as for :func:`add_tiles`, and ``df`` should be materialized too.
+    """
+    cols, desc = [c for c, _ in key], [d for _, d in key]
+    order = [F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_first() for c, d in key]
+    placed = df.withColumn("_bucket", key_buckets(df, [group, *cols], [False, *desc]))
+    before = Window.partitionBy("_group").orderBy("_bucket_of").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy(F.col(group).alias("_group"), F.col("_bucket").alias("_bucket_of")).agg(F.count("*").alias("_rows"))
+               .select("_group", "_bucket_of", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")))
+    local = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(*order))
+    return (placed.withColumn("_local", local)
+            .join(offsets, (F.col("_bucket") == F.col("_bucket_of")) & F.col(group).eqNullSafe(F.col("_group")))
+            .select(*df.columns, (F.col("_offset") + F.col("_local")).alias(name)))

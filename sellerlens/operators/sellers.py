@@ -1,5 +1,5 @@
 """Seller master data and service figures: cleaned places, sales by place, delivery
-times, returning customers and how far new sellers get.
+times, returning customers, how far new sellers get and what to sell next.
 
 Figures come from the delivered base. Each order counts once per seller, so items
 are reduced to distinct (seller, order) rows before anything is measured.
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from sellerlens.functions.exprs import exact_ratio, month_start, round2, whole_days
+from sellerlens.functions.tiles import add_positions
 from sellerlens.operators.bases import TS, delivered_lines, with_seller_state
+from sellerlens.session import checkpoint_root
 from sellerlens.sources.tables import Marketplace
 
 CARRIER, DELIVERED, ESTIMATED = ("order_delivered_carrier_date", "order_delivered_customer_date",
@@ -149,3 +151,34 @@ def onboarding_funnel(m: Marketplace, milestones: tuple[int, ...] = (1, 3, 10, 2
             .agg(F.count("*").alias("cohort_size"), F.count("step.days").alias("reached"), F.median("step.days").alias("median_days"))
             .select("cohort_month", "milestone", "cohort_size", "reached",
                     round2(exact_ratio(F.col("reached") * 100, "cohort_size")).alias("reach_rate"), "median_days"))
+
+
+def range_extension(m: Marketplace, n: int = 5) -> DataFrame:
+    """For every trading seller, the ``n`` best-selling products of its state that it doesn't sell yet.
+
+    Products have a place in their state's list of best sellers. Of the first ``n`` places
+    that a seller leaves free, each is among the first ``n`` or at most ``n`` behind a product
+    of its own. So only those places are looked at, never all products for every seller.
+    """
+    sold = (delivered_lines(m, item_cols=("seller_id", "product_id"), order_cols=())
+            .select("seller_id", "product_id", "order_id").distinct())
+    in_state = with_seller_state(m, sold)
+    checkpoint_root(m.items.sparkSession)
+    ranked = add_positions(
+        in_state.groupBy("seller_state", "product_id").agg(
+            F.count_distinct("order_id").alias("state_orders"), F.count_distinct("seller_id").alias("state_sellers")).checkpoint(),
+        "seller_state", [("state_orders", True), ("product_id", False)], "place").checkpoint()
+    listed = ranked.withColumnRenamed("seller_state", "_state")
+    same_state = F.col("seller_state").eqNullSafe(F.col("_state"))
+    trading = in_state.select("seller_id", "seller_state").distinct().checkpoint()
+    own = (m.items.select("seller_id", "product_id").distinct().join(trading, "seller_id")
+           .join(listed.select("_state", F.col("product_id").alias("_product"), "place"),
+                 same_state & (F.col("product_id") == F.col("_product")))
+           .select("seller_id", "seller_state", "place"))
+    near = F.explode(F.sequence(F.col("place") + 1, F.col("place") + n)).alias("place")
+    free = (own.union(trading.withColumn("place", F.lit(0).cast("long"))).select("seller_id", "seller_state", near).distinct()
+            .join(own, ["seller_id", "place"], "left_anti"))
+    rank = F.row_number().over(Window.partitionBy("seller_id").orderBy("place"))
+    first = free.withColumn("suggestion_rank", rank).filter(F.col("suggestion_rank") <= n).withColumnRenamed("place", "_place")
+    return (first.join(listed, same_state & (F.col("_place") == F.col("place")))
+            .select("seller_id", "suggestion_rank", "product_id", "state_orders", "state_sellers"))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for seller master data and service figures, used to test the Spark plans."""
 
-from sellerlens.operators.sqlkit import round_div
+from sellerlens.operators.sqlkit import BASE, round_div
 
 
 def _tidy(column: str) -> str:
@@ -77,3 +77,15 @@ SELECT CAST(month AS DATE) AS cohort_month, milestone, count(*) AS cohort_size,
        {round_div('count(days) * 100', 'count(*)')} AS reach_rate, median(days) AS median_days
 FROM steps GROUP BY ALL
 """
+
+RANGE_EXTENSION_SUGGESTIONS = f"""
+WITH {BASE},
+sold AS (SELECT seller_id, product_id, order_id, seller_state FROM db JOIN s USING (seller_id)),
+listed AS (SELECT seller_state, product_id, count(DISTINCT order_id) AS state_orders, count(DISTINCT seller_id) AS state_sellers
+           FROM sold GROUP BY ALL)
+SELECT t.seller_id, CAST(row_number() OVER (PARTITION BY t.seller_id ORDER BY state_orders DESC, l.product_id) AS INT) AS suggestion_rank,
+       l.product_id, state_orders, state_sellers
+FROM (SELECT DISTINCT seller_id, seller_state FROM sold) t JOIN listed l ON t.seller_state IS NOT DISTINCT FROM l.seller_state
+WHERE NOT EXISTS (SELECT 1 FROM i WHERE i.seller_id = t.seller_id AND i.product_id = l.product_id)
+QUALIFY suggestion_rank <= 5
+"""

@@ -214,14 +214,18 @@ def apply_order_changes(spark: SparkSession, data_dir: str, target: str | None =
     rerun (or the feed applied in any batches) gives the same table.
     """
     root = _target(spark, "order_changes", data_dir, target)
-    orders = read_table(spark, data_dir, "order_headers")
-    feed = read_table(spark, data_dir, "order_changes")
+    _write_changed_orders(spark, read_table(spark, data_dir, "order_headers"),
+                          read_table(spark, data_dir, "order_changes"), root, f"{root}/order_headers")
+    return spark.read.parquet(f"{root}/order_status")
+
+
+def _write_changed_orders(spark: SparkSession, orders: DataFrame, feed: DataFrame, root: str, table: str) -> None:
+    """Write the statuses and the quarantine below ``root``, and the order table to ``table``."""
     write_table(changes.apply_order_changes(orders, feed), f"{root}/order_status")
     status = spark.read.parquet(f"{root}/order_status").select("order_id", "order_status")
     write_table(distinct_rows(orders, ("order_id",)).drop("order_status").join(status, "order_id").select(*orders.columns),
-                f"{root}/order_headers")
+                table)
     write_table(changes.unknown_order_events(orders, feed), f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/order_status")
 
 
 # Upload files
@@ -340,3 +344,27 @@ def upsert_upload_items(spark: SparkSession, data_dir: str, target: str | None =
         m.unique_sellers(), upload.loaded_rows(lines, "sellers", report, with_source=True))
     return KeyedMerge(spark, f"{root}/order_items", ["order_id", "order_item_id"]).merge(
         m.unique_items(), upload.loaded_rows(lines, "order_items", report, with_source=True))
+
+
+def nightly_refresh_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Bring the three tables up to date, then rebuild the eight reports and the seller performance view.
+
+    Accepted upload files are merged first and status events afterwards, so an order's
+    latest event sets its status even where a file gives another. Merges record the
+    files they applied, and every other step replaces what it wrote before: a stopped
+    job can be run again from the start. Bad upload lines and events of unknown orders
+    are kept in quarantine tables. Returns the seller performance view.
+    """
+    root = _target(spark, "nightly_refresh", data_dir, target)
+    tables = f"{root}/tables"
+    orders = upsert_upload_orders(spark, data_dir, root)
+    write_table(upsert_upload_items(spark, data_dir, root), f"{tables}/order_items.parquet")
+    write_table(KeyedMerge(spark, f"{root}/sellers", ["seller_id"]).current(), f"{tables}/sellers.parquet")
+    write_table(upload.bad_lines(read_table(spark, data_dir, "upload_lines")), f"{root}/bad_lines")
+    _write_changed_orders(spark, orders, read_table(spark, data_dir, "order_changes"), f"{root}/order_changes",
+                          f"{tables}/order_headers.parquet")
+    all_reports_job(spark, tables, f"{root}/reports")
+    write_table(reports.seller_performance(spark, tables), f"{root}/seller_performance")
+    performance = spark.read.parquet(f"{root}/seller_performance")
+    performance.createOrReplaceTempView("seller_performance")
+    return performance

@@ -184,6 +184,10 @@ def seller_onboarding_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.onboarding_funnel(_m(spark, data_dir))
 
 
+def range_extension_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sellers.range_extension(_m(spark, data_dir))
+
+
 # Data quality
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Write jobs: reruns replace, counts read back, merges equal a brute-force replay."""
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from sellerlens.plans import jobs, reports
 from sellerlens.sources import upload
 from sellerlens.sources.sinks import ProgressLog
-from sellerlens.sources.tables import load_marketplace, read_table
+from sellerlens.sources.tables import TABLES, load_marketplace, read_table
 
 
 def test_report_jobs_rerun_and_export(spark, sf001):
@@ -76,3 +78,41 @@ def test_register_views_publish_four_views(spark, sf001):
     counts = {r["view_name"]: r["row_count"] for r in jobs.register_views(spark, sf001).collect()}
     assert counts["order_items"] == read_table(spark, sf001, "order_items").count()
     assert spark.sql("SELECT count(*) FROM seller_performance").first()[0] == counts["seller_performance"]
+
+
+def test_nightly_refresh_applies_uploads_then_events(spark):
+    """A shop, upload files and status events made up for the test."""
+    at, later = dt.datetime(2018, 1, 2, 3, 4, 5), dt.datetime(2018, 3, 1)
+    root = tempfile.mkdtemp(prefix="shop-")
+    files = {
+        "sellers_001.csv": ["seller_id,seller_zip_code_prefix,seller_city,seller_state", "s2,01234,velho,QP"],
+        "orders_001.csv": [",".join(TABLES["order_headers"][0].fieldNames()), f"o2,c2,canceled,{at},,,,{later}"],
+        "order_items_001.csv": [",".join(TABLES["order_items"][0].fieldNames()), f"o2,1,p1,s2,{at},7.50,1.00"],
+        "order_items_002.csv": [",".join(TABLES["order_items"][0].fieldNames()), f"o1,1,p1,s1,{at},oops,1.00"],
+    }
+    rows = {
+        "sellers": [("s1", "01234", "velho", "QP")] * 2,
+        "order_headers": [("o1", "c1", "delivered", at, None, None, None, later)],
+        "order_items": [("o1", 1, "p1", "s1", at, Decimal(5), Decimal(1))],
+        "order_changes": [{"change_id": i, "order_id": o, "order_status": "delivered", "changed_at": later, "received_at": later}
+                          for i, o in enumerate(["o2", "unknown"])],
+        "upload_lines": [{"file_name": f, "line_no": n + 1, "line": x} for f, lines in files.items() for n, x in enumerate(lines)],
+    }
+
+    def run(name, **tables):
+        for table, found in tables.items():
+            schema = TABLES[table][0]
+            found = [tuple(r[c] if c in r else None for c in schema.fieldNames()) if isinstance(r, dict) else r for r in found]
+            spark.createDataFrame(found, schema).write.parquet(f"{root}/{name}/{table}.parquet")
+        return lambda: {r["seller_id"]: (r["total_orders"], r["total_revenue"]) for r in
+                        jobs.nightly_refresh_job(spark, f"{root}/{name}", f"{root}/{name}-out").collect()}
+
+    full = run("full", **rows)
+    expected = {"s1": (1, Decimal("5.00")), "s2": (1, Decimal("7.50"))}
+    assert full() == expected and full() == expected, "a second run applies nothing twice"
+    assert [r["order_id"] for r in spark.read.parquet(f"{root}/full-out/order_changes/quarantine").collect()] == ["unknown"]
+    assert [r["column_name"] for r in spark.read.parquet(f"{root}/full-out/bad_lines").collect()] == ["price"]
+    assert spark.read.parquet(f"{root}/full-out/reports/tables/monthly_trend").count() > 0
+    quiet = run("quiet", **rows | {"order_changes": [], "upload_lines": []})
+    assert quiet() == {r["seller_id"]: (r["total_orders"], r["total_revenue"]) for r in
+                       reports.seller_performance(spark, f"{root}/quiet").collect()}

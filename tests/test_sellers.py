@@ -16,6 +16,7 @@ CASES = [
     (reports.seller_delivery_performance, sellers_sql.SELLER_DELIVERY_PERFORMANCE),
     (reports.seller_repeat_customers, sellers_sql.SELLER_REPEAT_CUSTOMERS),
     (reports.seller_onboarding_funnel, sellers_sql.SELLER_ONBOARDING_FUNNEL),
+    (reports.range_extension_suggestions, sellers_sql.RANGE_EXTENSION_SUGGESTIONS),
 ]
 
 
@@ -88,3 +89,19 @@ def test_merge_applies_each_file_once(spark):
     assert sorted(map(tuple, merge.merge(base, both).collect())) == [(1, "a2"), (2, "old"), (3, "b2")]
     assert sorted(map(tuple, merge.merge(base, both).collect())) == [(1, "a2"), (2, "old"), (3, "b2")]
     assert merge._versions() == [1, 2]
+
+
+def test_suggestions_skip_what_a_seller_has(spark):
+    """A shop made up for the test: "a" sells the best products, and "b" lists one without a sale."""
+    products = {"a": range(0, 8), "b": range(5, 15), "c": [20]}
+    orders, items = [], []
+    for seller, own in products.items():
+        for p in own:
+            for copy in range(30 - p):
+                orders.append((f"{seller}{p}-{copy}", "x", "delivered", dt.datetime(2018, 1, 1), None, None, None, dt.datetime(2018, 2, 1)))
+                items.append((f"{seller}{p}-{copy}", 1, f"p{p:02}", seller, None, Decimal(5), None))
+    items.append(("missing", 1, "p00", "b", None, Decimal(5), None))
+    shop = Marketplace(spark.createDataFrame([(s, None, None, None if s == "c" else "QP") for s in "abcd"], SELLERS_SCHEMA),
+                       spark.createDataFrame(orders, ORDERS_SCHEMA), spark.createDataFrame(items, ITEMS_SCHEMA))
+    rows = sorted(tuple(r) for r in sellers.range_extension(shop).collect())
+    assert rows == [("a", i + 1, f"p{8 + i:02}", 22 - i, 1) for i in range(5)] + [("b", i, f"p{i:02}", 30 - i, 1) for i in range(1, 5)]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sellerlens.functions.tiles import add_tile
+from sellerlens.functions.tiles import add_positions, add_tile
 
 
 def _rows(n, groups, seed):
@@ -72,3 +72,12 @@ def test_bucket_search_matches_bisect(spark):
     keys = [c["v"] for c in cuts]
     assert got.pop(None) == 0
     assert got == {v: bisect.bisect_right(keys, v) for (v,) in rows if v is not None}
+
+
+def test_positions_equal_row_numbers_in_each_group(spark):
+    rows = spark.range(3000).select(
+        "id", F.when(F.col("id") % 3 == 0, None).otherwise(F.when(F.col("id") < 2900, "big").otherwise("small")).alias("g"),
+        (F.col("id") * 7 % 11).alias("v")).checkpoint()
+    number = F.row_number().over(Window.partitionBy("g").orderBy(F.col("v").desc(), "id"))
+    placed = add_positions(rows, "g", [("v", True), ("id", False)], "place")
+    assert sorted(r["id"] for r in placed.withColumn("n", number).filter("n = place").collect()) == list(range(3000))
