@@ -2,10 +2,11 @@
 
 Urls that a rule decides are the labelled examples. The paths of a host form a tree
 of segments. From the top down, a branch is generalised into the wildcard ``*``
-of its parent if it is rare there, as numbers and ids are, or if its share of
-blocked examples doesn't differ from its siblings' by more than chance. What is
+of its parent if it is rare there, as numbers and ids are, or if its siblings are all
+without examples or have nothing else. A larger branch stays apart where only some urls
+are examples, so that what is known of one section isn't held against another. What is
 left are path templates. A template whose share of blocked examples, smoothed towards
-that of all examples of the host, is high enough blocks the urls that no rule decides.
+the blocked share of all urls of the host, is high enough blocks the urls that no rule decides.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from sellerlens.llm.common import look_up, stored
 DEPTH = 6
 #: A branch with a smaller share of its parent's urls is generalised.
 MIN_SHARE = 0.05
-#: Standard errors by which a branch's blocked share must differ from its parent's.
+#: Standard errors by which a branch's blocked share must differ from its siblings', if it has just one.
 MIN_DIFFERENCE = 3.0
-#: Examples that the host's share counts for in a template's, and a tenth blocked in a host's.
+#: Examples that the host's share counts for in a template's, and urls that a tenth blocked counts for in a host's.
 PRIOR = 10.0
 #: Smoothed blocked share from which a template blocks.
 MAX_BLOCKED = 0.5
@@ -47,6 +48,19 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return chosen
 
 
+def _fit(blocked: Column, n: Column) -> Column:
+    """Log likelihood of ``blocked`` of ``n`` at their own share."""
+    term = lambda x: F.when(x > 0, x * F.log(x / n)).otherwise(0.0)
+    return term(blocked) + term(n - blocked)
+
+
+def _differs(of: str) -> Column:
+    """Whether a branch's blocked share of ``of`` differs from its siblings' by more than the most extreme of them would by chance."""
+    blocked, n, all_blocked, all_n = (F.col(c) for c in ("_blocked", f"_{of}", "all_blocked", f"all_{of}"))
+    ratio = 2 * (_fit(blocked, n) + _fit(all_blocked - blocked, all_n - n) - _fit(all_blocked, all_n))
+    return ratio > MIN_DIFFERENCE ** 2 + 2 * F.log("siblings")
+
+
 def templates(urls: DataFrame) -> DataFrame:
     """For (host, segments, n, examples, blocked) add ``template``, the generalised segments.
 
@@ -60,13 +74,9 @@ def templates(urls: DataFrame) -> DataFrame:
         if branches.isEmpty():
             break
         parents = branches.groupBy("host", "template").agg(
-            *[F.sum(f"_{c}").alias(f"all_{c}") for c in ("n", "examples", "blocked")])
-        share = F.col("all_blocked") / F.col("all_examples")
-        # the error of a branch's share around its parent's
-        error = F.sqrt(share * (1 - share) / F.col("_examples"))
-        differs = F.coalesce(F.when((F.col("_examples") > 0) & (share > 0) & (share < 1),
-                                    F.abs(F.col("_blocked") / F.col("_examples") - share) > MIN_DIFFERENCE * error), F.lit(False))
-        own = (F.col("_n") >= MIN_SHARE * F.col("all_n")) & (differs | (F.col("_n") == F.col("all_n")))
+            F.count("*").alias("siblings"), *[F.sum(f"_{c}").alias(f"all_{c}") for c in ("n", "examples", "blocked")])
+        partly = (F.col("all_examples") > 0) & (F.col("all_examples") < F.col("all_n"))
+        own = (F.col("_n") >= MIN_SHARE * F.col("all_n")) & (_differs("n") | _differs("examples") | partly | (F.col("siblings") == 1))
         kept = stored(look_up(branches, stored(parents, "parents"), ["host", "template"]).filter(own)
                       .select("host", "template", "segment", F.lit(True).alias("own")), "kept_branches")
         step = F.when(F.col("own"), F.col("segment")).otherwise("*")
@@ -92,8 +102,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id", ur
         F.sum((F.coalesce("ruled", F.lit("")) == "block").cast("long")).alias("blocked"))
         .withColumn("segments", F.filter(F.split("path", "/", DEPTH + 1), lambda s: s != "")), "paths")
     found = templates(paths)
-    hosts = stored(found.groupBy("host").agg(F.sum("blocked").alias("host_blocked"), F.sum("examples").alias("host_examples")), "hosts")
-    purity = (F.col("blocked") + PRIOR * (F.col("host_blocked") + 1) / (F.col("host_examples") + PRIOR)) / (F.col("examples") + PRIOR)
+    hosts = stored(found.groupBy("host").agg(F.sum("blocked").alias("host_blocked"), F.sum("n").alias("host_n")), "hosts")
+    purity = (F.col("blocked") + PRIOR * (F.col("host_blocked") + 1) / (F.col("host_n") + PRIOR)) / (F.col("examples") + PRIOR)
     shares = look_up(found.groupBy("host", "template").agg(F.sum("blocked").alias("blocked"), F.sum("examples").alias("examples")),
                      hosts, ["host"]).select("host", "template", purity.alias("blocked_share"))
     by_path = look_up(found.select("host", "path", "template"), stored(shares, "shares"), ["host", "template"])

@@ -75,6 +75,14 @@ def test_templates_that_are_mostly_blocked_block(spark):
     assert all(r["verdict"] == ("block" if "/ads/" in r["path"] else "allow") for r in rows)
 
 
+def test_sections_without_examples_are_not_blocked_with_others(spark):
+    urls = [f"http://shop.test/{section}/{i}" for section in ("de", "en", "fr", "es") for i in range(50)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_templates.judge_urls(pages, {"shop.test/de/": "block"}).collect()
+    assert {r["template"] for r in rows} == {"/de/*", "/en/*", "/fr/*", "/es/*"}
+    assert all(r["verdict"] == ("block" if r["path"].startswith("/de/") else "allow") for r in rows)
+
+
 def test_archive_records(spark):
     page = "<html><head><title>A &amp; B</title></head><body><script>x</script><p>One&nbsp;<b>two</b></p><!-- no --><div>3 &lt; 4</div></body></html>"
     rows = [("<urn:uuid:1>", "http://a.test/", "2020-01-01T00:00:00Z", {"Server": "x"}, page), ("<urn:uuid:2>", None, None, None, None)]
