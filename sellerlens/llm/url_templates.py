@@ -1,11 +1,12 @@
 """URL filter: explicit host and path rules, and path templates learned per host.
 
 Urls that a rule decides are the labelled examples. The paths of a host form a tree
-of segments. From the top down, a branch is generalised into the wildcard ``*``
-of its parent if it is rare there, as numbers and ids are, or if its siblings are all
-without examples or have nothing else. A larger branch stays apart where only some urls
-are examples, so that what is known of one section isn't held against another. What is
-left are path templates. A template whose share of blocked examples, smoothed towards
+of segments. From the top down, a branch whose share of blocked urls or examples differs
+from its siblings' by more than chance stays as it is, however small. Any other is
+generalised into the wildcard ``*`` of its parent if it is rare there, as numbers and ids
+are, or if its siblings are all without examples or have nothing else. A larger branch
+stays apart where only some urls are examples, so that what is known of one section
+isn't held against another. What is left are path templates. A template whose share of blocked examples, smoothed towards
 the blocked share of all urls of the host, is high enough blocks the urls that no rule decides.
 """
 
@@ -18,7 +19,7 @@ from sellerlens.llm.common import look_up, stored
 
 #: Segments of a path that are told apart; what follows counts as one segment.
 DEPTH = 6
-#: A branch with a smaller share of its parent's urls is generalised.
+#: A branch with a smaller share of its parent's urls is generalised, unless its blocked share differs.
 MIN_SHARE = 0.05
 #: Standard errors by which a branch's blocked share must differ from its siblings', if it has just one.
 MIN_DIFFERENCE = 3.0
@@ -76,7 +77,8 @@ def templates(urls: DataFrame) -> DataFrame:
         parents = branches.groupBy("host", "template").agg(
             F.count("*").alias("siblings"), *[F.sum(f"_{c}").alias(f"all_{c}") for c in ("n", "examples", "blocked")])
         partly = (F.col("all_examples") > 0) & (F.col("all_examples") < F.col("all_n"))
-        own = (F.col("_n") >= MIN_SHARE * F.col("all_n")) & (_differs("n") | _differs("examples") | partly | (F.col("siblings") == 1))
+        own = (_differs("n") | _differs("examples") | (F.col("siblings") == 1)
+               | (partly & (F.col("_n") >= MIN_SHARE * F.col("all_n"))))
         kept = stored(look_up(branches, stored(parents, "parents"), ["host", "template"]).filter(own)
                       .select("host", "template", "segment", F.lit(True).alias("own")), "kept_branches")
         step = F.when(F.col("own"), F.col("segment")).otherwise("*")

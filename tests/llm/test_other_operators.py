@@ -83,6 +83,15 @@ def test_sections_without_examples_are_not_blocked_with_others(spark):
     assert all(r["verdict"] == ("block" if r["path"].startswith("/de/") else "allow") for r in rows)
 
 
+def test_small_sections_with_evidence_keep_their_template(spark):
+    urls = [f"http://shop.test/s{section}/{i}" for section in range(40) for i in range(30)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = {f"shop.test/s7/{i}": "block" for i in range(10, 30)} | {f"shop.test/s{s}/1": "allow" for s in range(10, 40)}
+    rows = url_templates.judge_urls(pages, rules).collect()
+    assert {r["template"] for r in rows} == {"/s7/*", "/*/*"}
+    assert all(r["verdict"] == ("block" if r["path"].startswith("/s7/") else "allow") for r in rows)
+
+
 def test_archive_records(spark):
     page = "<html><head><title>A &amp; B</title></head><body><script>x</script><p>One&nbsp;<b>two</b></p><!-- no --><div>3 &lt; 4</div></body></html>"
     rows = [("<urn:uuid:1>", "http://a.test/", "2020-01-01T00:00:00Z", {"Server": "x"}, page), ("<urn:uuid:2>", None, None, None, None)]
