@@ -12,17 +12,14 @@ probability, with a weight that makes each distribution sum to one:
 r* is the discounted count. The end of a text is a token, and also what comes
 before the next text's first word.
 
-The vocabulary holds the words that make up at least SHARE of all tokens. Every
-pair of two such words counts, however rare the pair is; words outside the
-vocabulary are scored by their own count alone, with weight one after them.
-
-Counts of all words and pairs are stored tables that grow with the corpus. At most
-1 / SHARE words, and as many pairs, can make up SHARE of the tokens each: these few
-go to every executor, at any size of the corpus. The rest is looked up with one
-join. For that, the log probability of a text is written as a sum over its words,
-as if no pair were seen, and over its seen pairs:
-
-    log P(text) = sum of log P(w) + log weight(h) + gain(h, w)
+Every pair of words counts, however rare. Counts of all words and pairs are stored
+tables that grow with the corpus. At most 1 / SHARE words, the vocabulary, and as many
+pairs can make up SHARE of the tokens each: these few go to every executor, at any size
+of the corpus. The rest is looked up with one join. For that, the log probability of a
+text is written as a sum over its words, as if no pair were seen, and over its seen pairs.
+Each word of a text, with its end, comes before another once, so a word brings its weight along:
+
+    log P(text) = sum of log P(w) + log weight(w) + gain(h, w)
     gain(h, w)  = log P(w | h) - log weight(h) - log P(w), or 0 for unseen pairs
 """
 
@@ -40,7 +37,7 @@ from pyspark.sql import functions as F
 
 from sellerlens.llm.common import stored
 
-#: Least share of the tokens for a word of the vocabulary, and for a pair that every executor holds.
+#: Least share of the tokens for a word or pair that every executor holds.
 SHARE = 2e-7
 #: Counts up to this are discounted.
 MAX_DISCOUNTED = 5
@@ -89,18 +86,31 @@ def places(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == keys, at, -1)
 
 
-def pair_numbers(at: np.ndarray, n_words: int) -> np.ndarray:
-    """For the places of a row of tokens, the number of each pair of neighbours; -1 if either has no place."""
-    before, at = at[:-1], at[1:]
-    return np.where((before >= 0) & (at >= 0), before * n_words + at, -1)
+def word_codes(vocabulary: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The place of each token in the vocabulary, or else its hash with all bits turned, which is below zero."""
+    at = places(vocabulary, tokens)
+    return np.where(at < 0, ~tokens, at)
+
+
+def pair_numbers(before: np.ndarray, word: np.ndarray, n_words: int) -> np.ndarray:
+    """The number of each pair of word codes: exact within the vocabulary, else a hash above all of those."""
+    mixed = before.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.astype(np.uint64)
+    mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> np.uint64(31)) >> np.uint64(2) | np.uint64(1 << 62)
+    return np.where((before >= 0) & (word >= 0), before * n_words + word, mixed.astype(np.int64))
 
 
 def _count_pairs(vocabulary):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in _chunks(batches):
-            pairs = pair_numbers(places(vocabulary.value, np.concatenate([[END], *texts])), len(vocabulary.value))
-            pairs, n = np.unique(pairs[pairs >= 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+            at = word_codes(vocabulary.value, np.concatenate([[END], *texts]))
+            n_words, rare = len(vocabulary.value), at < 0
+            others, place = np.unique(at[rare], return_inverse=True)
+            codes = np.concatenate([np.arange(n_words), others])
+            at[rare] = n_words + place
+            pairs, n = np.unique(at[:-1] * len(codes) + at[1:], return_counts=True)
+            before, word = np.divmod(pairs, len(codes))
+            yield pa.RecordBatch.from_arrays([pa.array(codes[before]), pa.array(codes[word]), pa.array(n)], names=["before", "word", "n"])
     return count
 
 
@@ -124,6 +134,12 @@ def discounted(counts: np.ndarray, ratios: list[float]) -> np.ndarray:
     return counts * np.where(counts <= MAX_DISCOUNTED, np.array(ratios)[np.minimum(counts, MAX_DISCOUNTED)], 1.0)
 
 
+def _discounted(c, ratios: list[float]):
+    """As discounted(), for a column."""
+    ratio = F.element_at(F.array(*map(F.lit, ratios)), F.least(c, F.lit(MAX_DISCOUNTED)).cast("int") + 1)
+    return c * F.when(c <= MAX_DISCOUNTED, ratio).otherwise(1.0)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Words as sorted hashes, with their counts and logs of P(w), of the plain model and of the backoff weight."""
@@ -135,22 +151,25 @@ class Vocabulary:
     weight_log: np.ndarray
     pair_ratios: list[float]
 
-    def gains(self, pairs: np.ndarray, c: np.ndarray) -> np.ndarray:
-        """What each pair, seen c times, adds to the log probability of a text."""
-        before, word = np.divmod(pairs, max(len(self.words), 1))
-        return (np.log10(discounted(c, self.pair_ratios) / (self.c[before] + 1))
-                - self.weight_log[before] - self.word_log[word])
+    def gains(self, before: np.ndarray, word: np.ndarray, c: np.ndarray) -> np.ndarray:
+        """What each pair of word codes, seen c times, adds to the log probability of a text.
+
+        What depends on a word outside the vocabulary is left out.
+        """
+        return (np.log10(discounted(c, self.pair_ratios))
+                - np.where(before < 0, 0.0, np.log10(_take(self.c, before) + 1) + _take(self.weight_log, before))
+                - np.where(word < 0, 0.0, _take(self.word_log, word)))
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The stored tables ``words`` (word, c) and ``pairs`` (pair, c), and what every executor holds.
+    """The stored tables ``rare`` (word, c, weight_log) and ``pairs`` (before, word, c), and what every executor holds.
 
-    A pair's number is (place of h) * (words in the vocabulary) + (place of w).
+    ``rare`` has the words outside the vocabulary. Tables name words by their codes.
     ``common`` has the numbers and gains of the pairs seen ``common_from`` times or more.
     """
 
-    words: DataFrame
+    rare: DataFrame
     pairs: DataFrame
     n_tokens: int
     n_types: int
@@ -166,9 +185,7 @@ class KatzModel:
 
     def word_log(self, c):
         """log10 P(w) of a word with the training count in column ``c``."""
-        ratio = F.element_at(F.array(*map(F.lit, self.ratios)), F.least(c, F.lit(MAX_DISCOUNTED)).cast("int") + 1)
-        ratio = F.when(c <= MAX_DISCOUNTED, ratio).otherwise(1.0)
-        return F.when(c > 0, F.log10(c * ratio * self.scale / max(self.n_tokens, 1))).otherwise(math.log10(self.unseen))
+        return F.when(c > 0, F.log10(_discounted(c, self.ratios) * self.scale / max(self.n_tokens, 1))).otherwise(math.log10(self.unseen))
 
 
 def _arrays(df: DataFrame) -> list[np.ndarray]:
@@ -180,17 +197,19 @@ def _counts_of_counts(table: DataFrame) -> dict[int, int]:
 
 
 def _held_by_pairs(sent):
-    """Per first word of the pairs: the sums of r* and of P(w) over the words seen after it."""
+    """Per first word of the pairs: the sums of r* and of P(w) over the words of the vocabulary seen after it."""
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         p_word, ratios = sent.value
         sums = np.zeros((2, len(p_word)))
+        rows = lambda *columns: pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["before", "r", "p"])
         for batch in batches:
-            pairs, c = (x.to_numpy() for x in batch.columns)
-            before, word = np.divmod(pairs, len(p_word))
-            np.add.at(sums[0], before, discounted(c, ratios))
-            np.add.at(sums[1], before, p_word[word])
+            before, word, c = (x.to_numpy() for x in batch.columns)
+            r, p, rare = discounted(c, ratios), np.where(word < 0, 0.0, _take(p_word, word)), before < 0
+            np.add.at(sums[0], before[~rare], r[~rare])
+            np.add.at(sums[1], before[~rare], p[~rare])
+            yield rows(before[rare], r[rare], p[rare])
         found = np.flatnonzero(sums[0])
-        yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(x[found]) for x in sums)], names=["before", "r", "p"])
+        yield rows(found, *sums[:, found])
     return held
 
 
@@ -208,29 +227,51 @@ def fit(texts: DataFrame, share: float = SHARE) -> KatzModel:
     left = n_tokens - sum(r * once.get(r, 0) * (1 - ratios[r]) for r in range(1, MAX_DISCOUNTED + 1))
     scale = (1 - unseen) * n_tokens / left if n_tokens else 1.0
     known, c = _arrays(words.filter(F.col("c") >= share * n_tokens).orderBy("word"))
-    pairs = stored(texts.mapInArrow(_count_pairs(send(known)), "pair long, n long")
-                   .groupBy("pair").agg(F.sum("n").alias("c")), "pairs")
+    pairs = stored(texts.mapInArrow(_count_pairs(send(known)), "before long, word long, n long")
+                   .groupBy("before", "word").agg(F.sum("n").alias("c")), "pairs")
     pair_ratios = discounts(_counts_of_counts(pairs))
     p_word = discounted(c, ratios) * scale / max(n_tokens, 1)
-    before, r, p = _arrays(pairs.mapInArrow(_held_by_pairs(send((p_word, pair_ratios))), "before long, r double, p double")
-                           .groupBy("before").agg(F.sum("r"), F.sum("p")))
+    rare = words.filter(F.col("c") < share * n_tokens).select(F.bitwise_not("word").alias("word"), "c")
+    p_rare = rare.select("word", (_discounted(F.col("c"), ratios) * scale / max(n_tokens, 1)).alias("p"))
+    held = stored(pairs.mapInArrow(_held_by_pairs(send((p_word, pair_ratios))), "before long, r double, p double")
+                  .union(pairs.filter("word < 0").join(p_rare, "word").select("before", F.lit(0.0), "p"))
+                  .groupBy("before").agg(F.sum("r").alias("r"), F.sum("p").alias("p")), "held")
+    rare = stored(rare.join(held.filter("before < 0").withColumnRenamed("before", "word"), "word")
+                  .select("word", "c", F.log10((1 - F.col("r") / (F.col("c") + 1)) / (1 - F.col("p"))).alias("weight_log")), "rare_words")
+    before, r, p = _arrays(held.filter("before >= 0"))
     weight_log = np.zeros(len(known))
     weight_log[before] = np.log10((1 - r / (c[before] + 1)) / (1 - p))
     vocabulary = Vocabulary(known, c, np.log10(p_word), np.log10((c + PLAIN) / (n_tokens + PLAIN * (n_types + 1))),
                             weight_log, pair_ratios)
-    common, common_c = _arrays(pairs.filter(F.col("c") >= share * n_tokens).orderBy("pair"))
-    return KatzModel(words, pairs, n_tokens, n_types, ratios, scale, unseen, vocabulary,
-                     (common, vocabulary.gains(common, common_c)), share * n_tokens)
+    before, word, common_c = _arrays(pairs.filter(F.col("c") >= share * n_tokens))
+    common = pair_numbers(before, word, len(known))
+    order = np.argsort(common)
+    return KatzModel(rare, pairs, n_tokens, n_types, ratios, scale, unseen, vocabulary,
+                     (common[order], vocabulary.gains(before, word, common_c)[order]), share * n_tokens)
 
 
-def _rarer_pairs(sent):
+def _numbered(sent):
+    """Numbers and gains of pairs; rows with c = 0 only bring what depends on a word outside the vocabulary."""
     def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        v = sent.value[0]
         for batch in batches:
-            pairs, c = (x.to_numpy() for x in batch.columns)
-            yield pa.RecordBatch.from_arrays([pa.array(~pairs), pa.array(sent.value[0].gains(pairs, c))], names=["id", "gain"])
+            before, word, c, gain = (x.to_numpy() for x in batch.columns)
+            gain = gain + np.where(c > 0, v.gains(before, word, np.maximum(c, 1)), 0.0)
+            yield pa.RecordBatch.from_arrays([pa.array(~pair_numbers(before, word, len(v.words))), pa.array(gain)], names=["id", "gain"])
     return gains
 
 
+def pair_gains(model: KatzModel, sent) -> DataFrame:
+    """(id, gain) of the pairs that not every executor holds; the gains of an id add up."""
+    pairs, rare, none = model.pairs.filter(F.col("c") < model.common_from), model.rare, F.lit(0).cast("long")
+    after = rare.select("word", (-model.word_log(F.col("c"))).alias("gain"))
+    before = rare.select(F.col("word").alias("before"), (-F.log10(F.col("c") + 1) - F.col("weight_log")).alias("gain"))
+    return (pairs.select("before", "word", "c", F.lit(0.0).alias("gain"))
+            .union(pairs.filter("word < 0").drop("c").join(after, "word").select("before", "word", none, "gain"))
+            .union(pairs.filter("before < 0").drop("c").join(before, "before").select("before", "word", none, "gain"))
+            .mapInArrow(_numbered(sent), "id long, gain double"))
+
+
 def _score(sent):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per text with the sums of what is known here, and one per rarer word or pair to look up."""
@@ -241,15 +282,15 @@ def _score(sent):
                 rows = [token_hashes(t) for t in texts[start:start + 500].to_pylist()]
                 lengths = np.array([len(r) for r in rows])
                 doc, tokens = np.repeat(np.arange(len(rows)), lengths), np.concatenate(rows)
-                at = places(v.words, np.concatenate([[END], tokens]))
-                pairs = pair_numbers(at, len(v.words))  # every text ends with END, and so the next begins after it
-                before, at = at[:-1], at[1:]
+                codes = word_codes(v.words, np.concatenate([[END], tokens]))
+                pairs = pair_numbers(codes[:-1], codes[1:], len(v.words))  # every text ends with END, and so the next begins after it
+                at = codes[1:]
                 pair, rare = places(common, pairs), at < 0
-                whole = (np.where(rare, 0.0, _take(v.word_log, at)) + np.where(before < 0, 0.0, _take(v.weight_log, before))
+                whole = (np.where(rare, 0.0, _take(v.word_log, at) + _take(v.weight_log, at))
                          + np.where(pair < 0, 0.0, _take(gains, pair)))
                 plain = np.where(rare, 0.0, _take(v.plain_log, at))
                 sums = [np.bincount(doc, x, len(rows)) for x in (whole, plain, ~rare)]
-                own, asked = keys[start:start + 500], (pairs >= 0) & (pair < 0)
+                own, asked = keys[start:start + 500], pair < 0
                 ids = np.concatenate([tokens[rare], ~pairs[asked]])
                 yield pa.RecordBatch.from_arrays([
                     pa.concat_arrays([own, own.take(pa.array(np.concatenate([doc[rare], doc[asked]])))]),
@@ -276,16 +317,15 @@ def score(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: str = "t
     parts = docs.select(key, text).mapInArrow(
         _score(sent), f"key {kind}, id long, n_tokens long, whole double, plain double, known double")
     # words have ids from 0 up, pairs below
-    rarer = (model.words.filter(F.col("c") < model.common_from).select(F.col("word").alias("id"), "c", F.lit(0.0).alias("gain"))
-             .union(model.pairs.filter(F.col("c") < model.common_from).mapInArrow(_rarer_pairs(sent), "id long, gain double")
-                    .select("id", F.lit(0).cast("long"), "gain")))
+    rarer = (model.rare.select(F.bitwise_not("word").alias("id"), "c", F.col("weight_log").alias("gain"))
+             .union(pair_gains(model, sent).select("id", F.lit(0).cast("long"), "gain")))
     own, pair, c = F.col("n_tokens") > 0, F.col("id") < 0, F.coalesce("c", F.lit(0))
     return (parts.join(rarer, "id", "left")
             .groupBy("key").agg(
                 F.sum("n_tokens").alias("n_tokens"),
                 F.sum(F.when(own, F.col("known")).otherwise((c > 0).cast("double"))).cast("long").alias("n_known"),
                 F.sum(F.when(own, F.col("plain")).when(pair, 0.0).otherwise(model.plain_log(c))).alias("base_score"),
-                F.sum(F.when(own, F.col("whole")).when(pair, F.coalesce("gain", F.lit(0.0)))
-                      .otherwise(model.word_log(c))).alias("score"))
+                F.sum(F.when(own, F.col("whole")).otherwise(
+                    F.coalesce("gain", F.lit(0.0)) + F.when(pair, 0.0).otherwise(model.word_log(c)))).alias("score"))
             .select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
                     "base_score", "score"))

@@ -209,17 +209,19 @@ def test_language_model_sums_to_one(spark):
     frame = spark.createDataFrame([(t,) for t in texts], "text string")
     for share in (0.0, 0.02):  # with 0.02 most pairs are in the stored table only
         model = katz.fit(frame, share=share)
-        v = model.vocabulary
-        p_word = 10.0 ** v.word_log
-        if not share:
-            assert math.isclose(p_word.sum() + model.unseen, 1, rel_tol=1e-9)
-        pairs, c = (np.array(x) for x in zip(*model.pairs.collect()))
-        before, after = np.divmod(pairs, len(v.words))
-        p_pair = 10.0 ** (v.gains(pairs, c) + v.weight_log[before] + v.word_log[after])
-        for h in range(len(v.words)):
-            own = before == h
-            rest = 1 - p_word[after[own]].sum()
-            assert math.isclose(p_pair[own].sum() + 10.0 ** v.weight_log[h] * rest, 1, rel_tol=1e-9)
+        v, rare = model.vocabulary, {r["word"]: r for r in model.rare.collect()}
+        counts = {**dict(enumerate(v.c.tolist())), **{w: r["c"] for w, r in rare.items()}}
+        weight = {**dict(enumerate(10.0 ** v.weight_log)), **{w: 10.0 ** r["weight_log"] for w, r in rare.items()}}
+        ratio = lambda n, ratios: n * (ratios + [1.0])[min(n, katz.MAX_DISCOUNTED + 1)]
+        p_word = {w: ratio(n, model.ratios) * model.scale / model.n_tokens for w, n in counts.items()}
+        assert math.isclose(sum(p_word.values()) + model.unseen, 1, rel_tol=1e-9)
+        after = defaultdict(dict)
+        for h, w, n in model.pairs.collect():
+            after[h][w] = ratio(n, v.pair_ratios) / (counts[h] + 1)
+        assert set(after) == set(counts)
+        for h, seen in after.items():
+            rest = 1 - sum(p_word[w] for w in seen)
+            assert math.isclose(sum(seen.values()) + weight[h] * rest, 1, rel_tol=1e-9)
 
 
 def test_language_model_scores_match_a_plain_version(spark):
@@ -228,10 +230,9 @@ def test_language_model_scores_match_a_plain_version(spark):
     lists = [[*(t or "").lower().split(), "<end>"] for t in texts]
     counts = Counter(w for words in lists for w in words)
     n, v = sum(counts.values()), len(counts)
-    for share in (0.0, 0.12, 0.15, 1.0):  # the higher, the fewer words are in the vocabulary and pairs in memory
+    for share in (0.0, 0.12, 0.15, 1.0):  # the higher, the fewer words and pairs are in memory
         model = katz.fit(frame.select("text"), share=share)
-        known = {w for w in counts if counts[w] >= share * n}
-        pairs = Counter((h, w) for words in lists for h, w in zip(["<end>", *words], words) if {h, w} <= known)
+        pairs = Counter((h, w) for words in lists for h, w in zip(["<end>", *words], words))
         of_words, of_pairs = (katz.discounts(Counter(x.values())) + [1.0] for x in (counts, pairs))
 
         def p_word(w):
