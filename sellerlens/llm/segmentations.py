@@ -22,6 +22,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -337,6 +338,22 @@ def _ids(pieces: np.ndarray, single: list[int]) -> np.ndarray:
     return np.concatenate([[single[b] for b in chr(-p).encode()] if p < 0 else [p] for p in pieces.tolist()])
 
 
+@lru_cache(maxsize=1)
+def _piece_bytes(vocabulary: Vocabulary) -> pa.Array:
+    """What each piece id stands for."""
+    values = [p.encode() for p in vocabulary.pieces]
+    for b, i in enumerate(vocabulary.single):
+        values[i] = bytes([b])
+    return pa.array(values, pa.binary())
+
+
+def decode(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each row of ids, with the space that begins every text but an empty one; null ids give none."""
+    lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, _piece_bytes(vocabulary).take(ids.flatten())), b"")
+
+
 @lru_cache(maxsize=1)
 def _lattices(vocabulary: Vocabulary, alpha: float) -> Lattices:
     """Kept from task to task for its tables; each task begins without words."""
@@ -357,12 +374,15 @@ def _encode(sent, k: int, alpha: float, batches: Iterator[pa.RecordBatch]) -> It
             ids = [_ids(r[0], sent.value.single).astype(np.int32) for rows in found for r in rows]
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
             own = pa.array(np.repeat(np.arange(end - start), [len(r) for r in found]))
+            pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
+            whole = pa.array([f" {t}".encode() if t else b"" for t in texts[start:end]], pa.binary())
             yield pa.RecordBatch.from_arrays([
                 batch.column(0)[start:end].take(own),
                 pa.array([i + 1 for rows in found for i in range(len(rows))], pa.int32()),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids) if ids else [], pa.int32())),
+                pieces,
                 *(pa.array([r[i] for rows in found for r in rows], pa.float64()) for i in (1, 2, 3)),
-            ], names=["key", "sample", "ids", "log_probability", "noisy_score", "log_inclusion"])
+                pc.equal(decode(pieces, sent.value), whole.take(own)),
+            ], names=["key", "sample", "ids", "log_probability", "noisy_score", "log_inclusion", "decodes"])
             start = end
     lattices.clear()
 
@@ -371,30 +391,25 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, samples: int = 2, alpha: flo
            key: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
     """Up to ``samples`` rows per row of ``docs``, all distinct segmentations, best noisy score first.
 
-    Columns: key, sample (from 1), ids, log_probability, noisy_score, and
+    Columns: key, sample (from 1), ids, log_probability, noisy_score,
     log_inclusion, the log probability that a sample of this size holds the
-    segmentation. A text with fewer segmentations gives as many rows as it has; a
+    segmentation, and decodes, whether the ids decode to the text. A text with fewer segmentations gives as many rows as it has; a
     null or empty text one, without ids. Repeated rows get the same sample.
     """
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
     kind = docs.schema[key].dataType.simpleString()
     found = docs.select(F.col(key), F.col(text), F.xxhash64(F.lit(seed), F.col(key)).alias("seed")).mapInArrow(
         partial(_encode, sent, samples, alpha),
-        f"key {kind}, sample int, ids array<int>, log_probability double, noisy_score double, log_inclusion double")
+        f"key {kind}, sample int, ids array<int>, log_probability double, noisy_score double, log_inclusion double, decodes boolean")
     return found.withColumnRenamed("key", key)
 
 
-def decode_ids(ids: list[int], vocabulary: Vocabulary, values: dict[int, int]) -> str:
-    data = b"".join(bytes([values[i]]) if i in values else vocabulary.pieces[i].encode() for i in ids)
-    return data.decode("utf-8", "replace")[1:]
-
-
 def decoder(docs: DataFrame, vocabulary: Vocabulary):
     """A function from a column of ids to the text; null ids give null."""
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf(StringType())
-    def decode(ids: pa.Array) -> pa.Array:
-        values = {i: b for b, i in enumerate(sent.value.single)}
-        return pa.array([None if x is None else decode_ids(x, sent.value, values) for x in ids.to_pylist()], pa.string())
-    return decode
+    def texts(ids: pa.Array) -> pa.Array:
+        found = zip(ids.is_valid().to_pylist(), decode(ids, sent.value).to_pylist())
+        return pa.array([x.decode("utf-8", "replace")[1:] if valid else None for valid, x in found], pa.string())
+    return texts

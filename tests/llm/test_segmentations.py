@@ -55,7 +55,7 @@ def test_texts_come_back(spark, vocabulary):
     found = sg.encode(docs, vocabulary, samples=3)
     rows = found.withColumn("back", sg.decoder(found, vocabulary)("ids")).drop("ids").collect()
     assert {r["doc_id"] for r in rows} == set(range(len(texts)))
-    assert all(r["back"] == (texts[r["doc_id"]] or "") for r in rows)
+    assert all(r["decodes"] and r["back"] == (texts[r["doc_id"]] or "") for r in rows)
     again = Counter((r["doc_id"], r["sample"], r["noisy_score"]) for r in rows)
     assert set(again.values()) == {2}, "repeated rows get the same sample"
 
