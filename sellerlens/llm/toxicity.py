@@ -37,6 +37,8 @@ BASE_SCORE = 0.01
 STARTS = range(3, 9)
 #: How many distinct words of a text share a feature, in steps.
 LEVELS = (1, 2, 3, 5)
+#: Disguised words with more different characters in a row than this are left as they are.
+MAX_SLOTS = 60
 #: Restored words that a task remembers.
 MEMORY = 200_000
 
@@ -124,7 +126,9 @@ def restore(word: str, model: np.ndarray) -> str:
 def clean_word(word: str, model: np.ndarray) -> str:
     """A lower-case word without punctuation around it, restored if it looks disguised."""
     word = SYMBOL_RUN.sub("", word).strip(EDGES)
-    if (word.isalpha() and not LETTER_RUN.search(word)) or not any(map(str.isalpha, word)) or len(word) > 60:
+    if (word.isalpha() and not LETTER_RUN.search(word)) or not any(map(str.isalpha, word)):
+        return word
+    if len(word) > MAX_SLOTS and len(readings(word)) > MAX_SLOTS:
         return word
     return restore(word, model)
 

@@ -192,6 +192,11 @@ def test_disguised_words_are_found(spark, toxic_rows):
     assert kept.columns == docs.columns and kept.count() == 450
 
 
+def test_words_stretched_by_a_long_run_are_restored():
+    each_letter_costs = np.full((toxicity.LETTERS,) * 3, -1.0)
+    assert toxicity.clean_word("di" + "m" * 500 + "wit", each_letter_costs) == "dimwit"
+
+
 def test_nothing_to_learn_from(spark):
     docs, none = docs_of(spark, [(1, "some text", "s"), (2, None, None)]), "doc_id long, toxic int"
     for labels in ([], [(1, 0)], [(1, 1), (7, 0)]):
