@@ -12,13 +12,13 @@ the blocked share of all urls of the host, is high enough blocks the urls that n
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerlens.llm.common import look_up, stored
 
-#: Segments of a path that are told apart; what follows counts as one segment.
-DEPTH = 6
 #: A branch with a smaller share of its parent's urls is generalised, unless its blocked share differs.
 MIN_SHARE = 0.05
 #: Standard errors by which a branch's blocked share must differ from its siblings', if it has just one.
@@ -66,26 +66,28 @@ def templates(urls: DataFrame) -> DataFrame:
     """For (host, segments, n, examples, blocked) add ``template``, the generalised segments.
 
     One pass per level of the tree; each groups by host, template so far and segment.
+    A path that is alone in its branch keeps the rest of its segments at once.
     """
-    level = urls.withColumn("template", F.array().cast("array<string>"))
-    for depth in range(1, DEPTH + 1):
-        level = level.withColumn("segment", F.get("segments", F.lit(depth - 1)))
+    level, done = urls.withColumn("template", F.array().cast("array<string>")), []
+    while True:
+        level = level.withColumn("segment", F.get("segments", F.size("template")))
+        done.append(level.filter("segment is null").drop("segment"))
+        level = level.filter("segment is not null")
         sums = [F.sum(c).alias(f"_{c}") for c in ("n", "examples", "blocked")]
-        branches = stored(level.filter("segment is not null").groupBy("host", "template", "segment").agg(*sums), "branches")
+        branches = stored(level.groupBy("host", "template", "segment").agg(*sums, F.count("*").alias("_paths")), "branches")
         if branches.isEmpty():
-            break
+            return reduce(DataFrame.union, done)
         parents = branches.groupBy("host", "template").agg(
-            F.count("*").alias("siblings"), *[F.sum(f"_{c}").alias(f"all_{c}") for c in ("n", "examples", "blocked")])
+            F.count("*").alias("siblings"), F.sum("_paths").alias("all_paths"), *[F.sum(f"_{c}").alias(f"all_{c}") for c in ("n", "examples", "blocked")])
         partly = (F.col("all_examples") > 0) & (F.col("all_examples") < F.col("all_n"))
         own = (_differs("n") | _differs("examples") | (F.col("siblings") == 1)
                | (partly & (F.col("_n") >= MIN_SHARE * F.col("all_n"))))
         kept = stored(look_up(branches, stored(parents, "parents"), ["host", "template"]).filter(own)
-                      .select("host", "template", "segment", F.lit(True).alias("own")), "kept_branches")
-        step = F.when(F.col("own"), F.col("segment")).otherwise("*")
+                      .select("host", "template", "segment", F.lit(True).alias("own"), (F.col("all_paths") == 1).alias("alone")), "kept_branches")
+        step = F.when(F.col("alone"), F.slice("segments", F.size("template") + 1, F.size("segments"))).otherwise(
+            F.array(F.when(F.col("own"), F.col("segment")).otherwise("*")))
         level = stored(look_up(level, kept, ["host", "template", "segment"])
-                       .withColumn("template", F.when(F.col("segment").isNull(), F.col("template"))
-                                   .otherwise(F.concat("template", F.array(step)))).drop("own", "segment"), "levels")
-    return level.drop("segment")
+                       .withColumn("template", F.concat("template", step)).drop("own", "alone", "segment"), "levels")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id", url: str = "url") -> DataFrame:
@@ -102,7 +104,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id", ur
     paths = stored(seen.groupBy("host", "path").agg(
         F.count("*").alias("n"), F.count("ruled").alias("examples"),
         F.sum((F.coalesce("ruled", F.lit("")) == "block").cast("long")).alias("blocked"))
-        .withColumn("segments", F.filter(F.split("path", "/", DEPTH + 1), lambda s: s != "")), "paths")
+        .withColumn("segments", F.filter(F.split("path", "/"), lambda s: s != "")), "paths")
     found = templates(paths)
     hosts = stored(found.groupBy("host").agg(F.sum("blocked").alias("host_blocked"), F.sum("n").alias("host_n")), "hosts")
     purity = (F.col("blocked") + PRIOR * (F.col("host_blocked") + 1) / (F.col("host_n") + PRIOR)) / (F.col("examples") + PRIOR)

@@ -83,6 +83,13 @@ def test_sections_without_examples_are_not_blocked_with_others(spark):
     assert all(r["verdict"] == ("block" if r["path"].startswith("/de/") else "allow") for r in rows)
 
 
+def test_ids_deep_in_a_path_are_generalised(spark):
+    urls = [f"http://shop.test/a/b/c/d/e/f/g/{i}/x/{i}" for i in range(30)] + ["http://alone.test" + "/a" * 300]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_templates.judge_urls(pages, {}).collect()
+    assert {r["template"] for r in rows} == {"/a/b/c/d/e/f/g/*/x/*", "/a" * 300}
+
+
 def test_small_sections_with_evidence_keep_their_template(spark):
     urls = [f"http://shop.test/s{section}/{i}" for section in range(40) for i in range(30)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
