@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.llm import (host_quality, katz, mixing, segmentations, simhash, token_rollup, toxicity,
-                            url_templates, vector_search, warc)
+from sellerlens.llm import (hard_negatives, host_quality, katz, mixing, segmentations, simhash, token_files, token_rollup,
+                            toxicity, url_templates, vector_search, warc, whitening)
 from sellerlens.llm.common import read
 from sellerlens.session import work_path
 
@@ -90,3 +90,39 @@ def archive_derivatives(spark: SparkSession, data_dir: str) -> DataFrame:
         warc.record_id(F.lit("response"), F.col("page_id")).alias("record_id"), F.col("url").alias("target_uri"),
         F.lit(None).cast("string").alias("date"), F.create_map(F.lit("page-id"), F.col("page_id").cast("string")).alias("headers"),
         F.col("html").alias("payload")))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the 32 directions in which all vary most, scaled to variance one.
+
+    Vectors are rounded to 64ths first, so that sums are exact. ``deviation`` is null where it outgrows a long.
+    """
+    levels = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("long") + 1_000_000)
+    rows = read(spark, data_dir, "embeddings").filter(whitening.finite(F.col("embedding"), 2.0 ** 40)).select("vec_id", levels.alias("levels"))
+    model = whitening.fit(rows, "levels")
+    squares = F.transform(F.arrays_zip("levels", F.array(*map(F.lit, model.sums)).cast("array<bigint>").alias("sums")),
+                          lambda x: F.try_subtract(F.try_multiply(F.lit(model.n).cast("long"), x["levels"]), x["sums"]))
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.values]).cast("array<double>")
+    return (whitening.whiten(rows, model, "vec_id", "levels")
+            .select("vec_id", F.aggregate(squares, F.lit(0).cast("long"), lambda s, x: F.try_add(s, F.try_multiply(x, x))).alias("deviation"),
+                    F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, "place").alias("explained"), F.lit(whitening.identity_error(rows, model, "levels")).alias("identity_error")))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for the five nearest rows of every fiftieth vector. Every seventh row has a wrong label on purpose."""
+    rows = read(spark, data_dir, "embeddings").withColumn(
+        "label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return hard_negatives.mine(rows, F.col("vec_id") % 50 == 0)
+
+
+def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the files that hold them."""
+    with open(_tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    folder = work_path(spark, "llm", f"token_files-{uuid.uuid4().hex}")
+    encoded = token_files.encode(read(spark, data_dir, "documents"), tokenizer, end_id=2)
+    token_files.write_files(encoded, folder, token_files.vocabulary_bits(tokenizer))
+    return token_files.read_files(spark, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
