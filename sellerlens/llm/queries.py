@@ -122,7 +122,6 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     with open(_tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
     folder = work_path(spark, "llm", f"token_files-{uuid.uuid4().hex}")
-    encoded = token_files.encode(read(spark, data_dir, "documents"), tokenizer, end_id=2)
-    token_files.write_files(encoded, folder, token_files.vocabulary_bits(tokenizer))
+    token_files.write_files(read(spark, data_dir, "documents"), tokenizer, folder, end_id=2)
     return token_files.read_files(spark, folder).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -32,12 +32,19 @@ from sellerlens.llm.common import stored
 
 MAGIC = b"TOKENID1"
 BLOCK_IDS = 1 << 16
-#: Ids that a file has, about.
-FILE_IDS = 1 << 25
+#: Text that a file has the ids of, about.
+FILE_BYTES = 1 << 25
 #: Ids that a reader hands on together, unless one document has more.
 READ_IDS = 1 << 20
-#: Words that a task remembers, and their longest length in bytes.
-MEMORY, MAX_WORD = 500_000, 64
+#: Words that a worker remembers.
+MEMORY = 500_000
+#: Texts whose words are looked up together.
+TEXTS = 200
+#: How the tokens that end a word end, and how the names of special tokens begin.
+WORD_END, SPECIAL = "</w>", b"<|"
+MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+
+_FOLD = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -139,39 +146,65 @@ class Reader:
         return np.concatenate([np.zeros(0, np.uint32), *found])[first - skip:last - skip]
 
 
-class _Words(dict):
-    """The ids of words as bytes, encoded when first asked for."""
+class Words:
+    """The ids of words as bytes, for a tokenizer that never joins what white space parts."""
 
     def __init__(self, tokenizer: str, width: int):
-        super().__init__()
-        self.tokenizer, self.width = Tokenizer.from_str(tokenizer), width
-
-    def __missing__(self, word: bytes) -> bytes:
-        found = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        found = np.array(found, "<u4").view(np.uint8).reshape(-1, 4)[:, :self.width].tobytes()
-        if len(word) <= MAX_WORD:
-            self[word] = found
-        return found
-
-
-def encode(docs: DataFrame, tokenizer: str, end_id: int | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: the key and ``ids``, as little-endian numbers of id_bytes() bytes.
-
-    ``tokenizer`` is the JSON text of one that never joins what white space parts, so
-    each word is encoded once. ``end_id`` follows each document. A null text is empty.
-    """
-    width = id_bytes(vocabulary_bits(tokenizer))
-    sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    end = b"" if end_id is None else end_id.to_bytes(width, "little")
-    memory: list[_Words] = []
-
-    @F.arrow_udf("binary")
-    def ids(texts: pa.Array) -> pa.Array:
-        if not memory or len(memory[0]) > MEMORY:
-            memory[:] = [_Words(sent.value, width)]
-        known = memory[0].__getitem__
-        return pa.array([b"".join(map(known, (t or "").encode().split())) + end for t in texts.to_pylist()], pa.binary())
-    return docs.select(key, ids(F.col(text)).alias("ids"))
+        self.known: dict[bytes, bytes] = {}
+        self.source, self.width, self.tokenizer = tokenizer, width, Tokenizer.from_str(tokenizer)
+        ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[ends] = True
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _bytes(self, ids: np.ndarray) -> bytes:
+        return ids.view(np.uint8).reshape(-1, 4)[:, :self.width].tobytes()
+
+    def _learn_plain(self, words: list[bytes]) -> None:
+        """Encode words of letters together; a token that ends a word parts them."""
+        ids = self._ids(b" ".join(words).decode())
+        cuts = (np.flatnonzero(self.ends[ids]) + 1).tolist()
+        if len(cuts) == len(words):
+            data = self._bytes(ids)
+            for word, start, end in zip(words, [0, *cuts], cuts):
+                self.known[word] = data[start * self.width:end * self.width]
+
+    def learn(self, words: set[bytes]) -> None:
+        """Encode words. Case doesn't count, and marks after an unaccented letter or digit are words of their own."""
+        new, cuts = set(), {}
+        for word in words:
+            if SPECIAL in word:
+                new.add(word)
+                continue
+            low = word.translate(_FOLD)
+            stem = low.rstrip(MARKS)
+            cuts[word] = cut = len(stem) if stem[-1:].isalnum() else len(low)
+            new.add(low[:cut])
+            new.add(low[cut:])
+        new = new.difference(self.known)
+        plain = [w for w in new if w.isalpha() or w.decode().isalpha()]
+        for start in range(0, len(plain), 1000):
+            self._learn_plain(plain[start:start + 1000])
+        for word in new.difference(self.known):
+            self.known[word] = self._bytes(self._ids(word.decode()))
+        for word, cut in cuts.items():
+            low = word.translate(_FOLD)
+            self.known[word] = self.known[low[:cut]] + self.known[low[cut:]]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each whole text; the words of all of them are looked up together."""
+        words = [(t or "").encode().split() for t in texts]
+        asked = set().union(*words)
+        if len(self.known) + len(asked) > MEMORY:
+            self.known.clear()
+        self.learn(asked.difference(self.known))
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+
+
+#: What a worker has learned, kept for its next task.
+_KNOWN: list[Words] = []
 
 
 def vocabulary_bits(tokenizer: str) -> int:
@@ -179,44 +212,48 @@ def vocabulary_bits(tokenizer: str) -> int:
     return max(1, (Tokenizer.from_str(tokenizer).get_vocab_size() - 1).bit_length())
 
 
-def id_bytes(bits: int) -> int:
-    return -(-bits // 8)
-
-
-def _write(folder: str, bits: int):
-    width = id_bytes(bits)
+def _write(sent, folder: str, bits: int, end_id: int | None):
+    width = -(-bits // 8)
+    end = b"" if end_id is None else end_id.to_bytes(width, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One file per task, with a name that no other attempt at the task uses."""
+        if not _KNOWN or _KNOWN[0].source != sent.value:
+            _KNOWN[:] = [Words(sent.value, width)]
         system, path = fs.FileSystem.from_uri(folder)
         system.create_dir(path)
-        task, writer = TaskContext.get(), None
+        task = TaskContext.get()
         name = f"{task.partitionId():06d}-{task.taskAttemptId()}.ids"
         with system.open_output_stream(f"{path}/{name}") as sink:
             writer = Writer(sink, bits)
             for batch in batches:
-                keys, ids = batch.column(0), batch.column(1)
-                lengths = np.array([len(x) // width for x in ids.to_pylist()], np.int64)
-                flat = np.frombuffer(b"".join(ids.to_pylist()), np.uint8).reshape(-1, width)
-                wide = np.pad(flat, ((0, 0), (0, 4 - width))).view("<u4").reshape(-1)
-                writer.add(keys.fill_null(0).to_numpy(), keys.null_count, lengths, wide)
+                for start in range(0, len(batch), TEXTS):
+                    keys, texts = (batch.column(i).slice(start, TEXTS) for i in range(2))
+                    found = [ids + end for ids in _KNOWN[0].encode(texts.to_pylist())]
+                    narrow = np.frombuffer(b"".join(found), np.uint8).reshape(-1, width)
+                    ids = np.pad(narrow, ((0, 0), (0, 4 - width))).view("<u4").reshape(-1)
+                    writer.add(keys.fill_null(0).to_numpy(), keys.null_count, np.array([len(x) // width for x in found], np.int64), ids)
             n_docs, n_ids = writer.close()
         yield pa.RecordBatch.from_arrays(
             [pa.array([x]) for x in (task.partitionId(), name, n_docs, n_ids)], names=["place", "name", "n_docs", "n_ids"])
     return write
 
 
-def write_files(encoded: DataFrame, folder: str, bits: int, key: str = "doc_id", file_ids: int = FILE_IDS) -> None:
-    """Write the rows of encode() to files in ``folder``, which all executors reach, by rising key.
+def write_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int | None = None, key: str = "doc_id", text: str = "text",
+                file_bytes: int = FILE_BYTES) -> None:
+    """Encode the texts of ``docs`` to files in ``folder``, which all executors reach, by rising key.
 
-    Rows without a key come first; rows that repeat a key stand side by side. Files have
-    about ``file_ids`` ids, so a task holds little more, whatever the number of rows.
+    ``tokenizer`` is the JSON text of one that never joins what white space parts.
+    ``end_id`` follows each document; a null text has nothing else. Rows without a key
+    come first, rows that repeat a key stand side by side. A file has the ids of about
+    ``file_bytes`` of text, so a task holds little more, whatever the number of rows.
     """
-    encoded = stored(encoded.select(F.col(key).cast("long").alias("key"), "ids"), "encoded")
-    total = encoded.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
-    order = ["key", F.xxhash64("ids"), "ids"]
-    dealt = encoded.repartitionByRange(max(1, -(-total // (id_bytes(bits) * file_ids))), *order[:2]).sortWithinPartitions(*order)
-    files = stored(dealt.mapInArrow(_write(folder, bits), "place long, name string, n_docs long, n_ids long"), "written_files")
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    order = ["key", F.xxhash64("text"), "text"]
+    dealt = rows.repartitionByRange(max(1, -(-total // file_bytes)), *order[:2]).sortWithinPartitions(*order)
+    write = _write(docs.sparkSession.sparkContext.broadcast(tokenizer), folder, vocabulary_bits(tokenizer), end_id)
+    files = stored(dealt.mapInArrow(write, "place long, name string, n_docs long, n_ids long"), "written_files")
     before = F.sum("n_ids").over(Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1))  # one row per file
     files.withColumn("start", F.coalesce(before, F.lit(0))).write.parquet(f"{folder}/files")
 

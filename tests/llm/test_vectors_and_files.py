@@ -135,12 +135,11 @@ def test_files_hold_what_the_tokenizer_gives(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
     texts = ["Hello,  World's\tend", None, "", "  ", "a\x0bb\x1cc d é", "é ́x İ ΣΣ", "123 45.6!?",
-             "made up <|endoftext|> marker", "\U0001f600中文  ", "x" * 5000, "many words " * 30_000, "same", "same"]
-    rows = [(7 * i % 13, t, 0) for i, t in enumerate(texts)] + [(None, "no key", 0), (11, "again", 0), (11, "again", 0)]
+             "made up <|endoftext|> marker <|x|>", "It's DON'T dogs' é, é.' it's'", "1a2 a1, _x_ \"q\" ñ...", "\U0001f600中文  ", "x" * 5000, "many words " * 30_000, "same", "same"]
+    rows = [(7 * i % 17, t, 0) for i, t in enumerate(texts)] + [(None, "no key", 0), (11, "again", 0), (11, "again", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int")
     folder = work_path(spark, "token-files-test", uuid.uuid4().hex)
-    encoded = token_files.encode(docs, tokenizer, end_id=2)
-    token_files.write_files(encoded, folder, token_files.vocabulary_bits(tokenizer), file_ids=1000)
+    token_files.write_files(docs, tokenizer, folder, end_id=2, file_bytes=1000)
     found = token_files.read_files(spark, folder).orderBy("start").collect()
     plain = Tokenizer.from_str(tokenizer)
     ids = lambda t: [*plain.encode(t or "", add_special_tokens=False).ids, 2]
@@ -153,5 +152,5 @@ def test_files_hold_what_the_tokenizer_gives(spark):
         at += len(r["ids"]) // 4
     assert zlib.crc32(found[0]["ids"]) == zlib.crc32(np.array(ids("no key"), "<u4").tobytes())
     none = work_path(spark, "token-files-test", uuid.uuid4().hex)
-    token_files.write_files(encoded.limit(0), none, 16)
+    token_files.write_files(docs.limit(0), tokenizer, none)
     assert token_files.read_files(spark, none).count() == 0
