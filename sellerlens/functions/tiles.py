@@ -1,40 +1,28 @@
 """Exact equal-count tiles (SQL ``NTILE``) without a single-partition window.
 
-``ntile(n).over(Window.orderBy(...))`` moves every row to one task. Here the
-sort key is cut into buckets of similar size at boundary keys taken from a
-seeded sample (at most ``buckets - 1`` keys reach the driver). A row's bucket
-is a fixed function of its key, so the plan is deterministic and can be
-re-run after a lost task. Rows are numbered inside their bucket, the small
-per-bucket counts give each bucket's starting offset, and position ``i`` of
-``N`` rows maps to the tile arithmetically:
-
-    q, r = divmod(N, tiles)
-    tile = i // (q + 1) + 1                  if i < r * (q + 1)
-         = r + (i - r * (q + 1)) // q + 1    otherwise
-
-With ``group_by`` the same is done within each group; a group holding most
-rows is still spread over many buckets.
+``ntile(n).over(Window.orderBy(...))`` moves every row to one task. A tile is also all
+that lies between two keys of the sort order, so it is enough to know the ``tiles - 1``
+keys at which the next tile starts: each row then finds its tile by comparing itself with
+them, and no row is shuffled or numbered. The keys are selected by counting: cut the order at keys of a
+sample, count the rows of each part, go on with the parts that hold a wanted place, and
+sort what is left once it is small.
+
+Where rows need a place of their own instead of a tile, the order is cut into buckets
+that many tasks number side by side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 #: Buckets that a sort key is cut into, whatever the cluster's size: the plan stays the same.
 BUCKETS = 64
-
-
-def tile_expr(position: Column, total: Column, tiles: int) -> Column:
-    """1-based tile of 0-based ``position`` among ``total`` rows, larger tiles first."""
-    n = F.lit(tiles).cast("long")
-    q = F.floor(total / n).cast("long")
-    r = total - q * n
-    head = r * (q + 1)
-    first = F.floor(position / (q + 1)).cast("long") + 1
-    rest = r + F.floor((position - head) / F.greatest(q, F.lit(1))).cast("long") + 1
-    return F.when(position < head, first).otherwise(rest).cast("int")
+#: Keys that the driver sorts itself.
+SORTED_KEYS = 50_000
 
 
 def _after(cols: list[str], descending: list[bool], cut) -> Column:
@@ -111,55 +99,126 @@ def key_buckets(df: DataFrame, cols: list[str], descending: list[bool] | None =
     return _bucket_of(cols, descending, cuts["key"])
 
 
+def _sorted(keys: Iterable[Row], cols: list[str], descending: list[bool]) -> list[Row]:
+    """Keys in Spark's order: nulls first, or last where descending."""
+    keys = list(keys)
+    for c, d in reversed(list(zip(cols, descending))):
+        keys.sort(key=lambda r: (r[c] is not None, r[c]), reverse=d)
+    return keys
+
+
+def keys_at(df: DataFrame, cols: list[str], descending: list[bool], places: Iterable[int], tolerance: int = 0,
+            buckets: int = BUCKETS, sorted_keys: int | None = None, sample_per_bucket: int = 200) -> dict[int, Row]:
+    """The sort keys at the given places (from 0) of the order of ``df``, by place.
+
+    Each round counts the rows between keys of a sample and keeps those of the parts that
+    hold a wanted place, about a sixteenth for four places. Up to ``sorted_keys`` rows
+    are then sorted on the driver. With ``tolerance`` a key may be that many places off,
+    which saves rounds. Keys should be unique.
+    """
+    sorted_keys = sorted_keys or SORTED_KEYS
+    rows, n, found = df.select(*cols), df.count(), {}
+    wanted = {p: p for p in places if 0 <= p < n}  # place -> place among the rows that are left
+    seed = 11
+    buckets = max(buckets, 4 * len(wanted))
+    while wanted and n > max(sorted_keys, 16 * len(wanted)):
+        cuts = _cut_points(rows, {"key": (cols, descending)}, buckets, n, sample_per_bucket, seed)["key"]
+        bucket = _bucket_of(cols, descending, cuts)
+        sizes = dict(rows.groupBy(bucket).count().collect())
+        kept, left, start, dropped = [], {}, 0, 0
+        for b in range(len(cuts) + 1):
+            size = sizes.get(b, 0)
+            inside = {p: at - dropped for p, at in wanted.items() if start <= at < start + size}
+            if inside and b and (size <= tolerance or (size == n and len(set(cuts)) == 1)):  # near enough, or all keys are equal
+                found |= dict.fromkeys(inside, cuts[b - 1])
+                inside = {}
+            if inside:
+                kept.append(b)
+                left |= inside
+            else:
+                dropped += size
+            start += size
+        rows, n, wanted, seed = rows.filter(bucket.isin(kept)), n - dropped, left, seed + 1
+    if wanted:
+        keys = _sorted(rows.collect(), cols, descending)
+        found |= {p: keys[at] for p, at in wanted.items()}
+    return found
+
+
+def _starts(n: int, tiles: int) -> list[int]:
+    """Where the tiles after the first start among ``n`` rows; larger tiles come first."""
+    return [t * (n // tiles) + min(t, n % tiles) for t in range(1, tiles)]
+
+
+def _reaches(cols: list[str], descending: list[bool], cut: Column) -> Column:
+    """True when a row's key sorts at or after the struct ``cut``; a null ``cut`` is never reached."""
+    cond = F.lit(True)
+    for c, d in reversed(list(zip(cols, descending))):
+        row, key = F.col(c), cut[c]
+        ahead = (row < key) | (row.isNull() & key.isNotNull()) if d else (row > key) | (row.isNotNull() & key.isNull())
+        cond = F.coalesce(ahead, F.lit(False)) | (row.eqNullSafe(key) & cond)
+    return cut.isNotNull() & cond
+
+
 def add_tiles(df: DataFrame, specs: dict[str, list[tuple[str, bool]]], tiles: int = 5,
-              group_by: list[str] | None = None, buckets: int | None = None,
-              sample_per_bucket: int = 200, seed: int = 11) -> DataFrame:
+              group_by: list[str] | None = None, tolerance: float = 0.0, **selection) -> DataFrame:
     """Add one exact tile column per entry of ``specs`` (name -> key).
 
     Each key lists (column, descending) pairs forming a total order (end with
     a unique column). ``group_by`` forms tiles within each group (NULL is a
-    group of its own), like ``ntile`` over ``Window.partitionBy(group_by)``.
-    ``df`` is read several times, so it should be materialized (checkpointed
-    or stored); every column is then computed from it directly.
+    group of its own), like ``ntile`` over ``Window.partitionBy(group_by)``;
+    every group that the driver can't sort is searched by itself. ``tolerance`` is the
+    share of a group's rows by which a tile may start too early. ``df`` is read several
+    times, so it should be materialized. ``selection`` goes to keys_at().
     """
     group_by = list(group_by or [])
-    n_buckets = buckets or BUCKETS
-    total = df.count()
-    renamed = {g: f"_tile_g{i}" for i, g in enumerate(group_by)}
-    keys = {name: (group_by + [c for c, _ in key], [False] * len(group_by) + [d for _, d in key])
-            for name, key in specs.items()}
-    all_cuts = _cut_points(df, keys, n_buckets, total, sample_per_bucket, seed)
-    out = df
-    for name, (cols, desc) in keys.items():
-        order = [F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_first() for c, d in zip(cols, desc)]
-        bucket = _bucket_of(cols, desc, all_cuts[name])
-        sizes = (df.withColumn("_tile_b", bucket).groupBy("_tile_b", *group_by)
-                 .agg(F.count(F.lit(1)).alias("_tile_n")))
-        within = Window.partitionBy(*group_by).orderBy("_tile_b")
-        # One row per (bucket, group) pair; adaptive execution broadcasts them if they are few.
-        offsets = sizes.select(
-            F.col("_tile_b").alias("_tile_b2"), *[F.col(g).alias(a) for g, a in renamed.items()],
-            F.coalesce(F.sum("_tile_n").over(within.rowsBetween(Window.unboundedPreceding, -1)),
-                       F.lit(0)).alias("_tile_off"),
-            F.sum("_tile_n").over(Window.partitionBy(*group_by)).alias("_tile_total"))
-        local = Window.partitionBy("_tile_b", *group_by).orderBy(*order)
-        numbered = (out.withColumn("_tile_b", bucket)
-                    .withColumn("_tile_local", F.row_number().over(local) - 1))
-        cond = [F.col("_tile_b") == F.col("_tile_b2")]
-        cond += [F.col(g).eqNullSafe(F.col(a)) for g, a in renamed.items()]
-        position = F.col("_tile_off") + F.col("_tile_local")
-        kept = out.columns
-        out = (numbered.join(offsets, cond)
-               .withColumn(name, tile_expr(position, F.col("_tile_total"), tiles))
-               .select(*kept, name))
-    return out
+    keys = {name: ([c for c, _ in key], [d for _, d in key]) for name, key in specs.items()}
+    needed = list(dict.fromkeys([*group_by, *(c for cols, _ in keys.values() for c in cols)]))
+    sizes = {tuple(r[g] for g in group_by): r["count"] for r in df.groupBy(*group_by).count().collect()}
+    groups: dict[tuple, list[Row]] = {}
+    if sum(sizes.values()) <= selection.get("sorted_keys", SORTED_KEYS):  # one pass gets the keys of all groups and tiles
+        for row in df.select(*needed).collect():
+            groups.setdefault(tuple(row[g] for g in group_by), []).append(row)
+    cuts = []
+    for group, n in sizes.items():
+        places, found = _starts(n, tiles), []
+        for cols, desc in keys.values():
+            if group in groups:
+                own = _sorted(groups[group], cols, desc)
+                at = {p: own[p] for p in places if p < n}
+            else:
+                mine = df
+                for g, value in zip(group_by, group):
+                    mine = mine.filter(F.col(g).eqNullSafe(F.lit(value)))
+                at = keys_at(mine, cols, desc, places, int(tolerance * n), **selection)
+            found += [tuple(at[p][c] for c in cols) if p in at else None for p in places]
+        cuts.append((*group, *found))
+    kinds = {f.name: f.dataType for f in df.schema}
+    names = [(name, f"_cut_{i}_{t}") for i, name in enumerate(keys) for t in range(1, tiles)]
+    schema = StructType([StructField(f"_cut_{g}", kinds[g]) for g in group_by]
+                        + [StructField(cut, StructType([StructField(c, kinds[c]) for c in keys[name][0]])) for name, cut in names])
+    if group_by:
+        table = df.sparkSession.createDataFrame(cuts, schema)
+        same = F.lit(True)
+        for g in group_by:
+            same = same & F.col(g).eqNullSafe(F.col(f"_cut_{g}"))
+        joined, cut_of = df.join(table, same), {cut: F.col(cut) for _, cut in names}
+    else:
+        joined, cut_of = df, {}
+        for (name, cut), key in zip(names, cuts[0] if cuts else [None] * len(names)):
+            fields = [F.lit(v).cast(kinds[c]).alias(c) for c, v in zip(keys[name][0], key or ())]
+            cut_of[cut] = F.struct(*fields) if key else None
+    tile = {name: F.lit(1) for name in keys}
+    for name, cut in names:
+        if cut_of[cut] is not None:
+            tile[name] = tile[name] + _reaches(*keys[name], cut_of[cut]).cast("int")
+    return joined.select(*df.columns, *[c.alias(name) for name, c in tile.items()])
 
 
 def add_tile(df: DataFrame, key: list[tuple[str, bool]], name: str, tiles: int = 5,
-             group_by: list[str] | None = None, buckets: int | None = None,
-             sample_per_bucket: int = 200, seed: int = 11) -> DataFrame:
+             group_by: list[str] | None = None, **selection) -> DataFrame:
     """Add column ``name``: the exact tile of each row under ``key`` (see :func:`add_tiles`)."""
-    return add_tiles(df, {name: key}, tiles, group_by, buckets, sample_per_bucket, seed)
+    return add_tiles(df, {name: key}, tiles, group_by, **selection)
 
 
 def add_positions(df: DataFrame, group: str, key: list[tuple[str, bool]], name: str) -> DataFrame:

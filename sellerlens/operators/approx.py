@@ -7,14 +7,12 @@ small sketch per group and task whatever the group's size.
 
 from __future__ import annotations
 
-from os.path import commonprefix
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellerlens.functions.exprs import month_start
-from sellerlens.session import checkpoint_root
 from sellerlens.operators.bases import TS, delivered_lines, known_seller_lines
+from sellerlens.operators.rfm import rfm_scores
 from sellerlens.sources.tables import Marketplace
 
 
@@ -56,48 +54,11 @@ def hot_sellers_approx(items: DataFrame, min_share: float = 0.01) -> DataFrame:
                     (F.col("line_count") / total).alias("share")))
 
 
-def approx_tile(df: DataFrame, value: Column, name: str, total: int, tiles: int = 5, accuracy: int = 10_000) -> DataFrame:
-    """Tile rows by ``value`` between cut points from one quantile sketch over all rows.
-
-    Sketches merge, so nothing is sorted or shuffled; a cut point lies within
-    ``total / accuracy`` rows of its exact place, at every size.
-    """
-    if not total:
-        return df.withColumn(name, F.lit(1))
-    ends = [sum(total // tiles + (i < total % tiles) for i in range(t)) for t in range(1, tiles)]
-    cuts = df.agg(F.percentile_approx(value, [(end - 0.5) / total for end in ends], accuracy)).first()[0]
-    return df.withColumn(name, sum((F.when(value > cut, 1).otherwise(0) for cut in cuts), F.lit(1)))
-
-
-def rfm_scores_approx(metrics: DataFrame, tiles: int = 5) -> DataFrame:
-    """RFM quintile scores from approximate cut points, with the sort orders, seller_id
-    tie-break and overrides of the exact scores.
+def rfm_scores_approx(metrics: DataFrame, tiles: int = 5, tolerance: float = 0.004) -> DataFrame:
+    """RFM quintile scores whose tiles start at most ``tolerance`` of all sellers too early.
 
-    A sort key is one number: the figure, then a few characters of the seller id,
-    which split even a figure that most sellers share. The per-seller table
-    is written once to the shared folder and read by each pass.
+    Sort orders, the seller_id tie-break and overrides are those of the exact scores; the
+    search for the tiles' first keys just ends sooner.
     """
-    checkpoint_root(metrics.sparkSession)
-    metrics = metrics.checkpoint(eager=True)
-    n = metrics.count()
-
-    low, high = metrics.agg(F.min("seller_id"), F.max("seller_id")).first()
-    start = len(commonprefix([low or "", high or ""])) + 1
-    # four characters from where ids begin to differ; letters and digits keep their order
-    tie = F.lit(0)
-    for i in range(start, start + 4):
-        tie = tie * 77 + F.least(F.greatest(F.ascii(F.substring("seller_id", i, 1)) - 47, F.lit(0)), F.lit(76))
-
-    def key(figure: Column) -> Column:
-        return figure.cast("double") * 77.0 ** 4 + tie
-
-    # without a purchase there is no recency; such sellers come last
-    scored = approx_tile(metrics, key(F.coalesce(-F.col("recency_days"), F.lit(1_000_000))), "_r", n, tiles)
-    scored = approx_tile(scored, key(F.col("frequency")), "_f", n, tiles)
-    scored = approx_tile(scored, key(F.col("monetary") * 100), "_m", n, tiles)
-    idle = F.col("frequency") == 0
-    return scored.select(
-        "seller_id", "recency_days", "frequency", "monetary",
-        F.when(idle, 1).otherwise(F.col("_r")).cast("int").alias("recency_score"),
-        F.when(idle, 1).otherwise(F.col("_f")).cast("int").alias("frequency_score"),
-        F.when(F.col("monetary") == 0, 1).otherwise(F.col("_m")).cast("int").alias("monetary_score"))
+    scores = rfm_scores(metrics, tiles, tolerance=tolerance)
+    return scores.select("seller_id", "recency_days", "frequency", "monetary", "recency_score", "frequency_score", "monetary_score")

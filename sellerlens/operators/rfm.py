@@ -96,13 +96,14 @@ def rfm_metrics(m: Marketplace, as_of: str = AS_OF, no_order_days: int = 365,
     )
 
 
-def rfm_scores(metrics: DataFrame, tiles: int = 5, group_by: list[str] | None = None) -> DataFrame:
+def rfm_scores(metrics: DataFrame, tiles: int = 5, group_by: list[str] | None = None, tolerance: float = 0.0) -> DataFrame:
     """Quintile scores: 5 is the most recent, most orders or most revenue.
 
     Every seller takes a place in each sort (ties broken by seller_id), then
     sellers without orders are forced to 1 for recency and frequency and
     sellers without revenue to 1 for money. With ``group_by`` the tiles are
-    formed within each group instead of over all sellers.
+    formed within each group instead of over all sellers. ``tolerance`` is that of
+    :func:`add_tiles`.
     """
     # The per-seller table is written once to the shared folder: the three
     # scores read it instead of re-running the item join and aggregation.
@@ -112,7 +113,7 @@ def rfm_scores(metrics: DataFrame, tiles: int = 5, group_by: list[str] | None =
         "_r": [("recency_days", True), ("seller_id", False)],
         "_f": [("frequency", False), ("seller_id", False)],
         "_m": [("monetary", False), ("seller_id", False)],
-    }, tiles, group_by)
+    }, tiles, group_by, tolerance)
     idle = F.col("frequency") == 0
     return scored.select(
         *metrics.columns,

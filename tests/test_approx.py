@@ -68,7 +68,6 @@ def test_sampled_cut_points_keep_positions_close(spark):
     metrics = spark.createDataFrame(rows, "seller_id string, recency_days long, frequency long, monetary long")
     got = {r["seller_id"]: r for r in approx.rfm_scores_approx(metrics).collect()}
     n = len(got)
-    n = len(got)
     orders = {"recency_score": [F.col("recency_days").desc(), F.col("seller_id")],
               "frequency_score": [F.col("frequency"), F.col("seller_id")],
               "monetary_score": [F.col("monetary"), F.col("seller_id")]}
@@ -76,7 +75,7 @@ def test_sampled_cut_points_keep_positions_close(spark):
         pos = metrics.withColumn("_i", F.row_number().over(Window.orderBy(*order)) - 1).collect()
         q, r = divmod(n, 5)
         tile = [i // (q + 1) + 1 if i < r * (q + 1) else r + (i - r * (q + 1)) // q + 1 for i in range(n)]
-        slack = max(1, int(0.03 * n))
+        slack = max(1, int(0.005 * n))
         for row in pos:
             g = got[row["seller_id"]][score]
             if (score != "monetary_score" and row["frequency"] == 0) or (
@@ -85,3 +84,13 @@ def test_sampled_cut_points_keep_positions_close(spark):
                 continue
             near = tile[max(0, row["_i"] - slack):row["_i"] + slack + 1]
             assert g in near
+
+
+def test_approximate_scores_split_ties_among_ids_that_begin_alike(spark, monkeypatch):
+    monkeypatch.setattr("sellerlens.functions.tiles.SORTED_KEYS", 500)
+    rows = [(f"same-long-beginning-{i:05d}", 3, 1, 5) for i in range(9999)] + [("other", 3, 1, 5)]
+    metrics = spark.createDataFrame(rows, "seller_id string, recency_days long, frequency long, monetary long")
+    place = {r[0]: i for i, r in enumerate(sorted(rows))}
+    for r in approx.rfm_scores_approx(metrics).collect():
+        near = {min(max(place[r["seller_id"]] + d, 0), 9999) // 2000 + 1 for d in (-50, 50)}
+        assert {r["recency_score"], r["frequency_score"], r["monetary_score"]} <= near

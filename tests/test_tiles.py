@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sellerlens.functions.tiles import add_positions, add_tile
+from sellerlens.functions.tiles import add_positions, add_tile, keys_at
 
 
 def _rows(n, groups, seed):
@@ -14,19 +14,21 @@ def _rows(n, groups, seed):
     return [(f"id{i:05d}", rnd.choice(groups), rnd.randint(0, 6)) for i in range(n)]
 
 
+@pytest.mark.parametrize("limit", [2, 1000])
 @pytest.mark.parametrize("n,parts", [(1, 3), (4, 2), (5, 7), (23, 4), (301, 6)])
-def test_global_tiles_equal_ntile(spark, n, parts):
+def test_global_tiles_equal_ntile(spark, n, parts, limit):
     df = spark.createDataFrame(_rows(n, ["a"], n), "id string, g string, v int")
     order = [F.col("v").desc(), F.col("id").asc()]
-    got = add_tile(df, [("v", True), ("id", False)], "t", 5, buckets=parts, sample_per_bucket=3)
+    got = add_tile(df, [("v", True), ("id", False)], "t", 5, buckets=parts, sample_per_bucket=3, sorted_keys=limit)
     want = df.withColumn("t", F.ntile(5).over(Window.orderBy(*order)))
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_grouped_tiles_equal_ntile_with_null_group(spark):
+@pytest.mark.parametrize("limit", [100, 1000])
+def test_grouped_tiles_equal_ntile_with_null_group(spark, limit):
     df = spark.createDataFrame(_rows(400, ["a", "b", None, "c", "a", "a"], 7), "id string, g string, v int")
     order = [F.col("v").asc(), F.col("id").asc()]
-    got = add_tile(df, [("v", False), ("id", False)], "t", 5, group_by=["g"], buckets=5, sample_per_bucket=4)
+    got = add_tile(df, [("v", False), ("id", False)], "t", 5, group_by=["g"], buckets=5, sample_per_bucket=4, sorted_keys=limit)
     want = df.withColumn("t", F.ntile(5).over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
 
@@ -38,6 +40,23 @@ def test_tile_sizes_differ_by_at_most_one(spark):
     assert max(sizes) - min(sizes) <= 1 and sum(sizes) == 103
 
 
+def test_tiles_start_where_nulls_and_repeated_keys_stand(spark):
+    df = spark.createDataFrame([(None, i) for i in range(30)] + [(i % 3, i) for i in range(30, 70)], "v int, id int").checkpoint()
+    for descending in (False, True):
+        order = [F.col("v").desc_nulls_last() if descending else F.col("v").asc_nulls_first(), F.col("id")]
+        want = df.withColumn("t", F.ntile(7).over(Window.orderBy(*order))).collect()
+        for limit in (5, 100):
+            got = add_tile(df, [("v", descending), ("id", False)], "t", 7, buckets=8, sorted_keys=limit)
+            assert sorted(got.collect(), key=str) == sorted(want, key=str)
+    same = keys_at(spark.createDataFrame([(1,)] * 50, "v int"), ["v"], [False], [0, 10, 49, 50], sorted_keys=5)
+    assert {p: k["v"] for p, k in same.items()} == {0: 1, 10: 1, 49: 1}
+
+
+def test_cut_keys_are_within_tolerance(spark):
+    keys = keys_at(spark.range(20_000), ["id"], [False], [4000, 16_000], tolerance=400, sorted_keys=50)
+    assert all(0 <= place - key["id"] <= 400 for place, key in keys.items())
+
+
 def test_status_history_splits_a_hot_order(spark):
     # Invented feed: one order holds most events, several share a change time.
     import datetime as dt
