@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sellerlens.functions.exprs import timestamp
 from sellerlens.sources.tables import Marketplace, distinct_rows
 
 # Canonical order statuses: any other spelling (case, spaces, British "cancelled")
@@ -129,3 +130,27 @@ def referential_orphans(m: Marketplace, changes: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
+
+
+def column_profile(table: str, df: DataFrame) -> DataFrame:
+    """One row per column: row, null, empty and distinct counts, and a sum that changes with any value.
+
+    The sum is of numbers themselves, of texts' lengths in code points and of times'
+    microseconds since 1970. Distinct values are counted column by column, each with a
+    shuffle of its distinct values only.
+    """
+    parts = []
+    for field in df.schema:
+        c, kind = F.col(field.name), field.dataType.typeName()
+        value = {"string": F.length(c), "timestamp_ntz": F.timestamp_diff("MICROSECOND", timestamp("1970-01-01 00:00:00"), c)}.get(kind, c)
+        empty = (c == "") if kind == "string" else F.lit(False)
+        counted = df.groupBy(c.alias("_value")).agg(
+            F.count(F.lit(1)).alias("_rows"), F.first(value.cast("decimal(38,2)")).alias("_number"), F.first(empty).alias("_empty"))
+        parts.append(counted.agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col("_value").isNull(), F.col("_rows"))), F.lit(0)).alias("null_count"),
+            F.coalesce(F.sum(F.when(F.col("_empty"), F.col("_rows"))), F.lit(0)).alias("empty_count"),
+            F.count("_value").alias("distinct_count"),
+            F.sum((F.col("_number") * F.col("_rows").cast("decimal(18,0)")).cast("decimal(38,2)")).cast("decimal(38,2)").alias("value_sum"))
+            .select(F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)

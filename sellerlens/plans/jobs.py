@@ -277,13 +277,22 @@ def upload_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(spark, data_dir, "bad_lines")
 
 
+def latest_rows(base: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """The row of each key from the latest place (file_name, line_no); both tables have these two columns."""
+    other = [c for c in base.columns if c not in key]
+    latest = base.unionByName(rows.select(*base.columns)).groupBy(*key).agg(
+        F.max_by(F.struct(*other), F.struct("file_name", "line_no")).alias("_row"))
+    return latest.select(*key, "_row.*").select(*base.columns)
+
+
 class KeyedMerge:
     """A table merged by key from accepted upload files, later files winning.
 
     Each merge writes a new numbered version and then records the files it
     applied. Files already recorded are skipped after a restart; a file
-    applied twice (stop between the two writes) gives the same rows again,
-    since the merge keeps the row of the latest (file_name, line_no).
+    applied twice (stop between the two writes) gives the same rows again.
+    Every row is stored with the file and line that it came from, so a file that
+    arrives late changes nothing that a later file has set.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: list[str]):
@@ -293,10 +302,14 @@ class KeyedMerge:
         done = [int(d.split("=")[1]) for d in list_dirs(self.spark, self.root) if d.startswith("v=")]
         return sorted(v for v in done if path_exists(self.spark, f"{self.root}/v={v}/_SUCCESS"))
 
-    def current(self) -> DataFrame | None:
+    def _stored(self) -> DataFrame | None:
         versions = self._versions()
         return self.spark.read.parquet(f"{self.root}/v={versions[-1]}") if versions else None
 
+    def current(self) -> DataFrame | None:
+        stored = self._stored()
+        return None if stored is None else stored.drop("file_name", "line_no")
+
     def _pending(self, rows: DataFrame) -> DataFrame:
         """Rows of files not applied yet, written once so that the uploads are parsed once."""
         if self._versions() and path_exists(self.spark, f"{self.root}/_applied"):
@@ -307,19 +320,13 @@ class KeyedMerge:
 
     def merge(self, initial: DataFrame, rows: DataFrame) -> DataFrame:
         """Apply the not-yet-applied files in ``rows`` (with file_name, line_no)."""
-        base, pending = self.current(), self._pending(rows)
+        base, pending = self._stored(), self._pending(rows)
         if base is not None and pending.isEmpty():
-            return base
-        base = initial if base is None else base
-        cols = base.columns
-        ranked = (base.select(*cols, F.lit("").alias("file_name"), F.lit(0).alias("line_no"))
-                  .unionByName(pending.select(*cols, "file_name", "line_no")))
-        latest = ranked.groupBy(*self.key).agg(
-            F.max_by(F.struct(*[c for c in cols if c not in self.key]),
-                     F.struct("file_name", "line_no")).alias("_row"))
-        merged = latest.select(*self.key, "_row.*").select(*cols)
+            return self.current()
+        if base is None:
+            base = initial.withColumns({"file_name": F.lit(""), "line_no": F.lit(0)})
         version = (self._versions() or [0])[-1] + 1
-        write_table(merged, f"{self.root}/v={version}")
+        write_table(latest_rows(base, pending, self.key), f"{self.root}/v={version}")
         (pending.select("file_name").distinct().withColumn("version", F.lit(version))
          .write.mode("append").parquet(f"{self.root}/_applied"))
         return self.current()

@@ -26,6 +26,33 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+#: Files that come back exactly as written: a null is an empty field, an empty text a quoted one.
+BACKUP_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "encoding": "UTF-8",
+}
+#: A field may hold line breaks, so a file is read by one task; this many rows bound it.
+BACKUP_ROWS = 1_000_000
+
+
+def write_backup(df: DataFrame, path: str) -> None:
+    """Write a table as CSV files with a header, replacing an earlier backup."""
+    (df.write.mode("overwrite").options(**BACKUP_OPTIONS, nullValue="", emptyValue='""', quoteAll="false",
+                                        maxRecordsPerFile=str(BACKUP_ROWS)).csv(path))
+
+
+def read_backup(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read the files of write_backup() with the table's declared types; a value that doesn't fit fails the read."""
+    schema, _ = TABLES[table]
+    return (spark.read.schema(schema).options(**BACKUP_OPTIONS, nullValue="\u0000", emptyValue="", multiLine="true",
+                                              enforceSchema="true", mode="FAILFAST").csv(path))
+
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read CSV files of one table with its declared schema; a bad value fails the read."""

@@ -30,6 +30,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def data_tag(data_dir: str) -> str:
     """A short stable name for an input folder, to keep jobs on different inputs apart."""
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
