@@ -71,18 +71,22 @@ def rule_failed(m: Column) -> Column:
 def host_verdicts(judged: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """One row per ``host`` of (host, failed): n_docs, n_failed, host_rate, host_rejected.
 
-    The prior is the beta distribution with the mean and variance of the hosts'
-    rates (weighted by documents); it weighs as much as 1 to 1,000 documents.
-    With one host, or hosts that all agree, it takes the largest weight.
+    The prior is a beta distribution with the mean rate of all documents. Hosts' rates
+    spread by chance alone, small hosts' most; only what they spread beyond that makes the
+    prior lighter. It weighs as much as 1 to 1,000 documents, and most where nothing is left.
     """
     hosts = stored(judged.groupBy("host").agg(
         F.count("*").alias("n_docs"), F.sum(F.col("failed").cast("long")).alias("n_failed")), "hosts")
-    rate = F.col("n_failed") / F.col("n_docs")
-    total = hosts.agg(F.sum("n_docs").alias("n"), F.sum("n_failed").alias("k"),
-                      F.sum(rate * rate * F.col("n_docs")).alias("squares")).first()
+    n = F.col("n_docs").cast("double")
+    total = hosts.agg(F.count("*").alias("hosts"), F.sum(n).alias("n"), F.sum("n_failed").alias("k"),
+                      F.sum(F.col("n_failed") * F.col("n_failed") / n).alias("squares"), F.sum(n * n).alias("sizes")).first()
     mean = total["k"] / total["n"] if total["n"] else 0.0
-    variance = total["squares"] / total["n"] - mean * mean if total["n"] else 0.0
-    weight = min(1000.0, max(1.0, mean * (1 - mean) / variance - 1)) if variance > 1e-12 else 1000.0
+    weight, by_chance = 1000.0, total["hosts"] - 1
+    if 0 < mean < 1 and by_chance:
+        spread = (total["squares"] - total["n"] * mean * mean) / (mean * (1 - mean))
+        room = total["n"] - total["sizes"] / total["n"] - by_chance
+        likeness = (spread - by_chance) / room if room > 0 else 0.0  # correlation of two documents of one host
+        weight = min(1000.0, max(1.0, 1 / likeness - 1)) if likeness > 1e-3 else 1000.0
     shrunk = (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight)
     return hosts.withColumn("host_rate", shrunk).withColumn("host_rejected", shrunk > max_rate)
 
