@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sellerlens.functions.exprs import month_start
 from sellerlens.operators.bases import TS, delivered_lines, known_seller_lines
 from sellerlens.operators.rfm import rfm_scores
+from sellerlens.operators.sellers import clean_sellers
 from sellerlens.sources.tables import Marketplace
 
 
@@ -62,3 +63,26 @@ def rfm_scores_approx(metrics: DataFrame, tiles: int = 5, tolerance: float = 0.0
     """
     scores = rfm_scores(metrics, tiles, tolerance=tolerance)
     return scores.select("seller_id", "recency_days", "frequency", "monetary", "recency_score", "frequency_score", "monetary_score")
+
+
+def customer_sketches(m: Marketplace, log_size: int = 14) -> DataFrame:
+    """One theta sketch of delivered customers per month and cleaned seller state; unknown states are left out.
+
+    Sketches can be united and intersected, so any months and states are answered from this small table.
+    The relative standard error is ``2 ** (-log_size / 2)``.
+    """
+    states = clean_sellers(m.sellers).filter("seller_state is not null").select("seller_id", "seller_state")
+    return (delivered_lines(m, item_cols=("seller_id",), order_cols=("customer_id", TS)).join(states, "seller_id")
+            .groupBy(month_start(TS).alias("month"), "seller_state")
+            .agg(F.theta_sketch_agg("customer_id", log_size).alias("customers")))
+
+
+def shared_customers(sketches: DataFrame, log_size: int = 14) -> DataFrame:
+    """Customers of any two states per year, of either and of both, from the table of customer_sketches()."""
+    yearly = sketches.groupBy(F.year("month").alias("year"), "seller_state").agg(F.theta_union_agg("customers", log_size).alias("customers"))
+    side = lambda s: yearly.select("year", F.col("seller_state").alias(f"state_{s}"), F.col("customers").alias(s))
+    pairs = side("a").join(side("b"), "year").filter("state_a < state_b")  # a row per pair of states
+    size = lambda sketch: F.theta_sketch_estimate(sketch).cast("long")
+    return pairs.select("year", "state_a", "state_b", size("a").alias("customers_a"), size("b").alias("customers_b"),
+                        size(F.theta_union("a", "b", log_size)).alias("customers_either"),
+                        size(F.theta_intersection("a", "b")).alias("customers_both"))

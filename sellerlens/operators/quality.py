@@ -154,3 +154,18 @@ def column_profile(table: str, df: DataFrame) -> DataFrame:
             F.sum((F.col("_number") * F.col("_rows").cast("decimal(18,0)")).cast("decimal(38,2)")).cast("decimal(38,2)").alias("value_sum"))
             .select(F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"), "*"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def suspicious_prices(items: DataFrame, factor: int = 10, min_prices: int = 5) -> DataFrame:
+    """Item rows whose price is more than ``factor`` times, or less than a ``factor``-th of, their product's median.
+
+    The median is exact: prices are counted by value before they meet, so a product
+    that sells very often costs no more than its number of different prices.
+    """
+    rows = distinct_rows(items, ("order_id", "order_item_id"), ["product_id", "seller_id", "price"])
+    usual = (rows.filter("price is not null").groupBy("product_id", "price").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("product_id").agg(F.sum("n").alias("prices"), F.percentile("price", F.lit(0.5), F.col("n")).cast("decimal(20,3)").alias("usual_price"))
+             .filter(F.col("prices") >= min_prices))
+    high, low = F.col("price") > F.col("usual_price") * factor, F.col("price") * factor < F.col("usual_price")
+    return (rows.join(usual, "product_id").filter(high | low)
+            .select("order_id", "order_item_id", "product_id", "seller_id", "price", "usual_price", F.when(high, "high").otherwise("low").alias("problem")))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerlens.operators import approx, changes, growth, insights, quality, rfm, sellers
+from sellerlens.operators import approx, changes, growth, insights, quality, rfm, sellers, trends
 from sellerlens.sources.tables import load_marketplace, read_table
 
 AS_OF = "2018-10-01 00:00:00"
@@ -118,6 +118,18 @@ def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.cohort_retention_matrix(growth.seller_months(_m(spark, data_dir)))
 
 
+def seller_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.survival_curve(growth.seller_months(_m(spark, data_dir)))
+
+
+def gmv_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.gmv_growth_bridge(growth.seller_months(_m(spark, data_dir)))
+
+
+def sales_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.turning_points(_m(spark, data_dir))
+
+
 # Business insights
 
 def regional_markets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.operators import changes, quality
+from sellerlens.operators import approx, changes, quality
 from sellerlens.plans.jobs import latest_rows
 from sellerlens.session import work_path
 from sellerlens.sources import upload
@@ -138,3 +138,19 @@ def versioned_refresh_job(spark: SparkSession, data_dir: str, target: str | None
                 .select(F.lit(step + 1).alias("version"), F.lit(t).alias("table_name"), "*") for t in SHOP_TABLES]
         write_table(reduce(DataFrame.unionByName, rows).coalesce(1), f"{root}/_changes/step={step + 1}")
     return reduce(DataFrame.unionByName, [spark.read.parquet(f"{root}/_changes/step={s + 1}") for s in range(len(REFRESH))])
+
+
+# Summaries and quarantines
+
+def shared_customers_approx(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write a sketch of customers per month and state, and compare the states of each year from it."""
+    root = target or work_path(spark, "shared_customers", data_tag(data_dir))
+    write_table(approx.customer_sketches(load_marketplace(spark, data_dir)), f"{root}/customer_sketches")
+    return approx.shared_customers(spark.read.parquet(f"{root}/customer_sketches"))
+
+
+def suspicious_item_prices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the items whose price is far from what their product usually costs, and return them."""
+    root = target or work_path(spark, "suspicious_prices", data_tag(data_dir))
+    write_table(quality.suspicious_prices(read_table(spark, data_dir, "order_items")), f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
