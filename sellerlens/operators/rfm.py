@@ -41,8 +41,12 @@ def seller_activity(m: Marketplace, before: str | None = None) -> DataFrame:
         placed = m.orders.filter(F.col(TS) < timestamp(before)).select("order_id")  # semi join: repeats harmless
         items = items.join(placed, "order_id", "left_semi")
         delivered = delivered.filter(F.col(TS) < timestamp(before))
-    joined = items.join(delivered, "order_id", "left").distinct()
-    return joined.groupBy("seller_id").agg(
+    return activity_of_lines(items.join(delivered, "order_id", "left").distinct())
+
+
+def activity_of_lines(lines: DataFrame) -> DataFrame:
+    """Per seller: activity of distinct item lines that carry customer and purchase time of their delivered order."""
+    return lines.groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("orders"),
         F.sum("price").alias("revenue"),
         F.count("price").alias("priced_items"),
@@ -61,7 +65,11 @@ def _all_sellers(m: Marketplace, before: str | None = None) -> DataFrame:
 def seller_performance(m: Marketplace, bands: FrequencyBands = FrequencyBands()) -> DataFrame:
     """One row per seller, idle ones included: orders, revenue, mean item price,
     delivered customers, first and last delivered purchase, and a frequency band."""
-    base = _all_sellers(m)
+    return performance_of(_all_sellers(m), bands)
+
+
+def performance_of(base: DataFrame, bands: FrequencyBands = FrequencyBands()) -> DataFrame:
+    """The figures of seller_performance() from sellers with their activity, null for idle ones."""
     orders = F.coalesce(F.col("orders"), F.lit(0)).cast("long")
     return base.select(
         "seller_id", "seller_state", "seller_city",
