@@ -37,9 +37,9 @@ FILE_BYTES = 1 << 25
 #: Ids that a reader hands on together, unless one document has more.
 READ_IDS = 1 << 20
 #: Words that a worker remembers.
-MEMORY = 500_000
+MEMORY = 1_500_000
 #: Texts whose words are looked up together.
-TEXTS = 200
+TEXTS = 500
 #: How the tokens that end a word end, and how the names of special tokens begin.
 WORD_END, SPECIAL = "</w>", b"<|"
 MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
