@@ -15,12 +15,16 @@ before the next text's first word.
 Every pair of words counts, however rare. Counts of all words and pairs are stored
 tables that grow with the corpus. At most 1 / SHARE words, the vocabulary, and as many
 pairs can make up SHARE of the tokens each: these few go to every executor, at any size
-of the corpus. The rest is looked up with one join. For that, the log probability of a
-text is written as a sum over its words, as if no pair were seen, and over its seen pairs.
-Each word of a text, with its end, comes before another once, so a word brings its weight along:
+of the corpus. The rest is looked up. For that, the log probability of a text is written
+as a sum over its words, as if no pair were seen, and over its seen pairs. Each word of a
+text, with its end, comes before another once, so a word brings its weight along:
 
     log P(text) = sum of log P(w) + log weight(w) + gain(h, w)
     gain(h, w)  = log P(w | h) - log weight(h) - log P(w), or 0 for unseen pairs
+
+There are almost as many pairs as tokens, so they travel and rest in blocks: thousands of
+rows of one bucket, packed into compressed columns. Buckets are dealt by a hash of the pair
+and their number grows with the corpus, so that one of them always fits a task.
 """
 
 from __future__ import annotations
@@ -28,12 +32,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from sellerlens.llm.common import stored
 
@@ -43,8 +49,12 @@ SHARE = 2e-7
 MAX_DISCOUNTED = 5
 #: The token that ends a text. No word has this hash on purpose; it is the hash of a space.
 END = np.int64(xxhash.xxh64_intdigest(b" ") >> 1)
-#: Tokens that a task gathers before it adds them up.
-CHUNK = 4_000_000
+#: Stands in for the second word where a correction is for one word.
+NO_WORD = np.int64(np.iinfo(np.int64).max)
+#: Tokens that a task gathers before it adds them up, and before it looks them up.
+CHUNK, LOOKED_UP = 4_000_000, 1_000_000
+#: Tokens of the corpus for each bucket of pairs, and the least number of buckets.
+BUCKET_TOKENS, MIN_BUCKETS = 4_000_000, 32
 #: Smoothing of the plain word model that scores are compared with.
 PLAIN = 0.1
 
@@ -58,22 +68,42 @@ def token_hashes(text: str | None) -> np.ndarray:
     return np.append((hashes >> np.uint64(1)).view(np.int64), END)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The token hashes of the texts, in lists of about CHUNK tokens."""
-    held, n = [], 0
+def _chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK) -> Iterator[tuple[list[np.ndarray], list]]:
+    """The token hashes of the texts in the first column, and their keys in the last, in lists of about ``size`` tokens."""
+    held, keys, n = [], [], 0
     for batch in batches:
-        for text in batch.column(0).to_pylist():
+        for text, key in zip(batch.column(0).to_pylist(), batch.column(-1).to_pylist()):
             held.append(token_hashes(text))
+            keys.append(key)
             n += len(held[-1])
-            if n >= CHUNK:
-                yield held
-                held, n = [], 0
+            if n >= size:
+                yield held, keys
+                held, keys, n = [], [], 0
     if held:
-        yield held
+        yield held, keys
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Eight-byte numbers, compressed byte by byte: first bytes together, then second ones, and so on."""
+    return pa.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, n: int, kind: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def dealt(ids: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The buckets that the ids fall into, each with the places of its ids in their order."""
+    mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    bucket = (mixed % np.uint64(n_buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    found, starts = np.unique(bucket[order], return_index=True)
+    return zip(found.tolist(), np.split(order, starts[1:]))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in _chunks(batches):
+    for texts, _ in _chunks(batches):
         words, n = np.unique(np.concatenate(texts), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], names=["word", "n"])
 
@@ -100,20 +130,65 @@ def pair_numbers(before: np.ndarray, word: np.ndarray, n_words: int) -> np.ndarr
     return np.where((before >= 0) & (word >= 0), before * n_words + word, mixed.astype(np.int64))
 
 
-def _count_pairs(vocabulary):
+#: Pairs in blocks. Those with a word outside the vocabulary have blocks of their own.
+PAIR_BLOCK = "bucket long, rare boolean, n long, before binary, word binary, c binary"
+
+
+def _pair_blocks(rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * 6
+    kinds = [pa.int64(), pa.bool_(), pa.int64(), *[pa.binary()] * 3]
+    return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], names=["bucket", "rare", "n", "before", "word", "c"])
+
+
+def _pair_block(bucket: int, rare: bool, before: np.ndarray, word: np.ndarray, c: np.ndarray) -> tuple:
+    return bucket, rare, len(c), packed(np.diff(before, prepend=0)), packed(word), packed(c)
+
+
+def _pairs_in(n: int, before: bytes, word: bytes, c: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.cumsum(unpacked(before, n)), unpacked(word, n), unpacked(c, n)
+
+
+def _count_pairs(vocabulary, n_buckets: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in _chunks(batches):
+        for texts, _ in _chunks(batches):
             at = word_codes(vocabulary.value, np.concatenate([[END], *texts]))
             n_words, rare = len(vocabulary.value), at < 0
             others, place = np.unique(at[rare], return_inverse=True)
             codes = np.concatenate([np.arange(n_words), others])
             at[rare] = n_words + place
             pairs, n = np.unique(at[:-1] * len(codes) + at[1:], return_counts=True)
-            before, word = np.divmod(pairs, len(codes))
-            yield pa.RecordBatch.from_arrays([pa.array(codes[before]), pa.array(codes[word]), pa.array(n)], names=["before", "word", "n"])
+            before, word = (codes[x] for x in np.divmod(pairs, len(codes)))
+            ids, rows = ~pair_numbers(before, word, n_words), []
+            for some_rare in (False, True):
+                chosen = np.flatnonzero(((before < 0) | (word < 0)) == some_rare)
+                rows += [_pair_block(bucket, some_rare, *(x[chosen[at]] for x in (before, word, n)))
+                         for bucket, at in dealt(ids[chosen], n_buckets)]
+            yield _pair_blocks(rows)
     return count
 
 
+def _add_up_pairs(n_words: int):
+    """One block for all that come with the same bucket, one after the other."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for (bucket, rare), blocks in groupby(rows, key=lambda row: row[:2]):
+            before, word, c = map(np.concatenate, zip(*(_pairs_in(*block[2:]) for block in blocks)))
+            _, first, place = np.unique(pair_numbers(before, word, n_words), return_index=True, return_inverse=True)
+            yield _pair_blocks([_pair_block(bucket, rare, before[first], word[first], np.bincount(place, c).astype(np.int64))])
+    return add_up
+
+
+def _unpack_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in zip(*(c.to_pylist() for c in batch.columns[2:])):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, _pairs_in(*block))], names=["before", "word", "c"])
+
+
+def pair_rows(blocks: DataFrame) -> DataFrame:
+    """(before, word, c): the codes of the words of each pair, and how often it was seen."""
+    return blocks.mapInArrow(_unpack_pairs, "before long, word long, c long")
+
+
 def discounts(counts_of_counts: dict[int, int]) -> list[float]:
     """r*/r for r from 0 to MAX_DISCOUNTED (the first is unused), by Good-Turing.
 
@@ -163,10 +238,10 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The stored tables ``rare`` (word, c, weight_log) and ``pairs`` (before, word, c), and what every executor holds.
+    """The stored tables ``rare`` (word, c, weight_log) and ``pairs`` (in blocks), and what every executor holds.
 
     ``rare`` has the words outside the vocabulary. Tables name words by their codes.
-    ``common`` has the numbers and gains of the pairs seen ``common_from`` times or more.
+    ``common`` has the numbers and gains of the pairs that make up SHARE of the tokens.
     """
 
     rare: DataFrame
@@ -178,7 +253,7 @@ class KatzModel:
     unseen: float
     vocabulary: Vocabulary
     common: tuple[np.ndarray, np.ndarray]
-    common_from: float
+    n_buckets: int
 
     def plain_log(self, c):
         return F.log10((c + PLAIN) / (self.n_tokens + PLAIN * (self.n_types + 1)))
@@ -202,7 +277,7 @@ def _held_by_pairs(sent):
         p_word, ratios = sent.value
         sums = np.zeros((2, len(p_word)))
         rows = lambda *columns: pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["before", "r", "p"])
-        for batch in batches:
+        for batch in _unpack_pairs(batches):
             before, word, c = (x.to_numpy() for x in batch.columns)
             r, p, rare = discounted(c, ratios), np.where(word < 0, 0.0, _take(p_word, word)), before < 0
             np.add.at(sums[0], before[~rare], r[~rare])
@@ -227,14 +302,15 @@ def fit(texts: DataFrame, share: float = SHARE) -> KatzModel:
     left = n_tokens - sum(r * once.get(r, 0) * (1 - ratios[r]) for r in range(1, MAX_DISCOUNTED + 1))
     scale = (1 - unseen) * n_tokens / left if n_tokens else 1.0
     known, c = _arrays(words.filter(F.col("c") >= share * n_tokens).orderBy("word"))
-    pairs = stored(texts.mapInArrow(_count_pairs(send(known)), "before long, word long, n long")
-                   .groupBy("before", "word").agg(F.sum("n").alias("c")), "pairs")
-    pair_ratios = discounts(_counts_of_counts(pairs))
+    n_buckets = max(MIN_BUCKETS, n_tokens // BUCKET_TOKENS)
+    pairs = stored(texts.mapInArrow(_count_pairs(send(known), n_buckets), PAIR_BLOCK).repartition("bucket")
+                   .sortWithinPartitions("bucket", "rare").mapInArrow(_add_up_pairs(len(known)), PAIR_BLOCK), "pairs")
+    pair_ratios = discounts(_counts_of_counts(pair_rows(pairs)))
     p_word = discounted(c, ratios) * scale / max(n_tokens, 1)
     rare = words.filter(F.col("c") < share * n_tokens).select(F.bitwise_not("word").alias("word"), "c")
     p_rare = rare.select("word", (_discounted(F.col("c"), ratios) * scale / max(n_tokens, 1)).alias("p"))
     held = stored(pairs.mapInArrow(_held_by_pairs(send((p_word, pair_ratios))), "before long, r double, p double")
-                  .union(pairs.filter("word < 0").join(p_rare, "word").select("before", F.lit(0.0), "p"))
+                  .union(pair_rows(pairs.filter("rare")).filter("word < 0").join(p_rare, "word").select("before", F.lit(0.0), "p"))
                   .groupBy("before").agg(F.sum("r").alias("r"), F.sum("p").alias("p")), "held")
     rare = stored(rare.join(held.filter("before < 0").withColumnRenamed("before", "word"), "word")
                   .select("word", "c", F.log10((1 - F.col("r") / (F.col("c") + 1)) / (1 - F.col("p"))).alias("weight_log")), "rare_words")
@@ -243,63 +319,116 @@ def fit(texts: DataFrame, share: float = SHARE) -> KatzModel:
     weight_log[before] = np.log10((1 - r / (c[before] + 1)) / (1 - p))
     vocabulary = Vocabulary(known, c, np.log10(p_word), np.log10((c + PLAIN) / (n_tokens + PLAIN * (n_types + 1))),
                             weight_log, pair_ratios)
-    before, word, common_c = _arrays(pairs.filter(F.col("c") >= share * n_tokens))
+    before, word, common_c = _arrays(pair_rows(pairs.filter("not rare")).filter(F.col("c") >= share * n_tokens))
     common = pair_numbers(before, word, len(known))
     order = np.argsort(common)
     return KatzModel(rare, pairs, n_tokens, n_types, ratios, scale, unseen, vocabulary,
-                     (common[order], vocabulary.gains(before, word, common_c)[order]), share * n_tokens)
+                     (common[order], vocabulary.gains(before, word, common_c)[order]), n_buckets)
 
 
-def _numbered(sent):
-    """Numbers and gains of pairs; rows with c = 0 only bring what depends on a word outside the vocabulary."""
-    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v = sent.value[0]
-        for batch in batches:
-            before, word, c, gain = (x.to_numpy() for x in batch.columns)
-            gain = gain + np.where(c > 0, v.gains(before, word, np.maximum(c, 1)), 0.0)
-            yield pa.RecordBatch.from_arrays([pa.array(~pair_numbers(before, word, len(v.words))), pa.array(gain)], names=["id", "gain"])
-    return gains
-
-
-def pair_gains(model: KatzModel, sent) -> DataFrame:
-    """(id, gain) of the pairs that not every executor holds; the gains of an id add up."""
-    pairs, rare, none = model.pairs.filter(F.col("c") < model.common_from), model.rare, F.lit(0).cast("long")
-    after = rare.select("word", (-model.word_log(F.col("c"))).alias("gain"))
-    before = rare.select(F.col("word").alias("before"), (-F.log10(F.col("c") + 1) - F.col("weight_log")).alias("gain"))
-    return (pairs.select("before", "word", "c", F.lit(0.0).alias("gain"))
-            .union(pairs.filter("word < 0").drop("c").join(after, "word").select("before", "word", none, "gain"))
-            .union(pairs.filter("before < 0").drop("c").join(before, "before").select("before", "word", none, "gain"))
-            .mapInArrow(_numbered(sent), "id long, gain double"))
-
-
-def _score(sent):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per text with the sums of what is known here, and one per rarer word or pair to look up."""
-        v, (common, gains) = sent.value
+#: What meets in a bucket, in this order: pairs, corrections of single ids, what texts ask for, and the texts' own sums.
+PAIRS, CORRECTIONS, ASKED, OWN = range(4)
+
+
+def _blocks(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+    """Rows of bucket, part, n, keys and packed columns."""
+    bucket, part, n, keys, columns = zip(*rows)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket, pa.int64()), pa.array(part, pa.int64()), pa.array(n, pa.int64()),
+         pa.array(keys, pa.list_(kind)), pa.array(columns, pa.list_(pa.binary()))], names=["bucket", "part", "n", "keys", "columns"])
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= LOOKED_UP:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _pack_corrections(n_words: int, n_buckets: int, kind: pa.DataType):
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _gathered(batches):
+            before, word, *sums = (x.to_numpy() for x in table.columns)
+            # a word alone has no word before it
+            ids = np.where(word == NO_WORD, ~before, ~pair_numbers(before, word, n_words))
+            rows = [(bucket, CORRECTIONS, len(at), None, [packed(x[at]) for x in (ids, *sums)]) for bucket, at in dealt(ids, n_buckets)]
+            if rows:
+                yield _blocks(rows, kind)
+    return pack
+
+
+def corrections(model: KatzModel) -> DataFrame:
+    """(before, word, whole, plain, known): what words outside the vocabulary add to scores, alone and within pairs.
+
+    Texts count such words as unseen, and the gains of pairs leave them out.
+    """
+    pairs, rare, c, none = pair_rows(model.pairs.filter("rare")), model.rare, F.col("c"), F.lit(0.0)
+    after = rare.select("word", (-model.word_log(c)).alias("whole"))
+    before = rare.select(F.col("word").alias("before"), (-F.log10(c + 1) - F.col("weight_log")).alias("whole"))
+    alone = rare.select(F.col("word").alias("before"), F.lit(int(NO_WORD)).alias("word"),
+                        (model.word_log(c) + F.col("weight_log") - math.log10(model.unseen)).alias("whole"),
+                        (model.plain_log(c) - model.plain_log(F.lit(0))).alias("plain"), F.lit(1.0).alias("known"))
+    return (alone.union(pairs.filter("word < 0").drop("c").join(after, "word").select("before", "word", "whole", none, none))
+            .union(pairs.filter("before < 0").drop("c").join(before, "before").select("before", "word", "whole", none, none)))
+
+
+def _ask(sent, kind: pa.DataType):
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sums of what is known here for each text, and what is to be looked up in each bucket."""
+        v, (common, gains), (unseen, plain_unseen), n_buckets = sent.value
+        for texts, keys in _chunks(batches, LOOKED_UP):
+            lengths = np.array([len(t) for t in texts])
+            doc, tokens = np.repeat(np.arange(len(texts)), lengths), np.concatenate(texts)
+            codes = word_codes(v.words, np.concatenate([[END], tokens]))
+            pairs = pair_numbers(codes[:-1], codes[1:], len(v.words))  # every text ends with END, and so the next begins after it
+            at = codes[1:]
+            pair, rare = places(common, pairs), at < 0
+            whole = (np.where(rare, unseen, _take(v.word_log, at) + _take(v.weight_log, at))
+                     + np.where(pair < 0, 0.0, _take(gains, pair)))
+            plain = np.where(rare, plain_unseen, _take(v.plain_log, at))
+            sums = [np.bincount(doc, x, len(texts)) for x in (whole, plain, ~rare)]
+            rows = [(int(tokens[0] % n_buckets), OWN, len(texts), keys, [packed(x) for x in (lengths, *sums)])]
+            ids, docs = np.concatenate([tokens[rare], ~pairs[pair < 0]]), np.concatenate([doc[rare], doc[pair < 0]])
+            for bucket, at in dealt(ids, n_buckets):
+                asking, place = np.unique(docs[at], return_inverse=True)
+                rows.append((bucket, ASKED, len(at), [keys[i] for i in asking.tolist()], [packed(ids[at]), packed(np.diff(place, prepend=0))]))
+            yield _blocks(rows, kind)
+    return ask
+
+
+def _answer(sent, kind: pa.DataType):
+    """Sums for the texts of each block, from the pairs and corrections that came before it in its bucket."""
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        v, held, table, at_bucket = sent.value[0], [], None, None
         for batch in batches:
-            keys, texts = batch.column(0), batch.column(1)
-            for start in range(0, len(texts), 500):
-                rows = [token_hashes(t) for t in texts[start:start + 500].to_pylist()]
-                lengths = np.array([len(r) for r in rows])
-                doc, tokens = np.repeat(np.arange(len(rows)), lengths), np.concatenate(rows)
-                codes = word_codes(v.words, np.concatenate([[END], tokens]))
-                pairs = pair_numbers(codes[:-1], codes[1:], len(v.words))  # every text ends with END, and so the next begins after it
-                at = codes[1:]
-                pair, rare = places(common, pairs), at < 0
-                whole = (np.where(rare, 0.0, _take(v.word_log, at) + _take(v.weight_log, at))
-                         + np.where(pair < 0, 0.0, _take(gains, pair)))
-                plain = np.where(rare, 0.0, _take(v.plain_log, at))
-                sums = [np.bincount(doc, x, len(rows)) for x in (whole, plain, ~rare)]
-                own, asked = keys[start:start + 500], pair < 0
-                ids = np.concatenate([tokens[rare], ~pairs[asked]])
-                yield pa.RecordBatch.from_arrays([
-                    pa.concat_arrays([own, own.take(pa.array(np.concatenate([doc[rare], doc[asked]])))]),
-                    # a text's own row looks nothing up; any spread value will do as its id
-                    pa.array(np.concatenate([tokens[np.cumsum(lengths) - lengths] ^ np.arange(len(rows)), ids])),
-                    pa.array(np.concatenate([lengths, np.zeros(len(ids), np.int64)])),
-                    *(pa.array(np.concatenate([x, np.zeros(len(ids))])) for x in sums),
-                ], names=["key", "id", "n_tokens", "whole", "plain", "known"])
-    return score
+            found: list[tuple] = []
+            for bucket, part, n, keys, columns in zip(*(c.to_pylist() for c in batch.columns)):
+                if bucket != at_bucket:
+                    held, table, at_bucket = [], None, bucket
+                if part == PAIRS:
+                    before, word, c = _pairs_in(n, *columns)
+                    held.append((~pair_numbers(before, word, len(v.words)), v.gains(before, word, c), np.zeros(n), np.zeros(n)))
+                elif part == CORRECTIONS:
+                    held.append((unpacked(columns[0], n), *(unpacked(x, n, np.float64) for x in columns[1:])))
+                elif part == OWN:
+                    found.append((keys, unpacked(columns[0], n), *(unpacked(x, n, np.float64) for x in columns[1:])))
+                elif held or table:
+                    if table is None:
+                        ids, *values = map(np.concatenate, zip(*held))
+                        ids, place = np.unique(ids, return_inverse=True)
+                        table, held = (ids, [np.bincount(place, x) for x in values]), []
+                    at, doc = places(table[0], unpacked(columns[0], n)), np.cumsum(unpacked(columns[1], n))
+                    found.append((keys, np.zeros(len(keys), np.int64),
+                                  *(np.bincount(doc[at >= 0], x[at[at >= 0]], len(keys)) for x in table[1])))
+            if found:
+                keys, *sums = zip(*found)
+                yield pa.RecordBatch.from_arrays([pa.array([k for some in keys for k in some], kind), *(pa.array(np.concatenate(x)) for x in sums)],
+                                                 names=["key", "n_tokens", "whole", "plain", "known"])
+    return answer
 
 
 def _take(values: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -312,20 +441,16 @@ def score(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: str = "t
     ``base_score`` is that of words alone with PLAIN added to each count. A null text
     is empty: it has its end only. Rows that repeat a key are added up in one row.
     """
-    kind = docs.schema[key].dataType.simpleString()
-    sent = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.common))
-    parts = docs.select(key, text).mapInArrow(
-        _score(sent), f"key {kind}, id long, n_tokens long, whole double, plain double, known double")
-    # words have ids from 0 up, pairs below
-    rarer = (model.rare.select(F.bitwise_not("word").alias("id"), "c", F.col("weight_log").alias("gain"))
-             .union(pair_gains(model, sent).select("id", F.lit(0).cast("long"), "gain")))
-    own, pair, c = F.col("n_tokens") > 0, F.col("id") < 0, F.coalesce("c", F.lit(0))
-    return (parts.join(rarer, "id", "left")
-            .groupBy("key").agg(
-                F.sum("n_tokens").alias("n_tokens"),
-                F.sum(F.when(own, F.col("known")).otherwise((c > 0).cast("double"))).cast("long").alias("n_known"),
-                F.sum(F.when(own, F.col("plain")).when(pair, 0.0).otherwise(model.plain_log(c))).alias("base_score"),
-                F.sum(F.when(own, F.col("whole")).otherwise(
-                    F.coalesce("gain", F.lit(0.0)) + F.when(pair, 0.0).otherwise(model.word_log(c)))).alias("score"))
+    name, kind = docs.schema[key].dataType.simpleString(), to_arrow_type(docs.schema[key].dataType)
+    unseen = math.log10(model.unseen), math.log10(PLAIN / (model.n_tokens + PLAIN * (model.n_types + 1)))
+    sent = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.common, unseen, model.n_buckets))
+    block = f"bucket long, part long, n long, keys array<{name}>, columns array<binary>"
+    pairs = model.pairs.select("bucket", F.lit(PAIRS).cast("long"), "n", F.lit(None).cast(f"array<{name}>"), F.array("before", "word", "c"))
+    return (docs.select(text, key).mapInArrow(_ask(sent, kind), block).union(pairs)
+            .union(corrections(model).mapInArrow(_pack_corrections(len(model.vocabulary.words), model.n_buckets, kind), block))
+            .repartition("bucket").sortWithinPartitions("bucket", "part")
+            .mapInArrow(_answer(sent, kind), f"key {name}, n_tokens long, whole double, plain double, known double")
+            .groupBy("key").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("known").cast("long").alias("n_known"),
+                                F.sum("plain").alias("base_score"), F.sum("whole").alias("score"))
             .select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
                     "base_score", "score"))

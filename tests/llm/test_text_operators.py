@@ -221,7 +221,7 @@ def test_language_model_sums_to_one(spark):
         p_word = {w: ratio(n, model.ratios) * model.scale / model.n_tokens for w, n in counts.items()}
         assert math.isclose(sum(p_word.values()) + model.unseen, 1, rel_tol=1e-9)
         after = defaultdict(dict)
-        for h, w, n in model.pairs.collect():
+        for h, w, n in katz.pair_rows(model.pairs).collect():
             after[h][w] = ratio(n, v.pair_ratios) / (counts[h] + 1)
         assert set(after) == set(counts)
         for h, seen in after.items():
