@@ -30,13 +30,13 @@ and their number grows with the corpus, so that one of them always fits a task.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -47,25 +47,60 @@ from sellerlens.llm.common import stored
 SHARE = 2e-7
 #: Counts up to this are discounted.
 MAX_DISCOUNTED = 5
-#: The token that ends a text. No word has this hash on purpose; it is the hash of a space.
-END = np.int64(xxhash.xxh64_intdigest(b" ") >> 1)
+#: The token that ends a text. No word has this hash on purpose.
+END = np.int64(0x5851F42D4C957F2D)
 #: Stands in for the second word where a correction is for one word.
 NO_WORD = np.int64(np.iinfo(np.int64).max)
 #: Tokens that a task gathers before it adds them up, and before it looks them up.
 CHUNK, LOOKED_UP = 4_000_000, 1_000_000
 #: Tokens of the corpus for each bucket of pairs, and the least number of buckets.
 BUCKET_TOKENS, MIN_BUCKETS = 4_000_000, 32
+#: Bytes of a text that are hashed together.
+PIECE = 1 << 16
 #: Smoothing of the plain word model that scores are compared with.
 PLAIN = 0.1
 
-_FOLD = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Numbers of 64 bits, each of which depends on all bits of one in ``x``."""
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return x ^ x >> np.uint64(31)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    factors = np.full(n, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
+
+
+_BASE = 0x9E3779B97F4A7C15
+_BASES = _BASE, pow(_BASE, -1, 1 << 64)
+_SPACE = re.compile(rb"[ \t-\r]")
+_IS_SPACE = np.array([c == 32 or 9 <= c <= 13 for c in range(256)])
+_BYTE = np.where(_IS_SPACE, 0, _mixed(np.array([ord(chr(c).lower()) if c < 128 else c for c in range(256)], np.uint64) + np.uint64(1))).astype(np.uint64)
+_PIECE_POWERS = [_powers(base, 2 * PIECE) for base in _BASES]
 
 
 def token_hashes(text: str | None) -> np.ndarray:
-    """Hashes (63 bits) of a text's lower-case words, and END."""
-    words = (text or "").encode("utf-8", "surrogatepass").translate(_FOLD).split()
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    return np.append((hashes >> np.uint64(1)).view(np.int64), END)
+    """Hashes (63 bits) of a text's lower-case words, and END.
+
+    A word's hash is a polynomial of its bytes, taken for all words of a piece from
+    running sums. Pieces end at the space after PIECE bytes.
+    """
+    data, found, start = (text or "").encode("utf-8", "surrogatepass"), [], 0
+    while start < len(data):
+        cut = _SPACE.search(data, start + PIECE)
+        end = cut.start() if cut else len(data)
+        piece = np.frombuffer(data, np.uint8, end - start, start)
+        up, down = _PIECE_POWERS if len(piece) <= 2 * PIECE else [_powers(base, len(piece)) for base in _BASES]
+        space, sums = np.ones(len(piece) + 2, bool), np.zeros(len(piece) + 1, np.uint64)
+        space[1:-1] = _IS_SPACE[piece]
+        edges = np.flatnonzero(space[1:] != space[:-1])  # where words start and end, by turns
+        np.cumsum(_BYTE[piece] * up[:len(piece)], out=sums[1:])
+        sums = sums[edges]
+        found.append((_mixed((sums[1::2] - sums[::2]) * down[edges[::2]]) >> np.uint64(1)).view(np.int64))
+        start = end
+    return np.append(np.concatenate(found), END) if found else np.array([END])
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK) -> Iterator[tuple[list[np.ndarray], list]]:
@@ -85,12 +120,17 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK) -> Iterator[tu
 
 def packed(numbers: np.ndarray) -> bytes:
     """Eight-byte numbers, compressed byte by byte: first bytes together, then second ones, and so on."""
-    return pa.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+    rows, planes = np.ascontiguousarray(numbers).view(np.uint8), np.empty((8, len(numbers)), np.uint8)
+    for place, plane in enumerate(planes):
+        plane[:] = rows[place::8]
+    return pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes, n: int, kind: type = np.int64) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd"), np.uint8).reshape(8, n)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
+    rows = np.empty(8 * n, np.uint8)
+    for place, plane in enumerate(np.frombuffer(pa.decompress(data, 8 * n, "zstd"), np.uint8).reshape(8, n)):
+        rows[place::8] = plane
+    return rows.view(kind)
 
 
 def dealt(ids: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:

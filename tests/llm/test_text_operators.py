@@ -207,6 +207,21 @@ def test_nothing_to_learn_from(spark):
 
 # language model
 
+def test_equal_words_have_equal_hashes_wherever_they_stand():
+    long = "x" * 300_000
+    text = f" The cat\tsat\r\n\x0bTHE {long} é É cat tac " + "ab ba " * 40_000 + f"{long} {long}y\x1fz"
+    words = [*re.sub("[A-Z]", lambda m: m[0].lower(), text).encode().split(), None]
+    hashes = katz.token_hashes(text).tolist()
+    assert len(hashes) == len(words) and min(hashes) >= 0
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+    assert katz.token_hashes(None).tolist() == katz.token_hashes(" \n ").tolist() == hashes[-1:]
+
+
+def test_hashes_of_similar_words_differ():
+    words = [a + b + c + d for a in "abcdefghij019" for b in "abcdefghijk-" for c in ["", *"aeiouxyz"] for d in ["", "a", "b", "ab", "ba", "\x00"]]
+    assert len(set(katz.token_hashes(" ".join(words)).tolist())) == len(set(words)) + 1
+
+
 def test_language_model_sums_to_one(spark):
     draw = random.Random(7)
     texts = [" ".join(draw.choice("a b c d e f g".split()) * (1 + draw.randrange(2)) for _ in range(draw.randrange(12))) for _ in range(200)]
