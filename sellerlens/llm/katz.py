@@ -463,7 +463,7 @@ def _answer(sent, kind: pa.DataType):
                         table, held = (ids, [np.bincount(place, x) for x in values]), []
                     at, doc = places(table[0], unpacked(columns[0], n)), np.cumsum(unpacked(columns[1], n))
                     found.append((keys, np.zeros(len(keys), np.int64),
-                                  *(np.bincount(doc[at >= 0], x[at[at >= 0]], len(keys)) for x in table[1])))
+                                  *(np.bincount(doc, np.where(at < 0, 0.0, x[at]), len(keys)) for x in table[1])))
             if found:
                 keys, *sums = zip(*found)
                 yield pa.RecordBatch.from_arrays([pa.array([k for some in keys for k in some], kind), *(pa.array(np.concatenate(x)) for x in sums)],
