@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerlens.operators import approx, changes, growth, insights, quality, rfm, sellers, trends
+from sellerlens.operators import approx, changes, growth, insights, peers, quality, rfm, sellers, trends
 from sellerlens.sources.tables import load_marketplace, read_table
 
 AS_OF = "2018-10-01 00:00:00"
@@ -283,3 +283,7 @@ def seller_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def gmv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from sellerlens.operators import models
     return models.gmv_forecast(_m(spark, data_dir))
+
+
+def seller_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return peers.peer_comparison(_m(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sellerlens.operators import growth_sql, quality_sql
 from sellerlens.sources import upload
 from sellerlens.sources.tables import read_table
-from sellerlens.streaming import incremental, sales, status, uploads
+from sellerlens.streaming import alerts, alerts_sql, incremental, sales, status, uploads
 
 
 def _split(spark, df, order_col, parts, folder):
@@ -75,6 +75,27 @@ def test_monthly_gmv_when_items_arrive_before_orders(spark, sf001):
     assert_same(firsts, sf001, quality_sql.NEW_SELLERS)
 
 
+def test_late_orders_withdraw_alerts(spark, sf001):
+    work = tempfile.mkdtemp(prefix="stream-")
+    items, orders = read_table(spark, sf001, "order_items"), read_table(spark, sf001, "order_headers")
+    _land(_split(spark, items, "order_id", 1, f"{work}/items"), f"{work}/il", 1)
+    # every second order comes late, after the newest of the others
+    slices = _split(spark, orders, F.xxhash64("order_id") % 2, 2, f"{work}/orders")
+    _land(slices, f"{work}/ol", 1)
+    given = dict(items_source=f"{work}/il", orders_source=f"{work}/ol", target=f"{work}/out", max_files_per_trigger=1)
+    early = {(r["seller_id"], r["quiet_since"]) for r in alerts.silent_seller_alerts(spark, sf001, **given).collect()}
+    _land(slices, f"{work}/ol", 2)
+    final = alerts.silent_seller_alerts(spark, sf001, **given)
+    assert_same(final, sf001, alerts_sql.SILENT_SELLERS)
+    assert early - {(r["seller_id"], r["quiet_since"]) for r in final.collect()}
+
+
+def test_silent_sellers_with_repeated_rows(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    got = alerts.silent_seller_alerts(spark, data_dir, target=tempfile.mkdtemp(prefix="stream-"))
+    assert_same(got, data_dir, alerts_sql.SILENT_SELLERS)
+
+
 def test_incremental_seller_months_equal_full_build(spark, sf001):
     work = tempfile.mkdtemp(prefix="stream-")
     sources = {}
