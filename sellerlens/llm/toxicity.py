@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -29,17 +30,15 @@ from sellerlens.llm.common import stored, unused_name
 THRESHOLD = 0.3
 #: The classifier learns from at most this many labelled documents.
 TRAIN_DOCS = 20_000
-#: It keeps at most this many features.
-MAX_FEATURES = 5_000
 #: Score of every text when there is nothing to learn from.
 BASE_SCORE = 0.01
 #: Length of the word starts that count as features.
 STARTS = range(3, 9)
 #: How many distinct words of a text share a feature, in steps.
 LEVELS = (1, 2, 3, 5)
-#: Disguised words with more different characters in a row than this are left as they are.
-MAX_SLOTS = 60
-#: Restored words that a task remembers.
+#: A spaced-out word has at most this many pieces.
+WORD_PIECES = 30
+#: Pieces of text that a task remembers the words of.
 MEMORY = 200_000
 
 #: Characters and the letters they may stand for.
@@ -49,7 +48,9 @@ LOOK_ALIKES = {
 }
 SYMBOL_RUN = re.compile(r"([^\w\s])\1\1+")
 LETTER_RUN = re.compile(r"(.)\1\1")
-SPACED = re.compile(r"(?<!\S)(?:\S[ ._-]){2,}\S(?!\S)")
+#: Three or more pieces of one or two characters in a row, which may be one word or several.
+SPACED = re.compile(r"(?<!\S)(?:[^\s._-]{1,2}[ ._-]){2,}[^\s._-]{1,2}(?!\S)")
+GAPS = " ._-"
 EDGES = ".,;:!?\"'()[]{}<>…|*%&#-_~`^=/\\"
 
 LETTERS = 64
@@ -91,11 +92,12 @@ def letter_model(texts: DataFrame) -> np.ndarray:
     return np.log(0.6 * shares(three) + 0.3 * shares(three.sum(axis=0)) + 0.1 * shares(three.sum(axis=(0, 1)))).astype(np.float32)
 
 
-def readings(word: str) -> list[tuple[str, ...]]:
+def readings(word: str, spaced: bool = False) -> list[tuple[str, ...]]:
     """The lattice of a lower-case word: for each run of equal characters what it may stand for.
 
     Letters stand for themselves, three or more of one letter for one or two of it;
-    look-alikes for their letters; other characters for nothing.
+    look-alikes for their letters; other characters for nothing. Gaps of ``spaced`` text
+    are slots without letters.
     """
     slots = []
     for c, run in groupby(word):
@@ -103,40 +105,58 @@ def readings(word: str) -> list[tuple[str, ...]]:
         letters = c if c.isalpha() else LOOK_ALIKES.get(c, "")
         if letters:
             slots.append(tuple(x * k for x in letters for k in ((n,) if n < 3 else (1, 2))))
+        elif spaced and c in GAPS:
+            slots.append(("",))
     return slots
 
 
-def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest path through the word's lattice under the letter model (Viterbi)."""
-    best = {(0, 0): (0.0, "")}
-    for slot in (*readings(word), (" ",)):
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in best.items():
+@lru_cache(maxsize=100_000)
+def _codes_of(reading: str) -> tuple[int, ...]:
+    return tuple(letter_codes(reading).tolist())
+
+
+def restore(word: str, model: np.ndarray, spaced: bool = False) -> str:
+    """The likeliest path through the word's lattice under the letter model (Viterbi).
+
+    Gaps of ``spaced`` text are spaces in the result, but the letter model reads across them.
+    """
+    best: dict[tuple[int, int], tuple] = {(0, 0): (0.0, None)}
+    for slot in (*readings(word, spaced), ("\n",)):
+        after: dict[tuple[int, int], tuple] = {}
+        for (a, b), (score, path) in best.items():
             for reading in slot:
                 x, y, total = a, b, score
-                for c in letter_codes(reading).tolist():
+                for c in _codes_of(reading):
                     total += float(model[x, y, c])
                     x, y = y, c
-                if (x, y) not in after or (total, text + reading) > after[x, y]:
-                    after[x, y] = total, text + reading
+                if (x, y) not in after or total > after[x, y][0]:
+                    after[x, y] = total, (path, reading)
         best = after
-    return max(best.values())[1].strip()
+    path, parts = max(best.values(), key=lambda end: end[0])[1], []
+    while path:
+        path, reading = path
+        parts.append(reading or " ")
+    return "".join(reversed(parts)).strip()
+
 
+def clean_words(piece: str, model: np.ndarray) -> list[str]:
+    """The words of a piece from pieces_of(), without punctuation around them, restored if they look disguised.
 
-def clean_word(word: str, model: np.ndarray) -> str:
-    """A lower-case word without punctuation around it, restored if it looks disguised."""
-    word = SYMBOL_RUN.sub("", word).strip(EDGES)
-    if (word.isalpha() and not LETTER_RUN.search(word)) or not any(map(str.isalpha, word)):
-        return word
-    if len(word) > MAX_SLOTS and len(readings(word)) > MAX_SLOTS:
-        return word
-    return restore(word, model)
+    In spaced-out text a word may start at any gap. Where it ends needs no answer, as the
+    starts of words are features too.
+    """
+    if SPACED.fullmatch(piece):
+        parts = restore(piece, model, spaced=True).split() if any(map(str.isalpha, piece)) else []
+        return ["".join(parts[i:i + WORD_PIECES]) for i in range(len(parts) - 1)]
+    word = SYMBOL_RUN.sub("", piece).strip(EDGES)
+    plain = (word.isalpha() and not LETTER_RUN.search(word)) or not any(map(str.isalpha, word))
+    return [word if plain else restore(word, model)]
 
 
-def words_of(text: str | None) -> set[str]:
-    """The distinct lower-case words of a whole text, with spaced-out words put together too."""
+def pieces_of(text: str | None) -> set[str]:
+    """The distinct lower-case words of a whole text, and what may be spaced-out words."""
     text = (text or "").lower()
-    return {*text.split(), *(re.sub(r"[ ._-]", "", m) for m in SPACED.findall(text))}
+    return {*text.split(), *SPACED.findall(text)}
 
 
 def features(word: str) -> list[str]:
@@ -161,7 +181,7 @@ def _count_features(letters):
         counts: tuple[Counter, Counter] = Counter(), Counter()
         for batch in batches:
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = {clean_word(w, letters.value) for w in words_of(text)}
+                words = {w for piece in pieces_of(text) for w in clean_words(piece, letters.value)}
                 counts[toxic].update(reached(Counter(f for w in words for f in features(w))))
         names = [*(counts[0].keys() | counts[1].keys())]
         for start in range(0, len(names), 100_000):
@@ -182,13 +202,14 @@ def _finder(letters, known):
             starts.update(f.split(" ", 1)[1] for f in known())
         if len(memory) > MEMORY:
             memory.clear()
-        counts: Counter = Counter()
-        for word in words_of(text):
-            found = memory.get(word)
+        words: set[str] = set()
+        for piece in pieces_of(text):
+            found = memory.get(piece)
             if found is None:
-                found = memory[word] = tuple(f for f in features(clean_word(word, letters())) if f in starts)
+                found = memory[piece] = tuple(w for w in clean_words(piece, letters()) if any(f in starts for f in features(w)))
             if found:
-                counts.update(found)
+                words.update(found)
+        counts = Counter(f for w in words for f in features(w) if f in starts)
         return [f for f in reached(counts) if f in known()] if counts else []
     return find
 
@@ -197,7 +218,7 @@ def _selected(marked: DataFrame, letters, share: float) -> list[str]:
     """Features whose share of toxic documents exceeds ``share`` by more than chance gives.
 
     The log likelihood ratio must pass what the best of as many useless features
-    would reach; the MAX_FEATURES best are kept.
+    would reach.
     """
     counted = (marked.mapInArrow(_count_features(letters), "feature string, clean long, toxic long")
                .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
@@ -207,7 +228,7 @@ def _selected(marked: DataFrame, letters, share: float) -> list[str]:
     ratio = 2 * (term("toxic", share) + term("clean", max(1 - share, 1e-9)))
     rows = (counted.withColumn("ratio", ratio)
             .filter((F.col("ratio") > 2 * math.log(max(2, counted.count()))) & (F.col("toxic") > share * n))
-            .orderBy(F.desc("ratio"), "feature").limit(MAX_FEATURES).select("feature").collect())
+            .orderBy(F.desc("ratio"), "feature").select("feature").collect())
     return [r["feature"] for r in rows]
 
 

@@ -1,4 +1,5 @@
 """Near-duplicates, mixing, host quality, toxicity and the language model on small made-up rows."""
+import itertools
 import math
 import random
 import re
@@ -183,9 +184,10 @@ def test_disguised_words_are_found(spark, toxic_rows):
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(500)] + [(999, None)], "doc_id long, toxic int")
     docs = docs_of(spark, toxic_rows)
     model = toxicity.train(docs, labels)
-    tests = ["teren d1mw1t lonor", "a DIMWIT, here", "d i m w i t", "dimmmmwit", "d.i.m.w.i.t maren", "teren lonor maren", "", None]
+    tests = ["teren d1mw1t lonor", "a DIMWIT, here", "d i m w i t", "dimmmmwit", "d.i.m.w.i.t maren",
+             "a d i m w i t", "di mw it", "so a d 1 m w i t or", "teren lonor maren", "to be or so", "", None]
     scored = toxicity.score_documents(docs_of(spark, [(i, t, None) for i, t in enumerate(tests)]), model).collect()
-    assert [r["score"] >= toxicity.THRESHOLD for r in sorted(scored)] == [True] * 5 + [False] * 3
+    assert [r["score"] >= toxicity.THRESHOLD for r in sorted(scored)] == [True] * 8 + [False] * 4
     held = toxicity.score_documents(docs.filter("doc_id >= 500"), model).collect()
     assert all((r["score"] >= toxicity.THRESHOLD) == (r["doc_id"] % 4 == 0) for r in held)
     kept = toxicity.keep_civil(docs, model)
@@ -194,7 +196,21 @@ def test_disguised_words_are_found(spark, toxic_rows):
 
 def test_words_stretched_by_a_long_run_are_restored():
     each_letter_costs = np.full((toxicity.LETTERS,) * 3, -1.0)
-    assert toxicity.clean_word("di" + "m" * 500 + "wit", each_letter_costs) == "dimwit"
+    assert toxicity.clean_words("di" + "m" * 500 + "wit", each_letter_costs) == ["dimwit"]
+    many = "".join(map(chr, range(0x4e00, 0x4e00 + 200)))  # more different characters in a row than words have
+    assert toxicity.clean_words(many + "m" * 9, each_letter_costs) == [many + "m"]
+
+
+def test_restored_words_are_the_best_of_all_paths():
+    model = np.random.default_rng(3).normal(-3, 2, (toxicity.LETTERS,) * 3).astype(np.float32)
+
+    def score(text):
+        codes = [0, 0, *toxicity.letter_codes(text + " ").tolist()]
+        return sum(float(model[codes[i], codes[i + 1], codes[i + 2]]) for i in range(len(codes) - 2))
+    for word in ("1d1071c", "b!11ll|00", "xxx$$$yyy", "1", "s.1.l.l.y"):
+        paths = ["".join(p) for p in itertools.product(*toxicity.readings(word))]
+        assert toxicity.restore(word, model) == max(paths, key=score)
+        assert toxicity.restore(word, model, spaced=True).replace(" ", "") == max(paths, key=score)
 
 
 def test_nothing_to_learn_from(spark):
