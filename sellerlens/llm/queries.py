@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.llm import (hard_negatives, host_quality, katz, mixing, segmentations, simhash, token_files, token_rollup,
+from sellerlens.llm import (hard_negatives, host_quality, katz, mixing, segmentations, simhash, token_files,
                             toxicity, url_templates, vector_search, warc, whitening)
 from sellerlens.llm.common import read
 from sellerlens.session import work_path
@@ -62,16 +62,6 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentations.encode(read(spark, data_dir, "documents"), vocabulary)
 
 
-def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, from a rollup that starts with all documents."""
-    name = "byte_bpe_50k"
-    counted = token_rollup.count_tokens(read(spark, data_dir, "documents"),
-                                        token_rollup.load_ranks(_tokenizer_file(f"{name}.tiktoken")), name)
-    store = work_path(spark, "llm", f"token_totals-{uuid.uuid4().hex}")
-    token_rollup.commit(token_rollup.signed_changes(None, counted), store, "0")
-    return token_rollup.totals(spark, store)
-
-
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's url is allowed, by rule or by what its path template is like."""
     return url_templates.judge_urls(read(spark, data_dir, "pages"), URL_RULES)
