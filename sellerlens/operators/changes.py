@@ -38,7 +38,7 @@ def latest_events(events: DataFrame) -> DataFrame:
 def apply_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Each order's status after applying its latest event ('change'), or as stored ('snapshot')."""
     snapshot = distinct_rows(orders, ("order_id",), ["order_status"])
-    latest = latest_events(unique_events(changes)).select(
+    latest = latest_events(changes).select(  # redelivered copies don't change which event is the latest
         "order_id", F.col("order_status").alias("_new"), "status_changed_at")
     merged = snapshot.join(latest, "order_id", "left")
     changed = F.col("_new").isNotNull()

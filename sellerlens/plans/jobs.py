@@ -279,10 +279,13 @@ def upload_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_rows(base: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
     """The row of each key from the latest place (file_name, line_no); both tables have these two columns."""
-    other = [c for c in base.columns if c not in key]
-    latest = base.unionByName(rows.select(*base.columns)).groupBy(*key).agg(
-        F.max_by(F.struct(*other), F.struct("file_name", "line_no")).alias("_row"))
-    return latest.select(*key, "_row.*").select(*base.columns)
+    return latest_of(base.unionByName(rows.select(*base.columns)), key)
+
+
+def latest_of(rows: DataFrame, key: list[str]) -> DataFrame:
+    other = [c for c in rows.columns if c not in key]
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*other), F.struct("file_name", "line_no")).alias("_row"))
+    return latest.select(*key, "_row.*").select(*rows.columns)
 
 
 class KeyedMerge:

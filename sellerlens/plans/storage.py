@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlens.operators import approx, changes, quality
-from sellerlens.plans.jobs import latest_rows
+from sellerlens.plans.jobs import latest_of
 from sellerlens.session import work_path
 from sellerlens.sources import upload
 from sellerlens.sources.csv import read_backup, write_backup
@@ -21,6 +22,8 @@ SHOP_TABLES = ("sellers", "order_headers", "order_items")
 TS = "order_purchase_timestamp"
 #: Item rows that a bucket of the lookup layout has, about.
 BUCKET_ROWS = 2_000_000
+#: Up to so many uploaded keys go to every executor, so that the tables that they change aren't shuffled.
+SENT_KEYS = 1_000_000
 
 
 # Lookup by order and by seller
@@ -86,40 +89,64 @@ def csv_backup_restore_job(spark: SparkSession, data_dir: str, target: str | Non
 
 # Versioned refresh
 
-def _as_given(spark: SparkSession, data_dir: str, _: Versions) -> dict[str, DataFrame]:
+@dataclass(frozen=True)
+class Refreshed:
+    """The next content of a table, and what of it can differ from the version before."""
+
+    rows: DataFrame
+    keys: DataFrame | None = None        # only rows with these keys; None: any row
+    columns: tuple[str, ...] | None = None  # only these columns; None: any, (): nothing differs
+
+
+def _as_given(spark: SparkSession, data_dir: str, _: Versions) -> dict[str, Refreshed]:
     m = load_marketplace(spark, data_dir)
-    return {"sellers": m.unique_sellers(), "order_headers": m.unique_orders(), "order_items": m.unique_items()}
+    return {"sellers": Refreshed(m.unique_sellers()), "order_headers": Refreshed(m.unique_orders()), "order_items": Refreshed(m.unique_items())}
 
 
-def _with_uploads(spark: SparkSession, data_dir: str, tables: Versions) -> dict[str, DataFrame]:
+def _with_uploads(spark: SparkSession, data_dir: str, tables: Versions) -> dict[str, Refreshed]:
     lines = read_table(spark, data_dir, "upload_lines")
     report, merged = upload.file_report(lines), {}
     for table, uploaded in zip(SHOP_TABLES, ("sellers", "orders", "order_items")):
-        base = tables.read(table).withColumns({"file_name": F.lit(""), "line_no": F.lit(0)})
-        rows = upload.loaded_rows(lines, uploaded, report, with_source=True)
-        merged[table] = latest_rows(base, rows, list(TABLES[table][1])).drop("file_name", "line_no")
+        base, key, path = tables.read(table), list(TABLES[table][1]), f"{tables.root}/_uploads/{table}"
+        write_table(latest_of(upload.loaded_rows(lines, uploaded, report, with_source=True), key).select(*base.columns), path)
+        rows = spark.read.schema(base.schema).parquet(path)
+        keys = rows.select(*key)
+        keys = F.broadcast(keys) if rows.count() <= SENT_KEYS else keys
+        merged[table] = Refreshed(base.join(keys, key, "left_anti").unionByName(rows), keys)
     return merged
 
 
-def _with_changes(spark: SparkSession, data_dir: str, tables: Versions) -> dict[str, DataFrame]:
+def _with_changes(spark: SparkSession, data_dir: str, tables: Versions) -> dict[str, Refreshed]:
     orders = tables.read("order_headers")
     status = changes.apply_order_changes(orders, read_table(spark, data_dir, "order_changes")).select("order_id", "order_status")
     changed = orders.drop("order_status").join(status, "order_id").select(*orders.columns)
-    return {"sellers": tables.read("sellers"), "order_headers": changed, "order_items": tables.read("order_items")}
+    same = {t: Refreshed(tables.read(t), columns=()) for t in ("sellers", "order_items")}
+    return same | {"order_headers": Refreshed(changed, columns=("order_status",))}
 
 
 #: What each step of a refresh makes of the version before.
-REFRESH: list[Callable[[SparkSession, str, Versions], dict[str, DataFrame]]] = [_as_given, _with_uploads, _with_changes]
+REFRESH: list[Callable[[SparkSession, str, Versions], dict[str, Refreshed]]] = [_as_given, _with_uploads, _with_changes]
 
 
-def version_changes(before: DataFrame | None, after: DataFrame, key: list[str]) -> DataFrame:
-    """One row: row_count of ``after``, and how many of its keys ``before`` lacks or has with other values."""
+def version_changes(before: DataFrame | None, after: DataFrame, key: list[str], keys: DataFrame | None = None,
+                    columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row: row_count of ``after``, and how many of its keys ``before`` lacks or has with other values.
+
+    Only rows with the given ``keys`` and only the given ``columns`` are compared, where these are known
+    to hold every difference (see Refreshed).
+    """
     if before is None:
         return after.agg(F.count(F.lit(1)).alias("row_count")).select("row_count", F.col("row_count").alias("added_rows"), F.lit(0).cast("long").alias("changed_rows"))
-    values = lambda df, name: df.select(*key, F.struct(*[c for c in after.columns if c not in key]).alias(name))
+    rows = after.agg(F.count(F.lit(1)).alias("row_count"))
+    if columns == ():
+        return rows.select("row_count", F.lit(0).cast("long").alias("added_rows"), F.lit(0).cast("long").alias("changed_rows"))
+    compared = columns or [c for c in after.columns if c not in key]
+    within = lambda df: df if keys is None else df.join(keys, key, "left_semi")
+    values = lambda df, name: within(df).select(*key, F.struct(*compared).alias(name))
     both = values(after, "_new").join(values(before, "_old"), key, "left")
-    return both.agg(F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("_old").isNull()).alias("added_rows"),
-                    F.count_if(F.col("_old").isNotNull() & ~F.col("_new").eqNullSafe(F.col("_old"))).alias("changed_rows"))
+    return rows.crossJoin(both.agg(
+        F.count_if(F.col("_old").isNull()).alias("added_rows"),
+        F.count_if(F.col("_old").isNotNull() & ~F.col("_new").eqNullSafe(F.col("_old"))).alias("changed_rows")))
 
 
 def versioned_refresh_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -133,8 +160,9 @@ def versioned_refresh_job(spark: SparkSession, data_dir: str, target: str | None
     last = tables.published()[-1][1] if tables.published() else len(REFRESH)
     for step in range(last % len(REFRESH), len(REFRESH)):
         former = tables.published()[-1][0] if step else None
-        version = tables.write(REFRESH[step](spark, data_dir, tables), step + 1)
-        rows = [version_changes(former and tables.read(t, former), tables.read(t, version), list(TABLES[t][1]))
+        refreshed = REFRESH[step](spark, data_dir, tables)
+        version = tables.write({t: r.rows for t, r in refreshed.items()}, step + 1)
+        rows = [version_changes(former and tables.read(t, former), tables.read(t, version), list(TABLES[t][1]), refreshed[t].keys, refreshed[t].columns)
                 .select(F.lit(step + 1).alias("version"), F.lit(t).alias("table_name"), "*") for t in SHOP_TABLES]
         write_table(reduce(DataFrame.unionByName, rows).coalesce(1), f"{root}/_changes/step={step + 1}")
     return reduce(DataFrame.unionByName, [spark.read.parquet(f"{root}/_changes/step={s + 1}") for s in range(len(REFRESH))])

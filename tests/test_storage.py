@@ -115,6 +115,20 @@ def test_versioned_refresh_goes_on_after_a_stop(spark, monkeypatch):
     assert tables.read("order_items").exceptAll(merged).isEmpty() and tables.read("order_items").count() == merged.count()
 
 
+def test_a_refresh_shuffles_only_what_uploads_change(spark):
+    tables = Versions(spark, tempfile.mkdtemp(prefix="refresh-"))
+    for step in storage.REFRESH:
+        refreshed = step(spark, folder("odd"), tables)
+        if step is storage.REFRESH[1]:
+            plans = [r.rows._jdf.queryExecution().executedPlan().toString() for r in refreshed.values()]
+            assert not any("Exchange hashpartitioning" in plan for plan in plans)
+        former = tables.next_version() - 1
+        version = tables.write({t: r.rows for t, r in refreshed.items()}, keep=3)
+        for t, r in refreshed.items() if former else ():
+            before, after, key = tables.read(t, former), tables.read(t, version), list(TABLES[t][1])
+            assert storage.version_changes(before, after, key, r.keys, r.columns).first() == storage.version_changes(before, after, key).first()
+
+
 def test_a_file_that_arrives_late_does_not_undo_a_later_one(spark):
     base = spark.createDataFrame([("k1", "old"), ("k2", "old")], "id string, v string")
     rows = lambda *r: spark.createDataFrame(r, "id string, v string, file_name string, line_no int")
