@@ -68,18 +68,34 @@ def uncleaned_values(sellers: DataFrame, cleaned: DataFrame) -> DataFrame:
 def monthly_sales_rollup(m: Marketplace) -> DataFrame:
     """Delivered sales per month by cleaned city, with subtotals per state and for the platform.
 
-    ``level`` tells a subtotal from a group whose state or city is unknown.
+    ``level`` tells a subtotal from a group whose state or city is unknown. An order or customer is
+    marked where it first occurs in the month, in a state and in a city of the month, its lines being sorted by place.
+    Distinct counts are then sums of marks, and no line is repeated for each level.
     """
     places = clean_sellers(m.sellers).select("seller_id", "seller_state", "seller_city")
     lines = (delivered_lines(m, item_cols=("seller_id", "price", "freight_value"))
              .join(places, "seller_id").withColumn("year_month", month_start(TS)))
     place = ["year_month", "seller_state", "seller_city"]
+    marks = []
+    for key in ("order_id", "customer_id"):
+        sorted_lines = Window.partitionBy(key, "year_month").orderBy(*place[1:])
+        before = F.lag(F.struct(*place[1:])).over(sorted_lines)
+        lines = lines.withColumn("_before", before)
+        new_state = F.col("_before").isNull() | ~F.col("_before.seller_state").eqNullSafe(F.col("seller_state"))
+        new_city = new_state | ~F.col("_before.seller_city").eqNullSafe(F.col("seller_city"))
+        known = F.col(key).isNotNull()
+        for level, first in enumerate((new_city, new_state, F.col("_before").isNull())):
+            lines = lines.withColumn(f"_{key}_{level}", (first & known).cast("int"))
+            marks.append(f"_{key}_{level}")
+    cells = lines.groupBy(*place, "seller_id").agg(*[F.sum(c).alias(c) for c in [*marks, "price", "freight_value"]])
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(20,2)").alias(c)
-    sums = lines.groupingSets([place, place[:2], place[:1]], *place).agg(
+    by_level = lambda values: F.when(F.col("_set") == 0, values[0]).when(F.col("_set") == 1, values[1]).otherwise(values[2])
+    sums = cells.groupingSets([place, place[:2], place[:1]], *place).agg(
         F.grouping_id().alias("_set"), F.count_distinct("seller_id").alias("active_sellers"),
-        F.count_distinct("order_id").alias("order_count"), F.count_distinct("customer_id").alias("customer_count"),
-        total("price"), total("freight_value"))
-    level = F.when(F.col("_set") == 0, "city").when(F.col("_set") == 1, "state").otherwise("platform")
+        *[F.sum(c).alias(c) for c in marks], total("price"), total("freight_value"))
+    counted = lambda key: by_level([F.col(f"_{key}_{level}") for level in range(3)])
+    sums = sums.withColumns({"order_count": counted("order_id"), "customer_count": counted("customer_id")})
+    level = by_level(["city", "state", "platform"])
     return sums.select("year_month", level.alias("level"), "seller_state", "seller_city", "active_sellers", "order_count",
                        "customer_count", F.col("price").alias("gmv"), F.col("freight_value").alias("freight"))
 

@@ -43,6 +43,11 @@ def test_one_place_has_one_spelling(spark):
                     ("d", "seller_city"), ("d", "seller_state"), ("e", "seller_zip_code_prefix")]
 
 
+def test_rollup_does_not_repeat_lines_for_each_level(spark, sf001):
+    plan = reports.monthly_sales_rollup(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Expand") < plan.index("Window"), "levels are formed from sums, not from lines"
+
+
 @pytest.fixture(scope="module")
 def small_shop(spark):
     """Orders made up for the test: (seller, customer, purchase time, days late)."""
