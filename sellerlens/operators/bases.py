@@ -10,15 +10,34 @@ splits by skew otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerlens.functions.exprs import timestamp
-from sellerlens.sources.tables import Marketplace
+from sellerlens.sources.tables import DELIVERED, Marketplace
 
 TS = "order_purchase_timestamp"
 
 
+def with_order_mark(lines: DataFrame) -> DataFrame:
+    """Distinct lines with ``new_order``: 1 on one line of each seller's order, null on its others.
+
+    Its count is the number of distinct orders of sellers or of their months. The lines of an
+    order still lie together after the join to orders, so marking them needs no shuffle.
+    """
+    rank = F.row_number().over(Window.partitionBy("order_id", "seller_id").orderBy("order_item_id"))
+    return lines.withColumn("new_order", F.when(rank == 1, 1))
+
+
+def item_lines(m: Marketplace) -> DataFrame:
+    """Every distinct item with customer and purchase time of its order if that is delivered, written once for many reports."""
+    items = m.items.select("order_id", "order_item_id", "seller_id", "product_id", "price")
+    delivered = m.orders.filter(F.col("order_status") == DELIVERED).select("order_id", "customer_id", TS, F.lit(True).alias("delivered"))
+    return with_order_mark(items.join(delivered, "order_id", "left").distinct())
+
+
 def delivered_lines(m: Marketplace, item_cols=("seller_id", "product_id", "price"),
                     order_cols=("customer_id", TS), since: str | None = None,
                     until: str | None = None) -> DataFrame:
@@ -32,9 +51,13 @@ def delivered_lines(m: Marketplace, item_cols=("seller_id", "product_id", "price
         orders = orders & (F.col(TS) >= timestamp(since))
     if until is not None:
         orders = orders & (F.col(TS) < timestamp(until))
+    needed = list(dict.fromkeys(["order_id", "order_item_id", *item_cols, *order_cols]))
+    if m.lines is not None and set(needed) <= set(m.lines.columns):
+        in_time = [F.col(TS) >= timestamp(since)] * (since is not None) + [F.col(TS) < timestamp(until)] * (until is not None)
+        return m.lines.filter(reduce(Column.__and__, in_time, F.col("delivered"))).select(*needed, "new_order")
     items = m.items.select(*dict.fromkeys(["order_id", "order_item_id", *item_cols]))
     delivered = m.orders.filter(orders).select(*dict.fromkeys(["order_id", *order_cols]))
-    return items.join(delivered, "order_id").distinct()
+    return with_order_mark(items.join(delivered, "order_id").distinct())
 
 
 def known_seller_lines(m: Marketplace, lines: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def seller_months(m: Marketplace, since: str | None = None) -> DataFrame:
     """Delivered orders, revenue and products per known seller and active month."""
     per_month = (delivered_lines(m, order_cols=(TS,), since=since)
                  .groupBy("seller_id", month_start(TS).alias("activity_month"))
-                 .agg(F.count_distinct("order_id").alias("monthly_orders"),
+                 .agg(F.count("new_order").alias("monthly_orders"),
                       F.sum("price").cast("decimal(20,2)").alias("monthly_revenue"),
                       F.count_distinct("product_id").alias("unique_products")))
     return with_seller_state(m, per_month).select(

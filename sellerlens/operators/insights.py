@@ -18,7 +18,7 @@ from sellerlens.functions.exprs import (count_dec, exact_ratio, mean, percent, r
                                         whole_days, ordinal)
 from sellerlens.functions.rules import (VALUE_ORDER, LifetimeSegments, MarketRules, OpportunityRules,
                                         paired)
-from sellerlens.operators.bases import TS, delivered_lines, with_seller_state
+from sellerlens.operators.bases import TS, delivered_lines, item_lines, with_seller_state
 from sellerlens.sources.tables import Marketplace
 
 AS_OF = "2018-10-01 00:00:00"
@@ -39,9 +39,7 @@ def regional_markets(m: Marketplace, orders_above: int = 5,
     """
     sellers = m.unique_sellers("seller_state")
     seller_counts = sellers.groupBy("seller_state").agg(F.count(F.lit(1)).alias("seller_count"))
-    lines = (m.unique_items("seller_id", "price")
-             .join(m.delivered_orders("customer_id"), "order_id", "left")
-             .join(sellers, "seller_id"))
+    lines = (item_lines(m) if m.lines is None else m.lines).join(sellers, "seller_id")
     per_state = lines.groupBy("seller_state").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.sum("price").alias("_revenue"),
@@ -77,7 +75,7 @@ def seller_lifetime(m: Marketplace) -> DataFrame:
     per_seller = delivered_lines(m).groupBy("seller_id").agg(
         F.min(TS).alias("first_order_date"),
         F.max(TS).alias("last_order_date"),
-        F.count_distinct("order_id").alias("lifetime_orders"),
+        F.count("new_order").alias("lifetime_orders"),
         F.sum("price").cast("decimal(20,2)").alias("lifetime_revenue"),
         F.count_distinct("customer_id").alias("lifetime_customers"),
         F.count_distinct("product_id").alias("lifetime_products"))
@@ -136,10 +134,10 @@ def opportunity_signals(m: Marketplace, as_of: str = AS_OF, recent_days: int = 9
     cut = F.date_sub(timestamp(as_of).cast("date"), recent_days).cast("timestamp_ntz")
     recent = F.col(TS) >= cut
     per_seller = delivered_lines(m, until=before).groupBy("seller_id").agg(
-        F.count_distinct("order_id").alias("current_orders"),
+        F.count("new_order").alias("current_orders"),
         F.sum("price").cast("decimal(20,2)").alias("current_revenue"),
         F.count_distinct("customer_id").alias("current_customers"),
-        F.count_distinct(F.when(recent, F.col("order_id"))).alias("recent_orders"),
+        F.count(F.when(recent, F.col("new_order"))).alias("recent_orders"),
         F.sum(F.when(recent, F.col("price"))).cast("decimal(20,2)").alias("recent_revenue"))
     sellers = with_seller_state(m, per_seller)
     peers = sellers.groupBy("seller_state").agg(

@@ -22,8 +22,9 @@ from sellerlens.functions.exprs import (col, exact_ratio, mean, percent, round2,
                                         ordinal)
 from sellerlens.functions.rules import TIER_ORDER, FrequencyBands, TierRules
 from sellerlens.functions.tiles import add_tiles
+from sellerlens.operators.bases import item_lines
 from sellerlens.session import checkpoint_root
-from sellerlens.sources.tables import DELIVERED, Marketplace
+from sellerlens.sources.tables import Marketplace
 
 TS = "order_purchase_timestamp"
 AS_OF = "2018-10-01 00:00:00"
@@ -35,19 +36,18 @@ def seller_activity(m: Marketplace, before: str | None = None) -> DataFrame:
     With ``before`` (a timestamp text) only items whose order exists and was
     placed before that moment are counted: the point-in-time view of history.
     """
-    items = m.items.select("order_id", "order_item_id", "seller_id", "product_id", "price")
-    delivered = m.orders.filter(F.col("order_status") == DELIVERED).select("order_id", "customer_id", TS)
-    if before is not None:
-        placed = m.orders.filter(F.col(TS) < timestamp(before)).select("order_id")  # semi join: repeats harmless
-        items = items.join(placed, "order_id", "left_semi")
-        delivered = delivered.filter(F.col(TS) < timestamp(before))
-    return activity_of_lines(items.join(delivered, "order_id", "left").distinct())
+    if before is None:
+        return activity_of_lines(item_lines(m) if m.lines is None else m.lines)
+    placed = m.orders.filter(F.col(TS) < timestamp(before))
+    items = m.items.join(placed.select("order_id"), "order_id", "left_semi")  # semi join: repeats harmless
+    return activity_of_lines(item_lines(Marketplace(m.sellers, placed, items)))
 
 
 def activity_of_lines(lines: DataFrame) -> DataFrame:
     """Per seller: activity of distinct item lines that carry customer and purchase time of their delivered order."""
+    orders = F.count("new_order") if "new_order" in lines.columns else F.count_distinct("order_id")
     return lines.groupBy("seller_id").agg(
-        F.count_distinct("order_id").alias("orders"),
+        orders.alias("orders"),
         F.sum("price").alias("revenue"),
         F.count("price").alias("priced_items"),
         F.count_distinct("customer_id").alias("customers"),

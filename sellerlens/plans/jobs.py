@@ -11,18 +11,20 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlens.functions.exprs import month_start
-from sellerlens.operators import changes, quality, rfm, sellers
+from sellerlens.operators import changes, growth, insights, quality, rfm, sellers
+from sellerlens.operators.bases import item_lines
 from sellerlens.plans import reports
 from sellerlens.session import work_path
 from sellerlens.sources import upload
 from sellerlens.sources.sinks import (ProgressLog, csv_data_rows, data_tag, export_csv, list_dirs,
                                       path_exists, write_table)
-from sellerlens.sources.tables import distinct_rows, load_marketplace, read_table
+from sellerlens.sources.tables import Marketplace, distinct_rows, load_marketplace, read_table
 
 log = logging.getLogger(__name__)
 
@@ -104,28 +106,35 @@ def business_insights_job(spark: SparkSession, data_dir: str, target: str | None
     })
 
 
-OTHER_REPORTS: dict[str, Query] = {
-    "monthly_trend": reports.monthly_trend,
-    "lifecycle_retention": reports.lifecycle_retention,
-    "high_growth_sellers": reports.high_growth_sellers,
-    "regional_markets": reports.regional_markets,
-    "ltv_segment_summary": reports.ltv_segment_summary,
-    "opportunity_ranking": reports.opportunity_ranking,
+OTHER_REPORTS: dict[str, Callable[[Marketplace], DataFrame]] = {
+    "monthly_trend": lambda m: growth.monthly_trend(growth.monthly_growth(m)),
+    "lifecycle_retention": lambda m: growth.lifecycle_retention(growth.seller_tenure(growth.seller_months(m))),
+    "high_growth_sellers": lambda m: growth.high_growth_sellers(growth.seller_momentum(m)),
+    "regional_markets": insights.regional_markets,
+    "ltv_segment_summary": lambda m: insights.ltv_segment_summary(insights.ltv_segments(insights.seller_lifetime(m))),
+    "opportunity_ranking": lambda m: insights.opportunity_ranking(insights.opportunity_signals(m)),
 }
 
 
 def all_reports_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Check the tables, then write and export all eight seller reports.
 
-    A failed load check is logged and the reports still run.
+    A failed load check is logged and the reports still run. Items are joined to their orders
+    once, into a shared table that all reports read.
     """
     check = quality.load_check(load_marketplace(spark, data_dir)).first()
     if not check["passed"]:
         log.warning("load check failed: sellers=%s orders=%s items=%s", check["sellers_count"],
                     check["orders_count"], check["items_count"])
     target = _target(spark, "all_reports", data_dir, target)
-    return run_reports(spark, data_dir, target, {**_tiering_reports(target), **OTHER_REPORTS},
-                       export=True, shared=SHARED_TIERS)
+
+    def on_lines(report: Callable[[Marketplace], DataFrame]) -> Query:
+        return lambda spark, data_dir: report(replace(load_marketplace(spark, data_dir), lines=spark.read.parquet(f"{target}/shared/item_lines")))
+
+    shared = {"item_lines": lambda spark, data_dir: item_lines(load_marketplace(spark, data_dir)),
+              "rfm_tiers": on_lines(lambda m: rfm.rfm_tiers(rfm.rfm_scores(rfm.rfm_metrics(m))))}
+    return run_reports(spark, data_dir, target, _tiering_reports(target) | {name: on_lines(r) for name, r in OTHER_REPORTS.items()},
+                       export=True, shared=shared)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,11 +95,16 @@ def distinct_rows(df: DataFrame, key: tuple[str, ...] | list[str], columns=None)
 
 @dataclass(frozen=True)
 class Marketplace:
-    """The three analysed tables as stored (repeats included)."""
+    """The three analysed tables as stored (repeats included).
+
+    ``lines``, if given, is what ``operators.bases.item_lines`` makes of them: reports then
+    read it and need not join items to orders again.
+    """
 
     sellers: DataFrame
     orders: DataFrame
     items: DataFrame
+    lines: DataFrame | None = None
 
     def unique_sellers(self, *columns: str) -> DataFrame:
         return distinct_rows(self.sellers, ("seller_id",), list(columns) or None)

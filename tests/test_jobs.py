@@ -7,10 +7,11 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from sellerlens.operators.bases import item_lines
 from sellerlens.plans import jobs, reports
 from sellerlens.sources import upload
 from sellerlens.sources.sinks import ProgressLog
-from sellerlens.sources.tables import TABLES, load_marketplace, read_table
+from sellerlens.sources.tables import TABLES, Marketplace, load_marketplace, read_table
 
 
 def test_report_jobs_rerun_and_export(spark, sf001):
@@ -26,6 +27,14 @@ def test_report_jobs_rerun_and_export(spark, sf001):
         assert sorted(written.collect()) == sorted(getattr(reports, name)(spark, sf001).collect())
 
 
+def test_reports_need_no_join_once_lines_are_given(spark, sf001):
+    m = load_marketplace(spark, sf001)
+    unread = lambda df: df.withColumn("order_id", F.raise_error(F.lit("read again")).cast("string"))
+    shared = Marketplace(m.sellers, unread(m.orders), unread(m.items), item_lines(m).localCheckpoint())
+    for name, report in jobs.OTHER_REPORTS.items():
+        assert sorted(report(shared).collect(), key=str) == sorted(getattr(reports, name)(spark, sf001).collect(), key=str)
+
+
 def test_tiering_job_writes_both_reports(spark, sf001):
     target = tempfile.mkdtemp(prefix="tiering-")
     counts = dict(jobs.seller_tiering_job(spark, sf001, target=target).collect())
