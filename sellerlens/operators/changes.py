@@ -37,7 +37,7 @@ def latest_events(events: DataFrame) -> DataFrame:
 
 def apply_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Each order's status after applying its latest event ('change'), or as stored ('snapshot')."""
-    snapshot = distinct_rows(orders, ("order_id",), ["order_status"])
+    snapshot = orders.select("order_id", "order_status")  # copies are dropped after the join, where they lie together
     latest = latest_events(changes).select(  # redelivered copies don't change which event is the latest
         "order_id", F.col("order_status").alias("_new"), "status_changed_at")
     merged = snapshot.join(latest, "order_id", "left")
@@ -46,12 +46,12 @@ def apply_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
         "order_id",
         F.when(changed, F.col("_new")).otherwise(F.col("order_status")).alias("order_status"),
         F.col("status_changed_at"),
-        F.when(changed, "change").otherwise("snapshot").alias("source"))
+        F.when(changed, "change").otherwise("snapshot").alias("source")).distinct()
 
 
 def unknown_order_events(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Events naming orders that are not in the order table (the quarantine)."""
-    return unique_events(changes).join(orders.select("order_id"), "order_id", "left_anti")
+    return unique_events(changes.join(orders.select("order_id"), "order_id", "left_anti"))
 
 
 def order_status_history(changes: DataFrame, buckets: int | None = None) -> DataFrame:

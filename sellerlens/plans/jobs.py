@@ -24,12 +24,15 @@ from sellerlens.session import work_path
 from sellerlens.sources import upload
 from sellerlens.sources.sinks import (ProgressLog, csv_data_rows, data_tag, export_csv, list_dirs,
                                       path_exists, write_table)
-from sellerlens.sources.tables import Marketplace, distinct_rows, load_marketplace, read_table
+from sellerlens.sources.tables import Marketplace, load_marketplace, read_table
 
 log = logging.getLogger(__name__)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+#: Up to so many uploaded keys go to every executor.
+SENT_KEYS = 1_000_000
+
 
 def _target(spark: SparkSession, job: str, data_dir: str, target: str | None) -> str:
     return target or work_path(spark, job, data_tag(data_dir))
@@ -232,8 +235,8 @@ def _write_changed_orders(spark: SparkSession, orders: DataFrame, feed: DataFram
     """Write the statuses and the quarantine below ``root``, and the order table to ``table``."""
     write_table(changes.apply_order_changes(orders, feed), f"{root}/order_status")
     status = spark.read.parquet(f"{root}/order_status").select("order_id", "order_status")
-    write_table(distinct_rows(orders, ("order_id",)).drop("order_status").join(status, "order_id").select(*orders.columns),
-                table)
+    # joined first: copies of an order then lie together and are dropped without another shuffle
+    write_table(orders.drop("order_status").join(status, "order_id").select(*orders.columns).distinct(), table)
     write_table(changes.unknown_order_events(orders, feed), f"{root}/quarantine")
 
 
@@ -297,6 +300,19 @@ def latest_of(rows: DataFrame, key: list[str]) -> DataFrame:
     return latest.select(*key, "_row.*").select(*rows.columns)
 
 
+def sent_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The keys of uploaded rows; up to SENT_KEYS of them go to every executor, so that a table joined to them isn't shuffled."""
+    keys = rows.select(*key)
+    return F.broadcast(keys) if rows.count() <= SENT_KEYS else keys
+
+
+def merge_rows(base: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """latest_rows() for a base with unique keys: its rows with other keys than ``rows`` stay where they are."""
+    keys = sent_keys(rows, key)
+    touched = base.join(keys, key, "left_semi").select(*base.columns)
+    return base.join(keys, key, "left_anti").select(*base.columns).unionByName(latest_rows(touched, rows, key))
+
+
 class KeyedMerge:
     """A table merged by key from accepted upload files, later files winning.
 
@@ -338,7 +354,7 @@ class KeyedMerge:
         if base is None:
             base = initial.withColumns({"file_name": F.lit(""), "line_no": F.lit(0)})
         version = (self._versions() or [0])[-1] + 1
-        write_table(latest_rows(base, pending, self.key), f"{self.root}/v={version}")
+        write_table(merge_rows(base, pending, self.key), f"{self.root}/v={version}")
         (pending.select("file_name").distinct().withColumn("version", F.lit(version))
          .write.mode("append").parquet(f"{self.root}/_applied"))
         return self.current()
@@ -383,7 +399,8 @@ def nightly_refresh_job(spark: SparkSession, data_dir: str, target: str | None =
     _write_changed_orders(spark, orders, read_table(spark, data_dir, "order_changes"), f"{root}/order_changes",
                           f"{tables}/order_headers.parquet")
     all_reports_job(spark, tables, f"{root}/reports")
-    write_table(reports.seller_performance(spark, tables), f"{root}/seller_performance")
+    lines = spark.read.parquet(f"{root}/reports/shared/item_lines")  # of the tables as they are now
+    write_table(rfm.seller_performance(replace(load_marketplace(spark, tables), lines=lines)), f"{root}/seller_performance")
     performance = spark.read.parquet(f"{root}/seller_performance")
     performance.createOrReplaceTempView("seller_performance")
     return performance

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlens.operators import approx, changes, quality
-from sellerlens.plans.jobs import latest_of
+from sellerlens.plans.jobs import latest_of, sent_keys
 from sellerlens.session import work_path
 from sellerlens.sources import upload
 from sellerlens.sources.csv import read_backup, write_backup
@@ -22,8 +22,6 @@ SHOP_TABLES = ("sellers", "order_headers", "order_items")
 TS = "order_purchase_timestamp"
 #: Item rows that a bucket of the lookup layout has, about.
 BUCKET_ROWS = 2_000_000
-#: Up to so many uploaded keys go to every executor, so that the tables that they change aren't shuffled.
-SENT_KEYS = 1_000_000
 
 
 # Lookup by order and by seller
@@ -110,8 +108,7 @@ def _with_uploads(spark: SparkSession, data_dir: str, tables: Versions) -> dict[
         base, key, path = tables.read(table), list(TABLES[table][1]), f"{tables.root}/_uploads/{table}"
         write_table(latest_of(upload.loaded_rows(lines, uploaded, report, with_source=True), key).select(*base.columns), path)
         rows = spark.read.schema(base.schema).parquet(path)
-        keys = rows.select(*key)
-        keys = F.broadcast(keys) if rows.count() <= SENT_KEYS else keys
+        keys = sent_keys(rows, key)
         merged[table] = Refreshed(base.join(keys, key, "left_anti").unionByName(rows), keys)
     return merged
 

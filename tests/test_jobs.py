@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from sellerlens.operators.bases import item_lines
+from sellerlens.operators.rfm import activity_of_lines
 from sellerlens.plans import jobs, reports
 from sellerlens.sources import upload
 from sellerlens.sources.sinks import ProgressLog
@@ -27,12 +28,19 @@ def test_report_jobs_rerun_and_export(spark, sf001):
         assert sorted(written.collect()) == sorted(getattr(reports, name)(spark, sf001).collect())
 
 
-def test_reports_need_no_join_once_lines_are_given(spark, sf001):
-    m = load_marketplace(spark, sf001)
+def test_reports_need_no_join_once_lines_are_given(spark):
+    """A shop made up for the test: orders of several sellers and lines over some months."""
+    day = lambda i: dt.datetime(2017, 12, 1) + dt.timedelta(i * 3)
+    orders = [(f"o{i}", f"c{i % 7}", "delivered" if i % 5 else "canceled", day(i), None, None, None, day(i)) for i in range(60)]
+    items = [(f"o{i}", n, f"p{i % 9}", f"s{(i + n // 2) % 4}", None, Decimal(i * n), None) for i in range(62) for n in (1, 2, 3)]
+    rows = {"sellers": [(f"s{i}", None, None, "QP" if i else None) for i in range(5)], "order_headers": orders + orders[:3], "order_items": items + items[:3]}
+    m = Marketplace(*[spark.createDataFrame(found, TABLES[t][0]) for t, found in rows.items()])
     unread = lambda df: df.withColumn("order_id", F.raise_error(F.lit("read again")).cast("string"))
     shared = Marketplace(m.sellers, unread(m.orders), unread(m.items), item_lines(m).localCheckpoint())
     for name, report in jobs.OTHER_REPORTS.items():
-        assert sorted(report(shared).collect(), key=str) == sorted(getattr(reports, name)(spark, sf001).collect(), key=str)
+        assert sorted(report(shared).collect(), key=str) == sorted(report(m).collect(), key=str), name
+    counted = {r["seller_id"]: r["orders"] for r in activity_of_lines(shared.lines).collect()}
+    assert counted == {s: len({o for o, _, _, seller, *_ in items if seller == s}) for s in ("s0", "s1", "s2", "s3")}
 
 
 def test_tiering_job_writes_both_reports(spark, sf001):

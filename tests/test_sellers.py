@@ -43,11 +43,6 @@ def test_one_place_has_one_spelling(spark):
                     ("d", "seller_city"), ("d", "seller_state"), ("e", "seller_zip_code_prefix")]
 
 
-def test_rollup_does_not_repeat_lines_for_each_level(spark, sf001):
-    plan = reports.monthly_sales_rollup(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.rindex("Expand") < plan.index("Window"), "levels are formed from sums, not from lines"
-
-
 @pytest.fixture(scope="module")
 def small_shop(spark):
     """Orders made up for the test: (seller, customer, purchase time, days late)."""
@@ -64,6 +59,11 @@ def small_shop(spark):
                        spark.createDataFrame(orders, ORDERS_SCHEMA), spark.createDataFrame(items, ITEMS_SCHEMA))
 
 
+def test_rollup_does_not_repeat_lines_for_each_level(small_shop):
+    plan = sellers.monthly_sales_rollup(small_shop)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Expand") < plan.index("Window"), "levels are formed from sums, not from lines"
+
+
 def test_exactly_ninety_days_is_a_repeat(small_shop):
     rows = {r["seller_id"]: tuple(r)[2:] for r in sellers.repeat_customers(small_shop).collect()}
     assert rows == {"s1": (2, 1, Decimal("50.00")), "s2": (1, 0, Decimal("0.00"))}

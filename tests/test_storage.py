@@ -115,10 +115,30 @@ def test_versioned_refresh_goes_on_after_a_stop(spark, monkeypatch):
     assert tables.read("order_items").exceptAll(merged).isEmpty() and tables.read("order_items").count() == merged.count()
 
 
+def test_merged_rows_leave_other_keys_in_place(spark):
+    base = spark.createDataFrame([("k1", "old", "", 0), ("k2", "late", "c", 2), ("k3", "old", "", 0)], "id string, v string, file_name string, line_no int")
+    rows = spark.createDataFrame([("k1", "a", "a", 2), ("k1", "b", "b", 2), ("k2", "b", "b", 3), ("k4", "b", "b", 4)], base.schema)
+    merged = jobs.merge_rows(base, rows, ["id"])
+    assert {r["id"]: r["v"] for r in merged.collect()} == {"k1": "b", "k2": "late", "k3": "old", "k4": "b"}
+    kept = merged._jdf.queryExecution().executedPlan().toString().split("LeftAnti")[1].split("SortAggregate")[0]
+    assert "BroadcastExchange" in kept and merged.count() == 4
+
+
 def test_a_refresh_shuffles_only_what_uploads_change(spark):
+    """A shop, an upload file and status events made up for the test."""
+    data, at = tempfile.mkdtemp(prefix="shop-"), dt.datetime(2018, 1, 2, 3, 4, 5)
+    rows = {
+        "sellers": [("s1", "01234", "velho", "QP")] * 2,
+        "order_headers": [(f"o{i}", "c", "shipped", at, None, None, None, at) for i in range(5)],
+        "order_items": [(f"o{i}", 1, "p", "s1", None, Decimal(i), None) for i in range(5)],
+        "order_changes": [(i, f"o{i}", "delivered", at, at) for i in (1, 2, 9)],
+        "upload_lines": [("order_items_1.csv", n + 1, line) for n, line in enumerate(["header", "o1,1,p,s1,,7.50,", "o2,1,p,s1,,2.00,", "o3,2,p,s1,,1.00,"])],
+    }
+    for name, found in rows.items():
+        spark.createDataFrame(found, TABLES[name][0]).write.parquet(f"{data}/{name}.parquet")
     tables = Versions(spark, tempfile.mkdtemp(prefix="refresh-"))
     for step in storage.REFRESH:
-        refreshed = step(spark, folder("odd"), tables)
+        refreshed = step(spark, data, tables)
         if step is storage.REFRESH[1]:
             plans = [r.rows._jdf.queryExecution().executedPlan().toString() for r in refreshed.values()]
             assert not any("Exchange hashpartitioning" in plan for plan in plans)
@@ -126,7 +146,9 @@ def test_a_refresh_shuffles_only_what_uploads_change(spark):
         version = tables.write({t: r.rows for t, r in refreshed.items()}, keep=3)
         for t, r in refreshed.items() if former else ():
             before, after, key = tables.read(t, former), tables.read(t, version), list(TABLES[t][1])
-            assert storage.version_changes(before, after, key, r.keys, r.columns).first() == storage.version_changes(before, after, key).first()
+            found = storage.version_changes(before, after, key, r.keys, r.columns).first()
+            assert found == storage.version_changes(before, after, key).first()
+            assert tuple(found)[1:] == {(1, "order_items"): (1, 1), (2, "order_headers"): (0, 2)}.get((former, t), (0, 0))
 
 
 def test_a_file_that_arrives_late_does_not_undo_a_later_one(spark):
