@@ -44,7 +44,11 @@ def seller_activity(m: Marketplace, before: str | None = None) -> DataFrame:
 
 
 def activity_of_lines(lines: DataFrame) -> DataFrame:
-    """Per seller: activity of distinct item lines that carry customer and purchase time of their delivered order."""
+    """Per seller: activity of distinct item lines that carry customer and purchase time of their delivered order.
+
+    Products are counted if the lines have them.
+    """
+    products = [F.count_distinct("product_id").alias("products")] if "product_id" in lines.columns else []
     orders = F.count("new_order") if "new_order" in lines.columns else F.count_distinct("order_id")
     return lines.groupBy("seller_id").agg(
         orders.alias("orders"),
@@ -53,7 +57,7 @@ def activity_of_lines(lines: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("customers"),
         F.min(TS).alias("first_ts"),
         F.max(TS).alias("last_ts"),
-        F.count_distinct("product_id").alias("products"),
+        *products,
     )
 
 

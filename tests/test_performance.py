@@ -42,3 +42,27 @@ def test_batches_and_stops_give_the_rebuilt_table(spark, monkeypatch):
     assert sum(batch == table.store.batch - 1 for batch in table.store.places.values()) <= 3 + 2 * 3 < 6 * 4
     after = {r["seller_id"]: r for r in table.current().collect()}
     assert {s for s in rebuilt if after[s] != rebuilt[s]} <= {other, item["seller_id"]} and after[other] != rebuilt[other]
+
+
+@pytest.mark.parametrize("small_batch", [0, 1000])
+def test_a_batch_stores_only_its_own_rows(spark, monkeypatch, small_batch):
+    monkeypatch.setattr(performance, "SMALL_BATCH", small_batch)
+    table = performance.PerformanceTable(spark, tempfile.mkdtemp(prefix="performance-"))
+    rows = lambda name, sql: spark.sql(sql).select(*[F.col(f.name).cast(f.dataType) for f in table.store.schemas[name]])
+    orders = """select concat('o', id) order_id, concat('c', id % 30) customer_id, 'delivered' order_status,
+                timestamp_ntz'2018-01-01 00:00:00' order_purchase_timestamp, '' file_name, 0 line_no from range(100)"""
+    items = """select concat('o', id) order_id, 1 order_item_id, concat('s', id % 4) seller_id, 2 price, '' file_name, 0 line_no
+               from range(100)"""
+    sellers = "select concat('s', id) seller_id, 'XY' seller_state, 'x' seller_city, '' file_name, 0 line_no from range(4)"
+    table.apply({"sellers": rows("sellers", sellers), "order_headers": rows("order_headers", f"{orders} union all {orders}"),
+                 "order_items": rows("order_items", f"{items} union all {items}")})
+    figures = lambda: {r["seller_id"]: (r["total_orders"], int(r["total_revenue"]), r["unique_customers"]) for r in table.current().collect()}
+    assert figures() == {f"s{s}": (25, 50, 15) for s in range(4)}  # copies count once
+    # an item moves from s0 to s1 in a later file, an earlier file says otherwise, and an order of s2 is cancelled
+    table.apply({"order_items": rows("order_items", "select 'o0' order_id, 1 order_item_id, 's1' seller_id, 7 price, 'b' file_name, 2 line_no")})
+    event = "timestamp_ntz'2018-02-01 00:00:00'"
+    table.apply({"order_items": rows("order_items", "select 'o0' order_id, 1 order_item_id, 's0' seller_id, 9 price, 'a' file_name, 2 line_no"),
+                 "order_changes": rows("order_changes", f"select 1 change_id, 'o2' order_id, 'canceled' order_status, {event} changed_at, {event} received_at")})
+    customers = lambda s, without=(): len({i % 30 for i in range(s, 100, 4) if i not in without})
+    assert figures() == {"s0": (24, 48, customers(0, (0,))), "s1": (26, 57, customers(1) + 1), "s2": (25, 50, customers(2, (2,))), "s3": (25, 50, 15)}
+    assert [spark.read.parquet(f"{table.store.root}/order_items/batch={b}").count() for b in (1, 2)] == [1, 1]
