@@ -22,11 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from sellerlens.llm.common import stored
 
@@ -39,12 +40,13 @@ READ_IDS = 1 << 20
 #: Words that a worker remembers.
 MEMORY = 1_500_000
 #: Texts whose words are looked up together.
-TEXTS = 500
-#: How the tokens that end a word end, and how the names of special tokens begin.
-WORD_END, SPECIAL = "</w>", b"<|"
-MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-
-_FOLD = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
+TEXTS = 4000
+#: How the names of special tokens begin.
+SPECIAL = "<|"
+#: The last letter that has no other form than itself and its capital.
+LATIN = "ÿ"
+#: Marks that end a word after a letter or digit: they are words of their own.
+LAST_MARKS = r"([a-z0-9À-ÖØ-öø-ÿ])([!-/:-@\[-`{-~]+)(\s|$)"
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -146,61 +148,57 @@ class Reader:
         return np.concatenate([np.zeros(0, np.uint32), *found])[first - skip:last - skip]
 
 
+def _joined(values: pa.Array, between: str | bytes) -> pa.Scalar:
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values), between)[0]
+
+
 class Words:
-    """The ids of words as bytes, for a tokenizer that never joins what white space parts."""
+    """The ids of words as bytes, for a byte-level tokenizer that lower-cases text, never joins what white space parts,
+    and parts letters from marks."""
 
     def __init__(self, tokenizer: str, width: int):
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self.source, self.width, self.tokenizer = tokenizer, width, Tokenizer.from_str(tokenizer)
-        ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]
-        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends[ends] = True
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _bytes(self, ids: np.ndarray) -> bytes:
-        return ids.view(np.uint8).reshape(-1, 4)[:, :self.width].tobytes()
-
-    def _learn_plain(self, words: list[bytes]) -> None:
-        """Encode words of letters together; a token that ends a word parts them."""
-        ids = self._ids(b" ".join(words).decode())
-        cuts = (np.flatnonzero(self.ends[ids]) + 1).tolist()
-        if len(cuts) == len(words):
-            data = self._bytes(ids)
-            for word, start, end in zip(words, [0, *cuts], cuts):
-                self.known[word] = data[start * self.width:end * self.width]
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode words. Case doesn't count, and marks after an unaccented letter or digit are words of their own."""
-        new, cuts = set(), {}
-        for word in words:
-            if SPECIAL in word:
-                new.add(word)
-                continue
-            low = word.translate(_FOLD)
-            stem = low.rstrip(MARKS)
-            cuts[word] = cut = len(stem) if stem[-1:].isalnum() else len(low)
-            new.add(low[:cut])
-            new.add(low[cut:])
-        new = new.difference(self.known)
-        plain = [w for w in new if w.isalpha() or w.decode().isalpha()]
-        for start in range(0, len(plain), 1000):
-            self._learn_plain(plain[start:start + 1000])
-        for word in new.difference(self.known):
-            self.known[word] = self._bytes(self._ids(word.decode()))
-        for word, cut in cuts.items():
-            low = word.translate(_FOLD)
-            self.known[word] = self.known[low[:cut]] + self.known[low[cut:]]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each whole text; the words of all of them are looked up together."""
-        words = [(t or "").encode().split() for t in texts]
-        asked = set().union(*words)
-        if len(self.known) + len(asked) > MEMORY:
+        byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {i: byte_level.pre_tokenize_str(chr(i))[0][0] for i in range(ord(LATIN) + 1) if chr(i).isalpha()}
+
+    def _bytes(self, ids: list[int]) -> bytes:
+        return np.array(ids, "<u4").view(np.uint8).reshape(-1, 4)[:, :self.width].tobytes()
+
+    def _learn_plain(self, words: list[str]) -> None:
+        """Encode words of letters up to LATIN: the tokenizer's rules only lower-case them, so its model takes them as they are."""
+        tokenize, ids, ends = self.tokenizer.model.tokenize, [], [0]
+        for word in " ".join(words).lower().translate(self.letters).split(" "):
+            ids += [token.id for token in tokenize(word)]
+            ends.append(len(ids) * self.width)
+        data = self._bytes(ids)
+        self.known.update(zip(words, [data[start:end] for start, end in zip(ends, ends[1:])]))
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words that aren't known."""
+        plain = [w for w in words if w.isalpha() and (w.isascii() or max(w) <= LATIN)]
+        if plain:
+            self._learn_plain(plain)
+        if len(plain) < len(words):
+            for word in set(words).difference(plain):
+                self.known[word] = self._bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of whole texts one after another, and how many each text has. Each of their words is looked up once."""
+        texts = pc.fill_null(texts, "")
+        parted = pc.replace_substring_regex(pc.ascii_lower(texts), LAST_MARKS, r"\1 \2\3")
+        words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, SPECIAL), texts, parted))
+        found = words.flatten().dictionary_encode()
+        distinct = _joined(found.dictionary, " ").as_py().split(" ")
+        new = [w for w in distinct if w not in self.known]
+        if len(self.known) + len(new) > MEMORY:
             self.known.clear()
-        self.learn(asked.difference(self.known))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+            new = distinct
+        self.learn(new)
+        ids = pa.array([self.known[w] for w in distinct], pa.binary()).take(found.indices)
+        ends = np.append(0, np.cumsum(pc.binary_length(ids).to_numpy()) // self.width)[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        narrow = np.frombuffer(_joined(ids, b"").as_buffer(), np.uint8).reshape(-1, self.width)
+        return np.pad(narrow, ((0, 0), (0, 4 - self.width))).view("<u4").reshape(-1), np.diff(ends)
 
 
 #: What a worker has learned, kept for its next task.
@@ -214,7 +212,6 @@ def vocabulary_bits(tokenizer: str) -> int:
 
 def _write(sent, folder: str, bits: int, end_id: int | None):
     width = -(-bits // 8)
-    end = b"" if end_id is None else end_id.to_bytes(width, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One file per task, with a name that no other attempt at the task uses."""
@@ -229,10 +226,10 @@ def _write(sent, folder: str, bits: int, end_id: int | None):
             for batch in batches:
                 for start in range(0, len(batch), TEXTS):
                     keys, texts = (batch.column(i).slice(start, TEXTS) for i in range(2))
-                    found = [ids + end for ids in _KNOWN[0].encode(texts.to_pylist())]
-                    narrow = np.frombuffer(b"".join(found), np.uint8).reshape(-1, width)
-                    ids = np.pad(narrow, ((0, 0), (0, 4 - width))).view("<u4").reshape(-1)
-                    writer.add(keys.fill_null(0).to_numpy(), keys.null_count, np.array([len(x) // width for x in found], np.int64), ids)
+                    ids, lengths = _KNOWN[0].encode(texts)
+                    if end_id is not None:
+                        ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
+                    writer.add(keys.fill_null(0).to_numpy(), keys.null_count, lengths, ids)
             n_docs, n_ids = writer.close()
         yield pa.RecordBatch.from_arrays(
             [pa.array([x]) for x in (task.partitionId(), name, n_docs, n_ids)], names=["place", "name", "n_docs", "n_ids"])

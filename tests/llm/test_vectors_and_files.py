@@ -154,3 +154,13 @@ def test_files_hold_what_the_tokenizer_gives(spark):
     none = work_path(spark, "token-files-test", uuid.uuid4().hex)
     token_files.write_files(docs.limit(0), tokenizer, none)
     assert token_files.read_files(spark, none).count() == 0
+
+
+def test_a_word_is_encoded_once_whatever_its_case_and_marks():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = token_files.Words(file.read(), 2)
+    texts = ["The house, the HOUSE. Élan!", None, "the house... élan"]
+    ids, lengths = words.encode(pa.array(texts, pa.string()))
+    plain = [words.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert lengths.tolist() == [len(x) for x in plain] and ids.tolist() == sum(plain, [])
+    assert set(words.known) == {"the", "house", "Élan", "élan", ",", ".", "!", "...", ""}
