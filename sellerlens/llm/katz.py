@@ -52,7 +52,9 @@ END = np.int64(0x5851F42D4C957F2D)
 #: Stands in for the second word where a correction is for one word.
 NO_WORD = np.int64(np.iinfo(np.int64).max)
 #: Tokens that a task gathers before it adds them up, and before it looks them up.
-CHUNK, LOOKED_UP = 4_000_000, 1_000_000
+CHUNK, LOOKED_UP = 1_500_000, 500_000
+#: Rows that leave a block together.
+TOGETHER = 1 << 16
 #: Tokens of the corpus for each bucket of pairs, and the least number of buckets.
 BUCKET_TOKENS, MIN_BUCKETS = 4_000_000, 32
 #: Bytes of a text that are hashed together.
@@ -221,7 +223,8 @@ def _add_up_pairs(n_words: int):
 def _unpack_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in zip(*(c.to_pylist() for c in batch.columns[2:])):
-            yield pa.RecordBatch.from_arrays([*map(pa.array, _pairs_in(*block))], names=["before", "word", "c"])
+            rows = pa.RecordBatch.from_arrays([*map(pa.array, _pairs_in(*block))], names=["before", "word", "c"])
+            yield from (rows.slice(start, TOGETHER) for start in range(0, len(rows), TOGETHER))
 
 
 def pair_rows(blocks: DataFrame) -> DataFrame:
