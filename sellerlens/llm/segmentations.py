@@ -38,7 +38,7 @@ MAX_EDGES = 5_000_000
 #: Regions of the search whose log probability is lower by this than the likeliest's are out of reach.
 REACH = 100.0
 #: Characters of text that are worked on together.
-TOGETHER = 1_500_000
+TOGETHER = 400_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
