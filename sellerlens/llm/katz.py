@@ -51,12 +51,12 @@ MAX_DISCOUNTED = 5
 END = np.int64(0x5851F42D4C957F2D)
 #: Stands in for the second word where a correction is for one word.
 NO_WORD = np.int64(np.iinfo(np.int64).max)
-#: Tokens that a task gathers before it adds them up, and before it looks them up.
-CHUNK, LOOKED_UP = 1_500_000, 500_000
+#: Tokens that a task gathers before it adds them up or looks them up.
+CHUNK = 500_000
 #: Rows that leave a block together.
 TOGETHER = 1 << 16
-#: Tokens of the corpus for each bucket of pairs, and the least number of buckets.
-BUCKET_TOKENS, MIN_BUCKETS = 4_000_000, 32
+#: Tokens of the corpus for each bucket of pairs, the least number of buckets, and the parts in which the pairs of one are added up.
+BUCKET_TOKENS, MIN_BUCKETS, PARTS = 4_000_000, 32, 4
 #: Bytes of a text that are hashed together.
 PIECE = 1 << 16
 #: Smoothing of the plain word model that scores are compared with.
@@ -105,15 +105,16 @@ def token_hashes(text: str | None) -> np.ndarray:
     return np.append(np.concatenate(found), END) if found else np.array([END])
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK) -> Iterator[tuple[list[np.ndarray], list]]:
-    """The token hashes of the texts in the first column, and their keys in the last, in lists of about ``size`` tokens."""
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], list]]:
+    """The token hashes of the texts in the first column, and their keys if there is a second, in lists of about CHUNK tokens."""
     held, keys, n = [], [], 0
     for batch in batches:
-        for text, key in zip(batch.column(0).to_pylist(), batch.column(-1).to_pylist()):
+        for row in range(len(batch)):
+            text, *key = (c[row].as_py() for c in batch.columns)
             held.append(token_hashes(text))
-            keys.append(key)
+            keys += key
             n += len(held[-1])
-            if n >= size:
+            if n >= CHUNK:
                 yield held, keys
                 held, keys, n = [], [], 0
     if held:
@@ -144,6 +145,13 @@ def dealt(ids: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     return zip(found.tolist(), np.split(order, starts[1:]))
 
 
+def grouped(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the ids, equal ones as they come, and where in it each different id begins."""
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
+    return order, np.flatnonzero(np.append(np.ones(min(len(ids), 1), bool), ids[1:] != ids[:-1]))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts, _ in _chunks(batches):
         words, n = np.unique(np.concatenate(texts), return_counts=True)
@@ -212,11 +220,14 @@ def _count_pairs(vocabulary, n_buckets: int):
 def _add_up_pairs(n_words: int):
     """One block for all that come with the same bucket, one after the other."""
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for (bucket, rare), blocks in groupby(rows, key=lambda row: row[:2]):
-            before, word, c = map(np.concatenate, zip(*(_pairs_in(*block[2:]) for block in blocks)))
-            _, first, place = np.unique(pair_numbers(before, word, n_words), return_index=True, return_inverse=True)
-            yield _pair_blocks([_pair_block(bucket, rare, before[first], word[first], np.bincount(place, c).astype(np.int64))])
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        for (bucket, rare), blocks in groupby(rows, key=lambda row: (row[0].as_py(), row[1].as_py())):
+            before, word, c = map(np.concatenate, zip(*(_pairs_in(n.as_py(), *(x.as_buffer() for x in block)) for _, _, n, *block in blocks)))
+            order, starts = grouped(pair_numbers(before, word, n_words))
+            c, first = np.add.reduceat(c[order], starts), order[starts]
+            by_before = np.argsort(before[first], kind="stable")  # small steps from one to the next take less room
+            first = first[by_before]
+            yield _pair_blocks([_pair_block(bucket, rare, before[first], word[first], c[by_before])])
     return add_up
 
 
@@ -346,18 +357,21 @@ def fit(texts: DataFrame, share: float = SHARE) -> KatzModel:
     scale = (1 - unseen) * n_tokens / left if n_tokens else 1.0
     known, c = _arrays(words.filter(F.col("c") >= share * n_tokens).orderBy("word"))
     n_buckets = max(MIN_BUCKETS, n_tokens // BUCKET_TOKENS)
-    pairs = stored(texts.mapInArrow(_count_pairs(send(known), n_buckets), PAIR_BLOCK).repartition("bucket")
+    pairs = stored(texts.mapInArrow(_count_pairs(send(known), PARTS * n_buckets), PAIR_BLOCK).repartitionById(n_buckets, F.col("bucket").cast("int"))
                    .sortWithinPartitions("bucket", "rare").mapInArrow(_add_up_pairs(len(known)), PAIR_BLOCK), "pairs")
     pair_ratios = discounts(_counts_of_counts(pair_rows(pairs)))
     p_word = discounted(c, ratios) * scale / max(n_tokens, 1)
     rare = words.filter(F.col("c") < share * n_tokens).select(F.bitwise_not("word").alias("word"), "c")
     p_rare = rare.select("word", (_discounted(F.col("c"), ratios) * scale / max(n_tokens, 1)).alias("p"))
-    held = stored(pairs.mapInArrow(_held_by_pairs(send((p_word, pair_ratios))), "before long, r double, p double")
-                  .union(pair_rows(pairs.filter("rare")).filter("word < 0").join(p_rare, "word").select("before", F.lit(0.0), "p"))
-                  .groupBy("before").agg(F.sum("r").alias("r"), F.sum("p").alias("p")), "held")
-    rare = stored(rare.join(held.filter("before < 0").withColumnRenamed("before", "word"), "word")
-                  .select("word", "c", F.log10((1 - F.col("r") / (F.col("c") + 1)) / (1 - F.col("p"))).alias("weight_log")), "rare_words")
-    before, r, p = _arrays(held.filter("before >= 0"))
+    held = (pairs.mapInArrow(_held_by_pairs(send((p_word, pair_ratios))), "before long, r double, p double")
+            .union(pair_rows(pairs.filter("rare")).filter("word < 0").join(p_rare, "word").select("before", F.lit(0.0), "p"))
+            .groupBy(F.col("before").alias("word")).agg(F.sum("r").alias("r"), F.sum("p").alias("p")))
+    is_rare = F.col("word") < 0
+    weights = stored(held.join(rare, "word", "left").select(
+        "word", "c", F.when(is_rare, F.log10((1 - F.col("r") / (F.col("c") + 1)) / (1 - F.col("p")))).alias("weight_log"),
+        *(F.when(~is_rare, F.col(x)).alias(x) for x in "rp")), "weights")
+    rare = weights.filter(is_rare).select("word", "c", "weight_log")
+    before, r, p = _arrays(weights.filter(~is_rare).select("word", "r", "p"))
     weight_log = np.zeros(len(known))
     weight_log[before] = np.log10((1 - r / (c[before] + 1)) / (1 - p))
     vocabulary = Vocabulary(known, c, np.log10(p_word), np.log10((c + PLAIN) / (n_tokens + PLAIN * (n_types + 1))),
@@ -385,7 +399,7 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     held = []
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= LOOKED_UP:
+        if sum(map(len, held)) >= CHUNK:
             yield pa.Table.from_batches(held)
             held = []
     if held:
@@ -398,7 +412,10 @@ def _pack_corrections(n_words: int, n_buckets: int, kind: pa.DataType):
             before, word, *sums = (x.to_numpy() for x in table.columns)
             # a word alone has no word before it
             ids = np.where(word == NO_WORD, ~before, ~pair_numbers(before, word, n_words))
-            rows = [(bucket, CORRECTIONS, len(at), None, [packed(x[at]) for x in (ids, *sums)]) for bucket, at in dealt(ids, n_buckets)]
+            order = np.argsort(ids)
+            ids, *sums = (x[order] for x in (ids, *sums))
+            rows = [(bucket, CORRECTIONS, len(at), None, [packed(np.diff(ids[at], prepend=0)), *(packed(x[at]) for x in sums)])
+                    for bucket, at in dealt(ids, n_buckets)]
             if rows:
                 yield _blocks(rows, kind)
     return pack
@@ -423,7 +440,7 @@ def _ask(sent, kind: pa.DataType):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The sums of what is known here for each text, and what is to be looked up in each bucket."""
         v, (common, gains), (unseen, plain_unseen), n_buckets = sent.value
-        for texts, keys in _chunks(batches, LOOKED_UP):
+        for texts, keys in _chunks(batches):
             lengths = np.array([len(t) for t in texts])
             doc, tokens = np.repeat(np.arange(len(texts)), lengths), np.concatenate(texts)
             codes = word_codes(v.words, np.concatenate([[END], tokens]))
@@ -443,34 +460,56 @@ def _ask(sent, kind: pa.DataType):
     return ask
 
 
+def _added_up(parts: list[tuple]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The different ids of all parts in order, and the sums of the columns beside them. Empties ``parts``."""
+    ids, *columns = map(np.concatenate, zip(*parts))
+    parts.clear()
+    order, starts = grouped(ids)
+    return ids[order[starts]], [np.add.reduceat(x[order], starts) for x in columns]
+
+
 def _answer(sent, kind: pa.DataType):
-    """Sums for the texts of each block, from the pairs and corrections that came before it in its bucket."""
+    """Sums for the texts of each block, from the pairs and corrections that came before it in its bucket.
+
+    Ids of pairs are below zero and those of words are not, so each kind has its own table with the columns it needs.
+    Blocks are unpacked one at a time, and sums leave as soon as there are TOGETHER of them.
+    """
+    def sums(found: list[tuple]) -> pa.RecordBatch:
+        keys, *columns = zip(*found)
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(keys).cast(kind), *(pa.array(np.concatenate(x)) for x in columns)],
+                                          names=["key", "n_tokens", "whole", "plain", "known"])
+
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v, held, table, at_bucket = sent.value[0], [], None, None
-        for batch in batches:
-            found: list[tuple] = []
-            for bucket, part, n, keys, columns in zip(*(c.to_pylist() for c in batch.columns)):
-                if bucket != at_bucket:
-                    held, table, at_bucket = [], None, bucket
-                if part == PAIRS:
-                    before, word, c = _pairs_in(n, *columns)
-                    held.append((~pair_numbers(before, word, len(v.words)), v.gains(before, word, c), np.zeros(n), np.zeros(n)))
-                elif part == CORRECTIONS:
-                    held.append((unpacked(columns[0], n), *(unpacked(x, n, np.float64) for x in columns[1:])))
-                elif part == OWN:
-                    found.append((keys, unpacked(columns[0], n), *(unpacked(x, n, np.float64) for x in columns[1:])))
-                elif held or table:
-                    if table is None:
-                        ids, *values = map(np.concatenate, zip(*held))
-                        ids, place = np.unique(ids, return_inverse=True)
-                        table, held = (ids, [np.bincount(place, x) for x in values]), []
-                    at, doc = places(table[0], unpacked(columns[0], n)), np.cumsum(unpacked(columns[1], n))
-                    found.append((keys, np.zeros(len(keys), np.int64),
-                                  *(np.bincount(doc, np.where(at < 0, 0.0, x[at]), len(keys)) for x in table[1])))
-            if found:
-                keys, *sums = zip(*found)
-                yield pa.RecordBatch.from_arrays([pa.array([k for some in keys for k in some], kind), *(pa.array(np.concatenate(x)) for x in sums)],
-                                                 names=["key", "n_tokens", "whole", "plain", "known"])
+        v, at_bucket, found = sent.value[0], None, []
+        for row in (row for batch in batches for row in zip(*batch.columns)):
+            bucket, part, n = (x.as_py() for x in row[:3])
+            keys, columns = row[3].values, [x.as_buffer() for x in row[4].values]
+            if bucket != at_bucket:
+                at_bucket, tables = bucket, None
+                pairs, words = [(np.array([], np.int64), np.array([]))], [(np.array([], np.int64), *[np.array([])] * 3)]
+            if part == PAIRS:
+                before, word, c = _pairs_in(n, *columns)
+                pairs.append((~pair_numbers(before, word, len(v.words)), v.gains(before, word, c)))
+            elif part == CORRECTIONS:
+                ids, *values = np.cumsum(unpacked(columns[0], n)), *(unpacked(x, n, np.float64) for x in columns[1:])
+                pairs.append((ids[ids < 0], values[0][ids < 0]))
+                words.append(tuple(x[ids >= 0] for x in (ids, *values)))
+            elif part == OWN:
+                found.append((keys, unpacked(columns[0], n), *(unpacked(x, n, np.float64) for x in columns[1:])))
+            else:
+                tables = tables or (_added_up(pairs), _added_up(words))
+                ids, doc = unpacked(columns[0], n), np.cumsum(unpacked(columns[1], n))
+                added = np.zeros((3, len(keys)))
+                for (known, values), asked in zip(tables, (ids < 0, ids >= 0)):
+                    at = places(known, ids[asked])
+                    for total, x in zip(added, values):
+                        total += np.bincount(doc[asked][at >= 0], x[at[at >= 0]], len(keys))
+                found.append((keys, np.zeros(len(keys), np.int64), *added))
+            if sum(len(some[0]) for some in found) >= TOGETHER:
+                yield sums(found)
+                found = []
+        if found:
+            yield sums(found)
     return answer
 
 
@@ -488,10 +527,10 @@ def score(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: str = "t
     unseen = math.log10(model.unseen), math.log10(PLAIN / (model.n_tokens + PLAIN * (model.n_types + 1)))
     sent = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.common, unseen, model.n_buckets))
     block = f"bucket long, part long, n long, keys array<{name}>, columns array<binary>"
-    pairs = model.pairs.select("bucket", F.lit(PAIRS).cast("long"), "n", F.lit(None).cast(f"array<{name}>"), F.array("before", "word", "c"))
+    pairs = model.pairs.select(F.col("bucket") % model.n_buckets, F.lit(PAIRS).cast("long"), "n", F.lit(None).cast(f"array<{name}>"), F.array("before", "word", "c"))
     return (docs.select(text, key).mapInArrow(_ask(sent, kind), block).union(pairs)
             .union(corrections(model).mapInArrow(_pack_corrections(len(model.vocabulary.words), model.n_buckets, kind), block))
-            .repartition("bucket").sortWithinPartitions("bucket", "part")
+            .repartitionById(model.n_buckets, F.col("bucket").cast("int")).sortWithinPartitions("bucket", "part")
             .mapInArrow(_answer(sent, kind), f"key {name}, n_tokens long, whole double, plain double, known double")
             .groupBy("key").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("known").cast("long").alias("n_known"),
                                 F.sum("plain").alias("base_score"), F.sum("whole").alias("score"))

@@ -3,9 +3,12 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -299,3 +302,25 @@ def test_language_model_without_texts(spark):
     assert katz.score(none, model).count() == 0
     row = katz.score(spark.createDataFrame([(1, "a b")], none.schema), model).first()
     assert row["n_known"] == 0 and row["score"] == 0
+
+
+def test_looking_up_pairs_takes_little_more_memory_than_their_table():
+    n_pairs, n_texts, n_words = 400_000, 1000, 1000
+    logs, seen = np.zeros(n_words), np.ones(n_pairs, np.int64)
+    vocabulary = katz.Vocabulary(np.arange(n_words), np.ones(n_words, np.int64), logs, logs, logs, [1.0] * 6)
+    block = lambda part, keys, *columns: (0, part, len(columns[0]), keys, [katz.packed(x) for x in columns])
+    stored = [block(katz.PAIRS, None, np.diff(before, prepend=0), word, c)
+              for before, word, c in zip(*(np.split(x, 4) for x in (*np.divmod(np.arange(n_pairs), n_words), seen)))]
+    asked = [block(katz.ASKED, list(range(at, at + n_texts)), ~np.arange(at, at + 10 * n_texts), np.diff(np.repeat(np.arange(n_texts), 10), prepend=0))
+             for at in range(0, 300 * n_texts, n_texts)]
+    batch = katz._blocks(stored + asked, pa.int64())
+    answer = katz._answer(SimpleNamespace(value=(vocabulary,)), pa.int64())
+    tracemalloc.start()
+    n, total = 0, 0.0
+    for found in answer(iter([batch])):
+        n, total = n + len(found), total + found["whole"].to_numpy().sum()
+        del found
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 300 * n_texts and math.isclose(total, 300 * 10 * n_texts * math.log10(1 / 2))
+    assert peak < 6 * 16 * n_pairs, peak  # an id and a gain for each pair
