@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sellerlens.sources.sinks import path_exists
+from sellerlens.sources.sinks import list_dirs, path_exists
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Partition folder of rows without a value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType,
@@ -81,5 +83,10 @@ class BatchStore:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.path}/batch_id={batch_id}")
 
+    def written(self, spark: SparkSession, batch_id: int, column: str) -> list[str]:
+        """The non-null values of partition ``column`` in a micro-batch, by the names of its folders: no row is read."""
+        values = [d.split("=", 1)[1] for d in list_dirs(spark, f"{self.path}/batch_id={batch_id}") if d.startswith(f"{column}=")]
+        return [v for v in values if v != NULL_FOLDER]
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)

@@ -11,6 +11,8 @@ are removed in that recomputation.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +50,8 @@ def monthly_gmv_stream(spark: SparkSession, data_dir: str, items_source: str | N
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(month_start(TS).alias("month"), "order_id", "order_item_id", "price")
         pairs.write(rows, batch_id)
-        months = [r["month"] for r in rows.select("month").distinct().collect()]  # months touched
+        # months touched; asking the batch itself would run the join of the streams again
+        months = [date.fromisoformat(month) for month in pairs.written(spark, batch_id, "month")]
         if not months:
             return
         touched = (pairs.read(spark).filter(F.col("month").isin(months))

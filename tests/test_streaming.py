@@ -2,6 +2,8 @@
 
 import os
 import tempfile
+from datetime import date, datetime
+from decimal import Decimal
 
 from oracle import assert_same
 from pyspark.sql import Window
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sellerlens.operators import growth_sql, quality_sql
 from sellerlens.sources import upload
-from sellerlens.sources.tables import read_table
+from sellerlens.sources.tables import ITEMS_SCHEMA, ORDERS_SCHEMA, SELLERS_SCHEMA, read_table
 from sellerlens.streaming import alerts, alerts_sql, incremental, sales, status, uploads
 
 
@@ -75,6 +77,38 @@ def test_monthly_gmv_when_items_arrive_before_orders(spark, sf001):
     assert_same(firsts, sf001, quality_sql.NEW_SELLERS)
 
 
+def test_monthly_gmv_joins_each_batch_once(spark, monkeypatch):
+    # made-up rows: a repeated item, one without price, one of an unknown seller, an order without purchase time
+    work = tempfile.mkdtemp(prefix="stream-")
+    day = datetime(2018, 1, 5)
+    orders = [(o, "c", state, time, None, None, None, day) for o, state, time in (
+        ("o1", "delivered", day), ("o2", "delivered", datetime(2018, 2, 1)), ("o3", "delivered", None), ("o4", "shipped", day))]
+    items = [(o, n, "p", seller, day, price, None) for o, n, seller, price in (
+        ("o1", 1, "s", Decimal("5.00")), ("o1", 1, "s", Decimal("5.00")), ("o1", 2, "s", None), ("o1", 3, "x", Decimal("1.00")),
+        ("o2", 1, "s", Decimal("7.50")), ("o3", 1, "s", Decimal("9.00")), ("o4", 1, "s", Decimal("2.00")))]
+    spark.createDataFrame([("s", None, None, None)], SELLERS_SCHEMA).write.parquet(f"{work}/sellers.parquet")
+    spark.createDataFrame(items, ITEMS_SCHEMA).write.parquet(f"{work}/items")
+    for part, rows in (("undated", orders[2:3]), ("dated", orders[:2] + orders[3:])):
+        spark.createDataFrame(rows, ORDERS_SCHEMA).coalesce(1).write.parquet(f"{work}/{part}")
+    joined, pairs = spark.sparkContext.accumulator(0), sales.delivered_pairs
+
+    def counted(*args):
+        @F.udf("boolean")
+        def seen(_):
+            joined.add(1)
+            return True
+        return pairs(*args).filter(seen.asNondeterministic()("order_id"))
+
+    monkeypatch.setattr(sales, "delivered_pairs", counted)
+    given = dict(items_source=f"{work}/items", orders_source=f"{work}/landing", target=f"{work}/out")
+    _land([f"{work}/undated"], f"{work}/landing", 1)
+    assert sales.monthly_gmv_stream(spark, work, **given).count() == 0
+    _land([f"{work}/undated", f"{work}/dated"], f"{work}/landing", 2)
+    got = {tuple(r) for r in sales.monthly_gmv_stream(spark, work, **given).collect()}
+    assert got == {(date(2018, 1, 1), Decimal("5.00"), 2, 1), (date(2018, 2, 1), Decimal("7.50"), 1, 1)}
+    assert joined.value == 5
+
+
 def test_late_orders_withdraw_alerts(spark, sf001):
     work = tempfile.mkdtemp(prefix="stream-")
     items, orders = read_table(spark, sf001, "order_items"), read_table(spark, sf001, "order_headers")
