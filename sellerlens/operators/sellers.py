range_extension_suggestions: shuffle half as much

Symptom: The query shuffled 514 MB for 0.10 GB of input, most of it order and product ids.
Evidence: Items were joined to their orders twice, two distinct counts doubled every line before an 89 MB shuffle, and all products of every seller were followed by five candidate places each (100 MB), though only the top of a state's list can be suggested.
Fix: One pass sums the orders per seller and product; state totals and trading sellers come from that. An order shared by sellers of a state is marked where its lines already lie together. Of a seller's own products, only those high enough in the list to matter are compared with free places.
Effect: at 1 GB of input CPU 993 -> 672 s, shuffle 5.82 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.47 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 608 -> 642 MB; at 6 GB of input CPU 4070 -> 2034 s, shuffle 39.10 -> 17.22 GB, spill 1.35 -> 0.00 GB, read 5.24 -> 2.82 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 948 -> 738 MB; with hot keys, at 1 GB of input CPU 847 -> 620 s, shuffle 5.01 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.46 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 659 -> 692 MB.

@@ -178,19 +178,25 @@ def range_extension(m: Marketplace, n: int = 5) -> DataFrame:
     """
     sold = (delivered_lines(m, item_cols=("seller_id", "product_id"), order_cols=())
             .select("seller_id", "product_id", "order_id").distinct())
-    in_state = with_seller_state(m, sold)
+    # Sellers of a state can share an order of a product: one of them counts it, while the order's lines still lie together.
+    sharing = F.row_number().over(Window.partitionBy("order_id", "product_id", "seller_state").orderBy("seller_id"))
     checkpoint_root(m.items.sparkSession)
+    ranges = (with_seller_state(m, sold).withColumn("_sharing", sharing)
+              .groupBy("seller_id", "seller_state", "product_id").agg(F.count_if(F.col("_sharing") == 1).alias("_orders")).checkpoint())
     ranked = add_positions(
-        in_state.groupBy("seller_state", "product_id").agg(
-            F.count_distinct("order_id").alias("state_orders"), F.count_distinct("seller_id").alias("state_sellers")).checkpoint(),
+        ranges.groupBy("seller_state", "product_id").agg(
+            F.sum("_orders").alias("state_orders"), F.count("*").alias("state_sellers")).checkpoint(),
         "seller_state", [("state_orders", True), ("product_id", False)], "place").checkpoint()
     listed = ranked.withColumnRenamed("seller_state", "_state")
     same_state = F.col("seller_state").eqNullSafe(F.col("_state"))
-    trading = in_state.select("seller_id", "seller_state").distinct().checkpoint()
-    own = (m.items.select("seller_id", "product_id").distinct().join(trading, "seller_id")
+    products = m.items.select("seller_id", "product_id").filter("seller_id IS NOT NULL AND product_id IS NOT NULL").distinct()
+    # The last suggestion has at most all products of the seller and the other suggestions before it.
+    reach = products.groupBy("seller_id").agg((F.count("*") + n).alias("_reach"))
+    trading = ranges.select("seller_id", "seller_state").distinct()
+    own = (products.join(trading.join(reach, "seller_id"), "seller_id")
            .join(listed.select("_state", F.col("product_id").alias("_product"), "place"),
-                 same_state & (F.col("product_id") == F.col("_product")))
-           .select("seller_id", "seller_state", "place"))
+                 same_state & (F.col("product_id") == F.col("_product")) & (F.col("place") <= F.col("_reach")))
+           .select("seller_id", "seller_state", "place")).checkpoint()
     near = F.explode(F.sequence(F.col("place") + 1, F.col("place") + n)).alias("place")
     free = (own.union(trading.withColumn("place", F.lit(0).cast("long"))).select("seller_id", "seller_state", near).distinct()
             .join(own, ["seller_id", "place"], "left_anti"))

@@ -4,6 +4,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same
 from sellerlens.operators import sellers, sellers_sql
@@ -110,3 +111,26 @@ def test_suggestions_skip_what_a_seller_has(spark):
                        spark.createDataFrame(orders, ORDERS_SCHEMA), spark.createDataFrame(items, ITEMS_SCHEMA))
     rows = sorted(tuple(r) for r in sellers.range_extension(shop).collect())
     assert rows == [("a", i + 1, f"p{8 + i:02}", 22 - i, 1) for i in range(5)] + [("b", i, f"p{i:02}", 30 - i, 1) for i in range(1, 5)]
+
+
+def test_suggestions_read_items_twice_and_count_a_shared_order_once(spark):
+    # made-up rows: s1 and s2 of one state sell p1 in the same order, s3 and s4 have no state, s4 has only an undelivered p3;
+    # the first order, its items and s1 come twice
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def seen(_):
+        read.add(1)
+        return True
+
+    sold = [("o1", "s1", "p1"), ("o1", "s2", "p1"), ("o2", "s1", "p2"), ("o3", "s2", "p3"), ("o4", "s2", "p3"), ("o5", "s3", "p1"),
+            ("o6", "s4", "p2"), ("o7", "s4", "p3"), ("o8", "s3", "p3"), ("gone", "s1", "p4"), ("o1", None, "p1")]
+    items = [(o, n, p, s, None, None, None) for n, (o, s, p) in enumerate(sold)]
+    orders = [(f"o{n}", "c", "shipped" if n == 7 else "delivered", None, None, None, None, None) for n in range(1, 9)]
+    shop = Marketplace(
+        spark.createDataFrame([(s, None, None, "QP" if s in ("s1", "s2") else None) for s in ("s1", "s1", "s2", "s3", "s4")], SELLERS_SCHEMA),
+        spark.createDataFrame(orders + orders[:1], ORDERS_SCHEMA),
+        spark.createDataFrame(items + items[:2], ITEMS_SCHEMA).filter(seen.asNondeterministic()("order_id")))
+    rows = sorted(tuple(r) for r in sellers.range_extension(shop).collect())
+    assert rows == [("s1", 1, "p3", 2, 1), ("s2", 1, "p2", 1, 1), ("s3", 1, "p2", 1, 1), ("s4", 1, "p1", 1, 1)]
+    assert read.value == 2 * 13
