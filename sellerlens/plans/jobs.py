@@ -242,6 +242,16 @@ def _write_changed_orders(spark: SparkSession, orders: DataFrame, feed: DataFram
 
 # Upload files
 
+def _parse_uploads(spark: SparkSession, lines: DataFrame, root: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Parse every line once: the verdicts, the quarantine and the typed tables read the result. Returns it and the report on each file."""
+    checked = {}
+    for table, parsed in upload.all_checked(lines).items():
+        write_table(parsed, f"{root}/_checked/{table}")
+        checked[table] = spark.read.parquet(f"{root}/_checked/{table}")
+    write_table(upload.file_report(lines, checked), f"{root}/file_report")
+    return checked, spark.read.parquet(f"{root}/file_report")
+
+
 def load_upload_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Parse the upload files into the three typed tables (full refresh), all or nothing per file.
 
@@ -250,13 +260,7 @@ def load_upload_files(spark: SparkSession, data_dir: str, target: str | None = N
     """
     root = _target(spark, "upload_load", data_dir, target)
     lines = read_table(spark, data_dir, "upload_lines")
-    # Parse every line once; the verdicts, the quarantine and the typed tables read the result.
-    checked = {}
-    for table, parsed in upload.all_checked(lines).items():
-        write_table(parsed, f"{root}/_checked/{table}")
-        checked[table] = spark.read.parquet(f"{root}/_checked/{table}")
-    write_table(upload.file_report(lines, checked), f"{root}/file_report")
-    report = spark.read.parquet(f"{root}/file_report")
+    checked, report = _parse_uploads(spark, lines, root)
     write_table(upload.bad_lines(lines, checked), f"{root}/bad_lines")
     for table in upload.TARGETS:
         write_table(upload.loaded_rows(lines, table, report, checked=checked), f"{root}/{table}")
@@ -306,11 +310,17 @@ def sent_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     return F.broadcast(keys) if rows.count() <= SENT_KEYS else keys
 
 
-def merge_rows(base: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
-    """latest_rows() for a base with unique keys: its rows with other keys than ``rows`` stay where they are."""
+def merge_rows(base: DataFrame, rows: DataFrame, key: list[str], oldest: bool = False) -> DataFrame:
+    """latest_rows() for a base with unique keys: its rows with other keys than ``rows`` stay where they are.
+
+    If the base is the ``oldest`` source, none of its rows can replace an uploaded one, and those touched aren't read.
+    """
     keys = sent_keys(rows, key)
-    touched = base.join(keys, key, "left_semi").select(*base.columns)
-    return base.join(keys, key, "left_anti").select(*base.columns).unionByName(latest_rows(touched, rows, key))
+    if oldest:
+        latest = latest_of(rows.select(*base.columns), key)
+    else:
+        latest = latest_rows(base.join(keys, key, "left_semi").select(*base.columns), rows, key)
+    return base.join(keys, key, "left_anti").select(*base.columns).unionByName(latest)
 
 
 class KeyedMerge:
@@ -351,34 +361,43 @@ class KeyedMerge:
         base, pending = self._stored(), self._pending(rows)
         if base is not None and pending.isEmpty():
             return self.current()
-        if base is None:
+        first = base is None
+        if first:
             base = initial.withColumns({"file_name": F.lit(""), "line_no": F.lit(0)})
         version = (self._versions() or [0])[-1] + 1
-        write_table(merge_rows(base, pending, self.key), f"{self.root}/v={version}")
+        write_table(merge_rows(base, pending, self.key, oldest=first), f"{self.root}/v={version}")
         (pending.select("file_name").distinct().withColumn("version", F.lit(version))
          .write.mode("append").parquet(f"{self.root}/_applied"))
         return self.current()
 
 
-def upsert_upload_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge accepted order upload files into the distinct order table by order_id."""
+def upsert_upload_orders(spark: SparkSession, data_dir: str, target: str | None = None,
+                         checked: dict[str, DataFrame] | None = None, report: DataFrame | None = None) -> DataFrame:
+    """Merge accepted order upload files into the distinct order table by order_id.
+
+    ``checked`` and ``report`` are the parsed lines and the report on the files, if a job has them already.
+    """
     root = _target(spark, "upsert_orders", data_dir, target)
     lines = read_table(spark, data_dir, "upload_lines")
-    rows = upload.loaded_rows(lines, "orders", with_source=True)
+    rows = upload.loaded_rows(lines, "orders", report, with_source=True, checked=checked)
     initial = load_marketplace(spark, data_dir).unique_orders()
     return KeyedMerge(spark, f"{root}/orders", ["order_id"]).merge(initial, rows)
 
 
-def upsert_upload_items(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge accepted seller and item upload files into their tables by key; returns the items."""
+def upsert_upload_items(spark: SparkSession, data_dir: str, target: str | None = None,
+                        checked: dict[str, DataFrame] | None = None, report: DataFrame | None = None) -> DataFrame:
+    """Merge accepted seller and item upload files into their tables by key; returns the items.
+
+    ``checked`` and ``report`` are as for :func:`upsert_upload_orders`.
+    """
     root = _target(spark, "upsert_items", data_dir, target)
     lines = read_table(spark, data_dir, "upload_lines")
     m = load_marketplace(spark, data_dir)
-    report = upload.file_report(lines)
+    report = report if report is not None else upload.file_report(lines, checked)
     KeyedMerge(spark, f"{root}/sellers", ["seller_id"]).merge(
-        m.unique_sellers(), upload.loaded_rows(lines, "sellers", report, with_source=True))
+        m.unique_sellers(), upload.loaded_rows(lines, "sellers", report, with_source=True, checked=checked))
     return KeyedMerge(spark, f"{root}/order_items", ["order_id", "order_item_id"]).merge(
-        m.unique_items(), upload.loaded_rows(lines, "order_items", report, with_source=True))
+        m.unique_items(), upload.loaded_rows(lines, "order_items", report, with_source=True, checked=checked))
 
 
 def nightly_refresh_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -392,15 +411,17 @@ def nightly_refresh_job(spark: SparkSession, data_dir: str, target: str | None =
     """
     root = _target(spark, "nightly_refresh", data_dir, target)
     tables = f"{root}/tables"
-    orders = upsert_upload_orders(spark, data_dir, root)
-    write_table(upsert_upload_items(spark, data_dir, root), f"{tables}/order_items.parquet")
+    lines = read_table(spark, data_dir, "upload_lines")
+    checked, report = _parse_uploads(spark, lines, root)
+    orders = upsert_upload_orders(spark, data_dir, root, checked, report)
+    write_table(upsert_upload_items(spark, data_dir, root, checked, report), f"{tables}/order_items.parquet")
     write_table(KeyedMerge(spark, f"{root}/sellers", ["seller_id"]).current(), f"{tables}/sellers.parquet")
-    write_table(upload.bad_lines(read_table(spark, data_dir, "upload_lines")), f"{root}/bad_lines")
+    write_table(upload.bad_lines(lines, checked), f"{root}/bad_lines")
     _write_changed_orders(spark, orders, read_table(spark, data_dir, "order_changes"), f"{root}/order_changes",
                           f"{tables}/order_headers.parquet")
     all_reports_job(spark, tables, f"{root}/reports")
-    lines = spark.read.parquet(f"{root}/reports/shared/item_lines")  # of the tables as they are now
-    write_table(rfm.seller_performance(replace(load_marketplace(spark, tables), lines=lines)), f"{root}/seller_performance")
+    item_rows = spark.read.parquet(f"{root}/reports/shared/item_lines")  # of the tables as they are now
+    write_table(rfm.seller_performance(replace(load_marketplace(spark, tables), lines=item_rows)), f"{root}/seller_performance")
     performance = spark.read.parquet(f"{root}/seller_performance")
     performance.createOrReplaceTempView("seller_performance")
     return performance

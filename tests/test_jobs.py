@@ -97,7 +97,25 @@ def test_register_views_publish_four_views(spark, sf001):
     assert spark.sql("SELECT count(*) FROM seller_performance").first()[0] == counts["seller_performance"]
 
 
-def test_nightly_refresh_applies_uploads_then_events(spark):
+def test_first_merge_reads_the_stored_rows_once(spark):
+    """Rows made up for the test: k1 comes in two files, k3 is new, the table's k2 is repeated and k4 has no value."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def seen(_):
+        read.add(1)
+        return True
+
+    stored = spark.createDataFrame([("k1", "old"), ("k2", "old"), ("k2", "old"), ("k4", None)], "k string, v string")
+    rows = spark.createDataFrame([("k1", "b", "b.csv", 2), ("k1", "a", "a.csv", 9), ("k3", None, "a.csv", 3)],
+                                 "k string, v string, file_name string, line_no int")
+    merge = jobs.KeyedMerge(spark, tempfile.mkdtemp(prefix="merge-"), ["k"])
+    got = merge.merge(stored.filter(seen.asNondeterministic()("k")).distinct(), rows)
+    assert sorted(map(tuple, got.collect())) == [("k1", "b"), ("k2", "old"), ("k3", None), ("k4", None)]
+    assert read.value == 4
+
+
+def test_nightly_refresh_applies_uploads_then_events(spark, monkeypatch):
     """A shop, upload files and status events made up for the test."""
     at, later = dt.datetime(2018, 1, 2, 3, 4, 5), dt.datetime(2018, 3, 1)
     root = tempfile.mkdtemp(prefix="shop-")
@@ -126,7 +144,11 @@ def test_nightly_refresh_applies_uploads_then_events(spark):
 
     full = run("full", **rows)
     expected = {"s1": (1, Decimal("5.00")), "s2": (1, Decimal("7.50"))}
-    assert full() == expected and full() == expected, "a second run applies nothing twice"
+    parsed, check_lines = [], upload.check_lines
+    monkeypatch.setattr(upload, "check_lines", lambda lines, table: parsed.append(table) or check_lines(lines, table))
+    assert full() == expected
+    assert sorted(parsed) == sorted(upload.TARGETS), "the lines of each table are parsed once"
+    assert full() == expected, "a second run applies nothing twice"
     assert [r["order_id"] for r in spark.read.parquet(f"{root}/full-out/order_changes/quarantine").collect()] == ["unknown"]
     assert [r["column_name"] for r in spark.read.parquet(f"{root}/full-out/bad_lines").collect()] == ["price"]
     assert spark.read.parquet(f"{root}/full-out/reports/tables/monthly_trend").count() > 0
